@@ -93,15 +93,21 @@ def reconcile_customer_values(spark: SparkSession, root: str) -> DataFrame:
     return compare_values(source, current_customers(spark, root), ["custid"])
 
 
-def _current_sql(spec: TableSpec) -> str:
-    """SQL for one current table: a window picks each key's winning change."""
+def current_sql(spec: TableSpec, log_source: str | None = None, snapshot_source: str | None = None) -> str:
+    """SQL for one current table: a window picks each key's winning change.
+
+    ``log_source`` and ``snapshot_source`` replace the table names, e.g.
+    with a subquery over part of the log.
+    """
+    log_source = log_source or spec.log_table
+    snapshot_source = snapshot_source or spec.snapshot_table
     cols = ", ".join(spec.columns)
     keys = " AND ".join(f"s.{k} = w.{k}" for k in spec.keys)
     part = ", ".join(spec.keys)
     values = ", ".join(f"{c} DESC NULLS LAST" for c in spec.values)
     return f"""(
   WITH usable AS (
-    SELECT * FROM {spec.log_table}
+    SELECT * FROM {log_source}
     WHERE TRANSACT_ID IS NOT NULL AND {' AND '.join(f'{k} IS NOT NULL' for k in spec.keys)}
   ), ranked AS (
     SELECT *, row_number() OVER (
@@ -111,7 +117,7 @@ def _current_sql(spec: TableSpec) -> str:
                landed_at DESC, {values}) AS rn
     FROM usable
   ), w AS (SELECT * FROM ranked WHERE rn = 1 AND Op IN ('I', 'U', 'D'))
-  SELECT {cols} FROM {spec.snapshot_table} s WHERE NOT EXISTS (SELECT 1 FROM w WHERE {keys})
+  SELECT {cols} FROM {snapshot_source} s WHERE NOT EXISTS (SELECT 1 FROM w WHERE {keys})
   UNION ALL
   SELECT {cols} FROM w WHERE Op IN ('I', 'U')
 )"""
@@ -119,31 +125,31 @@ def _current_sql(spec: TableSpec) -> str:
 
 # Current tables in SQL: each key's latest change by id, then D > U > I,
 # then the later landing time; an I or U sets the row, a D removes it.
-CURRENT_SHOPPER_SQL = f"SELECT * FROM {_current_sql(SHOPPER)}"
-CURRENT_STORE_SQL = f"SELECT * FROM {_current_sql(STORE)}"
-CURRENT_PRODUCT_SQL = f"SELECT * FROM {_current_sql(PRODUCT)}"
-CURRENT_PURCHASE_SQL = f"SELECT * FROM {_current_sql(PURCHASE)}"
+CURRENT_SHOPPER_SQL = f"SELECT * FROM {current_sql(SHOPPER)}"
+CURRENT_STORE_SQL = f"SELECT * FROM {current_sql(STORE)}"
+CURRENT_PRODUCT_SQL = f"SELECT * FROM {current_sql(PRODUCT)}"
+CURRENT_PURCHASE_SQL = f"SELECT * FROM {current_sql(PURCHASE)}"
 
 CURRENT_ORDER_FACTS_SQL = f"""
 SELECT o.ORDERID, o.PURCHASETIMESTAMP, o.CUSTID, c.custname, o.PRODUCTID,
        p.PRODUCTNAME, p.PRODUCTPRICE, p.STOREID, s.STORENAME
-FROM {_current_sql(PURCHASE)} o
-LEFT JOIN {_current_sql(SHOPPER)} c ON o.CUSTID = c.custid
-LEFT JOIN {_current_sql(PRODUCT)} p ON o.PRODUCTID = p.PRODUCTID
-LEFT JOIN {_current_sql(STORE)} s ON p.STOREID = s.STOREID
+FROM {current_sql(PURCHASE)} o
+LEFT JOIN {current_sql(SHOPPER)} c ON o.CUSTID = c.custid
+LEFT JOIN {current_sql(PRODUCT)} p ON o.PRODUCTID = p.PRODUCTID
+LEFT JOIN {current_sql(STORE)} s ON p.STOREID = s.STOREID
 """
 
 ORPHAN_ORDERS_SQL = f"""
 SELECT o.ORDERID, o.CUSTID, o.PRODUCTID,
        c.custid IS NULL AS missing_customer, p.PRODUCTID IS NULL AS missing_product
-FROM {_current_sql(PURCHASE)} o
-LEFT JOIN {_current_sql(SHOPPER)} c ON o.CUSTID = c.custid
-LEFT JOIN {_current_sql(PRODUCT)} p ON o.PRODUCTID = p.PRODUCTID
+FROM {current_sql(PURCHASE)} o
+LEFT JOIN {current_sql(SHOPPER)} c ON o.CUSTID = c.custid
+LEFT JOIN {current_sql(PRODUCT)} p ON o.PRODUCTID = p.PRODUCTID
 WHERE c.custid IS NULL OR p.PRODUCTID IS NULL
 """
 
 RECONCILE_CUSTOMER_VALUES_SQL = f"""
 SELECT s.custid, s.custname, s.custadd, t.custname AS custnametgt, t.custadd AS custaddtgt
-FROM shopper_snapshot s JOIN {_current_sql(SHOPPER)} t ON s.custid = t.custid
+FROM shopper_snapshot s JOIN {current_sql(SHOPPER)} t ON s.custid = t.custid
 WHERE s.custname IS DISTINCT FROM t.custname OR s.custadd IS DISTINCT FROM t.custadd
 """

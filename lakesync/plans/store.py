@@ -74,6 +74,11 @@ class TableStore:
         )
         return rows[0].asDict() if rows else None
 
+    def heads(self) -> DataFrame:
+        """The latest commit record of every table, one row each."""
+        latest = F.max_by(F.struct(*[c for c in AUDIT_SCHEMA.fieldNames() if c != "table"]), "version")
+        return self.audit().groupBy("table").agg(latest.alias("_h")).select("table", "_h.*")
+
     def bookmark(self, table: str) -> str | None:
         """Last applied change id; ``None`` when the table was never loaded."""
         head = self.head(table)

@@ -257,3 +257,102 @@ def sync_all(
         except Exception as exc:  # each table commits on its own
             results[spec.name] = exc
     return results
+
+
+def _period_index(ts, cadence: str):
+    """Whole periods since the epoch for a timestamp column (UTC)."""
+    from lakesync.functions.calendar import utc_wall_clock
+
+    wall = utc_wall_clock(ts)
+    if cadence == "hourly":
+        return F.floor(F.unix_seconds(F.to_utc_timestamp(F.date_trunc("hour", wall), "UTC")) / 3600).cast("long")
+    if cadence == "daily":
+        return F.unix_date(F.to_date(wall)).cast("long")
+    if cadence == "monthly":
+        return (F.year(wall) * 12 + F.month(wall) - 1).cast("long")
+    if cadence == "yearly":
+        return F.year(wall).cast("long")
+    raise ValueError(f"unknown cadence {cadence!r}")
+
+
+def _period_number(moment: datetime, cadence: str) -> int:
+    start = period_start(moment, cadence)
+    if cadence == "hourly":
+        return int(start.timestamp()) // 3600
+    if cadence == "daily":
+        return int(start.timestamp()) // 86400
+    if cadence == "monthly":
+        return start.year * 12 + start.month - 1
+    return start.year
+
+
+def catch_up(
+    spark: SparkSession,
+    store: TableStore,
+    lake: Lake,
+    spec: TableSpec,
+    run_times: Sequence[datetime],
+    cadence: str = "hourly",
+    lookback: int = 1,
+    transform: Transform | None = None,
+) -> LoadResult:
+    """The result of running ``incremental_load`` at each of ``run_times`` in order, in one pass.
+
+    Run ``j`` reads the folders of its window, keeps rows landed before its
+    time with an id above bookmark ``b[j-1]``, and moves the bookmark to the
+    highest id it read.  Since every id a run applies is above all ids
+    applied before, applying the runs' batches one after another equals
+    applying their union at once.  So the job: tags each change row with the
+    runs whose window holds its folder (an equi-join on the folder's period,
+    at most ``lookback + 1`` runs per row), takes each run's highest id (one
+    small row per run), derives the bookmarks in schedule order, keeps the
+    rows each run would apply and merges them in one write.  One commit
+    records the final bookmark.
+    """
+    head = store.head(spec.name)
+    if head is None:
+        raise ValueError(f"table {spec.name!r} has no committed version; run initial_load first")
+    runs = sorted(run_times)
+    if not runs:
+        return LoadResult(spec.name, head["version"], head["last_id"], 0, head["phase"])
+
+    windows = []
+    previous = parse_time(head["as_of"])
+    for j, as_of in enumerate(runs):
+        span = lookback if previous is None else max(lookback, _periods_between(previous, as_of, cadence))
+        current = _period_number(as_of, cadence)
+        windows += [(j, current - n, as_of) for n in range(span + 1)]
+        previous = as_of
+    window_df = spark.createDataFrame(
+        windows, T.StructType([
+            T.StructField("_run", T.IntegerType()), T.StructField("_period", T.LongType()),
+            T.StructField("_cutoff", T.TimestampType()),
+        ])
+    )
+
+    root = lake.table_root(spec)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$", 1)
+    changes = read_changes(spark, lake, spec, None, None)
+    tagged = changes.withColumn("_period", _period_index(F.to_timestamp(folder, "yyyy/MM/dd/HH"), cadence))
+    read = tagged.join(F.broadcast(window_df), on="_period", how="inner")
+    if spec.landed:
+        read = read.where(F.col(spec.landed) < F.col("_cutoff"))
+
+    per_run = {r["_run"]: r["_max"] for r in read.groupBy("_run").agg(F.max(spec.seq).alias("_max")).collect()}
+    bookmark, before = head["last_id"], []
+    for j in range(len(runs)):
+        before.append((j, bookmark))
+        top = per_run.get(j)
+        if top is not None and (bookmark is None or top > bookmark):
+            bookmark = top
+    if bookmark == head["last_id"]:
+        return LoadResult(spec.name, head["version"], head["last_id"], 0, head["phase"])
+    marks = spark.createDataFrame(before, "_run int, _before string")
+    applied = (
+        read.join(F.broadcast(marks), on="_run", how="inner")
+        .where(F.col(spec.seq).isNotNull() & (F.col("_before").isNull() | (F.col(spec.seq) > F.col("_before"))))
+        .select(*changes.columns)
+    )
+    merged = _merge(store.read(spec.name, head), applied, spec, transform)
+    version = _commit(store, spec, merged, "changes", bookmark, runs[-1], head["version"], None)
+    return LoadResult(spec.name, version, bookmark, -1, "changes")
