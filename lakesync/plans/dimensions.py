@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from lakesync.functions.keys import surrogate_key
 from lakesync.functions.money import price_from_text
 from lakesync.operators.joins import insert_if_absent, one_per_key
+from lakesync.plans.store import TableStore
 from lakesync.plans.tables import read_table
+from lakesync.sources.files import scan_csv
 
 STORE_COLUMNS = ("STOREID", "STORENAME", "STOREADD")
 PRODUCT_COLUMNS = ("PRODUCTID", "PRODUCTNAME", "PRODCAT", "STOREID", "PRODUCTPRICE")
@@ -83,6 +85,27 @@ def price_conflicts(feed: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def read_export(spark: SparkSession, paths) -> DataFrame:
+    """The store/product CSV export, every column as text (keys hash the exact text)."""
+    return scan_csv(spark, paths, infer_types=False)
+
+
+def load_store_dimension(spark: SparkSession, store: TableStore, table: str, export_paths) -> int | None:
+    """Insert the export's new stores into ``table``; returns the new version, None if nothing was new."""
+    new = new_stores(read_export(spark, export_paths), store.read(table))
+    if new.isEmpty():
+        return None
+    return store.append(table, new)
+
+
+def load_product_dimension(spark: SparkSession, store: TableStore, table: str, export_paths) -> int | None:
+    """Insert the export's new products into ``table``; existing products keep row and price."""
+    new = new_products(read_export(spark, export_paths), store.read(table))
+    if new.isEmpty():
+        return None
+    return store.append(table, new)
+
+
 def export_store_keys(spark: SparkSession, root: str) -> DataFrame:
     return store_keys(read_table(spark, root, "catalog_feed"))
 

@@ -9,6 +9,7 @@ same columns as the Kafka source, arrive over time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOPIC_SCHEMA = T.StructType(
@@ -50,6 +51,16 @@ def topic_stream(
     return reader.load(source)
 
 
+def lines_as_messages(lines: DataFrame) -> DataFrame:
+    """One keyless message per text line: value is the line's UTF-8 bytes."""
+    return lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+
+
+def publish_lines(spark: SparkSession, text_path: str, target: str, fmt: str = "kafka", options: dict | None = None) -> None:
+    """Publish every line of the text files at ``text_path`` as one message without a key."""
+    publish(lines_as_messages(spark.read.text(text_path)), target, fmt, options)
+
+
 def publish(messages: DataFrame, target: str, fmt: str = "kafka", options: dict | None = None) -> None:
     """Send ``key``/``value`` rows as messages (a batch write).
 
