@@ -101,6 +101,48 @@ def winning_changes(
     return best.select(*out)
 
 
+def change_summary(
+    log: DataFrame,
+    keys: Sequence[str],
+    value_columns: Sequence[str],
+    seq: str = SEQ,
+    op: str = OP,
+    landed: str | None = None,
+) -> DataFrame:
+    """One pass over a change log: per key, its winning change, highest id and row count.
+
+    Unlike ``winning_changes`` no row is dropped first: rows with a NULL key
+    form one group and rows with a NULL id count, so the summary also yields
+    the batch's bookmark (the highest id of all rows) and size without a
+    second scan.  Columns: the keys, ``_w`` (the winner: ``_seq``, ``_prec``,
+    [``_landed``,] ``_op`` and the values), ``_max`` and ``_n``.
+    """
+    order = [F.col(seq).alias("_seq"), op_precedence(op).alias("_prec")]
+    if landed:
+        order.append(F.col(landed).alias("_landed"))
+    payload = [F.col(op).alias("_op"), *[F.col(c).alias(c) for c in value_columns]]
+    return log.groupBy(*keys).agg(
+        F.max(F.struct(*order, *payload)).alias("_w"),
+        F.max(seq).alias("_max"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+
+
+def winners_from_summary(
+    summary: DataFrame, keys: Sequence[str], value_columns: Sequence[str], seq: str = SEQ, op: str = OP,
+    landed: str | None = None,
+) -> DataFrame:
+    """The ``winning_changes`` rows of a ``change_summary``: NULL keys and ids left out."""
+    usable = F.col("_w._seq").isNotNull()
+    for k in keys:
+        usable = usable & F.col(k).isNotNull()
+    out = [*[F.col(k) for k in keys], F.col("_w._op").alias(op), F.col("_w._seq").alias(seq)]
+    if landed:
+        out.append(F.col("_w._landed").alias(landed))
+    out += [F.col(f"_w.{c}").alias(c) for c in value_columns]
+    return summary.where(usable).select(*out)
+
+
 def apply_changes(
     target: DataFrame,
     winners: DataFrame,

@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,13 @@ from lakesync.functions.calendar import (
     period_start,
     step_period,
 )
-from lakesync.operators.cdc import apply_changes, filter_after_bookmark, winning_changes
+from lakesync.operators.cdc import (
+    apply_changes,
+    change_summary,
+    filter_after_bookmark,
+    winners_from_summary,
+    winning_changes,
+)
 from lakesync.plans.store import TableStore, parse_time
 from lakesync.plans.tables import TableSpec
 from lakesync.sources.files import expand_paths, scan_existing_paths
@@ -104,15 +111,36 @@ def read_changes(
 
 def _merge(target: DataFrame, changes: DataFrame, spec: TableSpec, transform: Transform | None) -> DataFrame:
     winners = winning_changes(changes, spec.keys, spec.values, seq=spec.seq, op=spec.op, landed=spec.landed)
+    return _apply(target, winners, spec, transform)
+
+
+def _apply(target: DataFrame, winners: DataFrame, spec: TableSpec, transform: Transform | None) -> DataFrame:
     if transform is not None:
         winners = transform(winners)
     return apply_changes(target, winners, spec.keys, spec.columns, op=spec.op)
 
 
-def _batch_stats(changes: DataFrame, spec: TableSpec) -> tuple[str | None, int]:
-    """Highest id (NULL-key rows included) and row count, in one pass."""
-    row = changes.agg(F.max(spec.seq).alias("last_id"), F.count(F.lit(1)).alias("n")).first()
-    return row["last_id"], int(row["n"])
+class _Batch:
+    """A change batch summarised once per key, kept for the stats and the merge.
+
+    The summary (one row per changed key) is persisted so the change files
+    are scanned once; a lost block is recomputed from the files.
+    """
+
+    def __init__(self, changes: DataFrame, spec: TableSpec):
+        self.spec = spec
+        self.summary = change_summary(
+            changes, spec.keys, spec.values, seq=spec.seq, op=spec.op, landed=spec.landed
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        row = self.summary.agg(F.max("_max").alias("last_id"), F.sum("_n").alias("n")).first()
+        self.last_id, self.rows = row["last_id"], int(row["n"] or 0)
+
+    def winners(self) -> DataFrame:
+        s = self.spec
+        return winners_from_summary(self.summary, s.keys, s.values, seq=s.seq, op=s.op, landed=s.landed)
+
+    def release(self) -> None:
+        self.summary.unpersist()
 
 
 def _commit(store, spec, merged, phase, last_id, as_of, expected, before_commit) -> int:
@@ -147,12 +175,14 @@ def initial_load(
     if not replay:
         version = _commit(store, spec, snapshot, "snapshot", "0", as_of, head and head["version"], before_commit)
         return LoadResult(spec.name, version, "0", 0, "snapshot")
-    changes = read_changes(spark, lake, spec, None, as_of)
-    last_id, n = _batch_stats(filter_after_bookmark(changes, None, spec.seq), spec)
-    merged = _merge(snapshot, changes, spec, transform)
-    last = last_id if last_id is not None else "0"
-    version = _commit(store, spec, merged, "changes", last, as_of, head and head["version"], before_commit)
-    return LoadResult(spec.name, version, last, n, "changes")
+    batch = _Batch(read_changes(spark, lake, spec, None, as_of), spec)
+    try:
+        merged = _apply(snapshot, batch.winners(), spec, transform)
+        last = batch.last_id if batch.last_id is not None else "0"
+        version = _commit(store, spec, merged, "changes", last, as_of, head and head["version"], before_commit)
+    finally:
+        batch.release()
+    return LoadResult(spec.name, version, last, batch.rows, "changes")
 
 
 def _periods_between(earlier: datetime, later: datetime, cadence: str) -> int:
@@ -187,12 +217,15 @@ def incremental_load(
         lookback = max(lookback, _periods_between(parse_time(head["as_of"]), as_of, cadence))
     patterns = load_window_patterns(as_of, cadence, lookback)
     changes = filter_after_bookmark(read_changes(spark, lake, spec, patterns, as_of), head["last_id"], spec.seq)
-    last_id, n = _batch_stats(changes, spec)
-    if n == 0:
-        return LoadResult(spec.name, head["version"], head["last_id"], 0, head["phase"])
-    merged = _merge(store.read(spec.name, head), changes, spec, transform)
-    version = _commit(store, spec, merged, "changes", last_id, as_of, head["version"], before_commit)
-    return LoadResult(spec.name, version, last_id, n, "changes")
+    batch = _Batch(changes, spec)
+    try:
+        if batch.rows == 0:
+            return LoadResult(spec.name, head["version"], head["last_id"], 0, head["phase"])
+        merged = _apply(store.read(spec.name, head), batch.winners(), spec, transform)
+        version = _commit(store, spec, merged, "changes", batch.last_id, as_of, head["version"], before_commit)
+    finally:
+        batch.release()
+    return LoadResult(spec.name, version, batch.last_id, batch.rows, "changes")
 
 
 def sync_table(
@@ -233,12 +266,15 @@ def replay_all(
     head = store.head(spec.name)
     if head is None:
         raise ValueError(f"table {spec.name!r} has no committed version; run initial_load first")
-    changes = read_changes(spark, lake, spec, None, as_of)
-    last_id, n = _batch_stats(filter_after_bookmark(changes, None, spec.seq), spec)
-    merged = _merge(store.read(spec.name, head), changes, spec, transform)
-    last = max(x for x in (last_id, head["last_id"]) if x is not None) if (last_id or head["last_id"]) else None
-    version = _commit(store, spec, merged, "changes", last, as_of, head["version"], None)
-    return LoadResult(spec.name, version, last, n, "changes")
+    batch = _Batch(read_changes(spark, lake, spec, None, as_of), spec)
+    try:
+        merged = _apply(store.read(spec.name, head), batch.winners(), spec, transform)
+        known = [x for x in (batch.last_id, head["last_id"]) if x is not None]
+        last = max(known) if known else None
+        version = _commit(store, spec, merged, "changes", last, as_of, head["version"], None)
+    finally:
+        batch.release()
+    return LoadResult(spec.name, version, last, batch.rows, "changes")
 
 
 def sync_all(
