@@ -16,6 +16,7 @@ text in UTC, so reading them back does not depend on any clock setting.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.sources.files import path_exists
+from lakesync.sources.files import expand_paths, path_exists
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -35,9 +36,24 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("as_of", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("committed_at", T.StringType()),
+        T.StructField("schema", T.StringType()),
+        T.StructField("buckets", T.IntegerType()),
     ]
 )
 
+BUCKET_PREFIX = "bucket="
+
+
+def bucket_of(keys, buckets: int):
+    """Bucket number of a row: a hash of its key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def bucket_number(path: str) -> int | None:
+    """The bucket a data path holds, or None for an unbucketed folder."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return int(name[len(BUCKET_PREFIX):]) if name.startswith(BUCKET_PREFIX) else None
+
 
 def _iso(moment: datetime | None) -> str | None:
     if moment is None:
@@ -84,12 +100,21 @@ class TableStore:
         head = self.head(table)
         return None if head is None else head["last_id"]
 
-    def read(self, table: str, head: dict | None = None) -> DataFrame:
-        """The committed contents of ``table``."""
+    def read(self, table: str, head: dict | None = None, buckets: set[int] | None = None) -> DataFrame:
+        """The committed contents of ``table`` (only the given buckets, if bucketed and asked)."""
         head = head if head is not None else self.head(table)
         if head is None:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(*head["paths"])
+        paths = list(head["paths"])
+        if buckets is not None:
+            paths = [p for p in paths if bucket_number(p) in buckets]
+        schema = T.StructType.fromJson(json.loads(head["schema"])) if head.get("schema") else None
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"table {table!r} has no data files and no recorded schema")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
 
     # -- writing -----------------------------------------------------------
     def write(self, table: str, df: DataFrame) -> str:
@@ -98,6 +123,22 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_buckets(self, table: str, df: DataFrame, keys, buckets: int) -> list[str]:
+        """Write ``df`` split by key hash into ``bucket=<n>`` folders; returns the folders written.
+
+        One shuffle on the bucket number puts each bucket's rows in one task,
+        so a bucket is one file.  Buckets without rows get no folder.
+        """
+        path = f"{self.root}/{table}/data-{uuid.uuid4().hex}"
+        (
+            df.withColumn("bucket", bucket_of(keys, buckets))
+            .repartition(buckets, "bucket")
+            .write.mode("errorifexists")
+            .partitionBy("bucket")
+            .parquet(path)
+        )
+        return expand_paths(self.spark, [f"{path}/{BUCKET_PREFIX}*"])
+
     def commit(
         self,
         table: str,
@@ -107,17 +148,28 @@ class TableStore:
         as_of: datetime | None = None,
         row_count: int | None = None,
         expected_version: int | None = None,
+        schema: T.StructType | None = None,
+        buckets: int | None = None,
     ) -> int:
-        """Append one commit record; the new version becomes the table's state."""
+        """Append one commit record; the new version becomes the table's state.
+
+        ``schema`` is recorded so an empty table (no files) can still be read;
+        ``buckets`` marks a table split by key hash.
+        """
         head = self.head(table)
         current = 0 if head is None else head["version"]
         if expected_version is not None and current != expected_version:
             raise RuntimeError(f"table {table!r} moved from version {expected_version} to {current} during the load")
+        if schema is None and head is not None and head.get("schema"):
+            schema = T.StructType.fromJson(json.loads(head["schema"]))
         if row_count is None:
-            row_count = self.spark.read.parquet(*paths).count()
+            row_count = self.spark.read.parquet(*paths).count() if paths else 0
+        if schema is None and paths:
+            schema = self.spark.read.parquet(*paths).schema
         record = (
             table, current + 1, list(paths), phase, last_id,
             _iso(as_of), int(row_count), _iso(datetime.now(timezone.utc)),
+            None if schema is None else schema.json(), buckets,
         )
         self.spark.createDataFrame([record], AUDIT_SCHEMA).coalesce(1).write.mode("append").json(self.audit_path)
         return current + 1
@@ -126,7 +178,10 @@ class TableStore:
         """Write ``df`` as the table's whole new contents and commit it."""
         head = self.head(table)
         path = self.write(table, df)
-        return self.commit(table, [path], phase, last_id, as_of, expected_version=None if head is None else head["version"])
+        return self.commit(
+            table, [path], phase, last_id, as_of,
+            expected_version=None if head is None else head["version"], schema=df.schema,
+        )
 
     def append(self, table: str, df: DataFrame, phase: str = "append", last_id: str | None = None, as_of=None) -> int:
         """Add ``df``'s rows to the table without rewriting what is there."""
@@ -134,4 +189,7 @@ class TableStore:
         path = self.write(table, df)
         old = [] if head is None else list(head["paths"])
         keep_id = last_id if last_id is not None else (None if head is None else head["last_id"])
-        return self.commit(table, old + [path], phase, keep_id, as_of, expected_version=None if head is None else head["version"])
+        return self.commit(
+            table, old + [path], phase, keep_id, as_of,
+            expected_version=None if head is None else head["version"], schema=df.schema,
+        )

@@ -36,7 +36,7 @@ from lakesync.operators.cdc import (
     winners_from_summary,
     winning_changes,
 )
-from lakesync.plans.store import TableStore, parse_time
+from lakesync.plans.store import TableStore, bucket_number, bucket_of, parse_time
 from lakesync.plans.tables import TableSpec
 from lakesync.sources.files import expand_paths, scan_existing_paths
 
@@ -109,11 +109,6 @@ def read_changes(
     return rows
 
 
-def _merge(target: DataFrame, changes: DataFrame, spec: TableSpec, transform: Transform | None) -> DataFrame:
-    winners = winning_changes(changes, spec.keys, spec.values, seq=spec.seq, op=spec.op, landed=spec.landed)
-    return _apply(target, winners, spec, transform)
-
-
 def _apply(target: DataFrame, winners: DataFrame, spec: TableSpec, transform: Transform | None) -> DataFrame:
     if transform is not None:
         winners = transform(winners)
@@ -143,11 +138,43 @@ class _Batch:
         self.summary.unpersist()
 
 
-def _commit(store, spec, merged, phase, last_id, as_of, expected, before_commit) -> int:
-    path = store.write(spec.name, merged)
+def _commit(store, spec, merged, phase, last_id, as_of, expected, before_commit, buckets=None) -> int:
+    """Write a whole new version (split by key hash when ``buckets``) and commit it."""
+    if buckets:
+        paths = store.write_buckets(spec.name, merged, spec.keys, buckets)
+    else:
+        paths = [store.write(spec.name, merged)]
+    if before_commit is not None:
+        before_commit(paths)
+    return store.commit(
+        spec.name, paths, phase, last_id, as_of, expected_version=expected, schema=merged.schema, buckets=buckets
+    )
+
+
+def _commit_changes(store, spec, head, winners, transform, last_id, as_of, before_commit) -> int:
+    """Merge winners into the committed table and commit the result.
+
+    A bucketed table only rewrites the buckets holding a changed key; the
+    other buckets' files carry over to the new version untouched, so an
+    hourly load costs in proportion to its changes, not to the table.
+    """
+    buckets = head.get("buckets")
+    if not buckets:
+        merged = _apply(store.read(spec.name, head), winners, spec, transform)
+        return _commit(store, spec, merged, "changes", last_id, as_of, head["version"], before_commit)
+    if transform is not None:
+        winners = transform(winners)
+    touched = {r[0] for r in winners.select(bucket_of(spec.keys, buckets)).distinct().collect()}
+    old = store.read(spec.name, head, buckets=touched)
+    merged = apply_changes(old, winners, spec.keys, spec.columns, op=spec.op)
+    new_paths = store.write_buckets(spec.name, merged, spec.keys, buckets)
+    kept = [p for p in head["paths"] if bucket_number(p) not in touched]
     if before_commit is not None:
-        before_commit(path)
-    return store.commit(spec.name, [path], phase, last_id, as_of, expected_version=expected)
+        before_commit(new_paths)
+    return store.commit(
+        spec.name, kept + new_paths, "changes", last_id, as_of,
+        expected_version=head["version"], schema=merged.schema, buckets=buckets,
+    )
 
 
 def initial_load(
@@ -159,13 +186,16 @@ def initial_load(
     replay: bool = True,
     transform: Transform | None = None,
     snapshot_transform: Transform | None = None,
-    before_commit: Callable[[str], None] | None = None,
+    before_commit: Callable[[list[str]], None] | None = None,
+    buckets: int | None = None,
 ) -> LoadResult:
     """Load the snapshot and, with ``replay``, every change landed before ``as_of``.
 
     A snapshot-only load commits bookmark ``'0'``.  With ``replay`` the
     snapshot and the whole log are merged in one pass and committed once,
-    with the highest id read as the bookmark.
+    with the highest id read as the bookmark.  ``buckets`` splits the table
+    by key hash so later loads rewrite only the buckets they change (hooks
+    must then keep the keys).
     """
     head = store.head(spec.name)
     snapshot = read_snapshot(spark, lake, spec)
@@ -173,13 +203,13 @@ def initial_load(
     if hook is not None:
         snapshot = hook(snapshot)
     if not replay:
-        version = _commit(store, spec, snapshot, "snapshot", "0", as_of, head and head["version"], before_commit)
+        version = _commit(store, spec, snapshot, "snapshot", "0", as_of, head and head["version"], before_commit, buckets)
         return LoadResult(spec.name, version, "0", 0, "snapshot")
     batch = _Batch(read_changes(spark, lake, spec, None, as_of), spec)
     try:
         merged = _apply(snapshot, batch.winners(), spec, transform)
         last = batch.last_id if batch.last_id is not None else "0"
-        version = _commit(store, spec, merged, "changes", last, as_of, head and head["version"], before_commit)
+        version = _commit(store, spec, merged, "changes", last, as_of, head and head["version"], before_commit, buckets)
     finally:
         batch.release()
     return LoadResult(spec.name, version, last, batch.rows, "changes")
@@ -202,7 +232,7 @@ def incremental_load(
     cadence: str = "hourly",
     lookback: int = 1,
     transform: Transform | None = None,
-    before_commit: Callable[[str], None] | None = None,
+    before_commit: Callable[[list[str]], None] | None = None,
 ) -> LoadResult:
     """Apply changes after the bookmark from the current and earlier periods.
 
@@ -221,8 +251,7 @@ def incremental_load(
     try:
         if batch.rows == 0:
             return LoadResult(spec.name, head["version"], head["last_id"], 0, head["phase"])
-        merged = _apply(store.read(spec.name, head), batch.winners(), spec, transform)
-        version = _commit(store, spec, merged, "changes", batch.last_id, as_of, head["version"], before_commit)
+        version = _commit_changes(store, spec, head, batch.winners(), transform, batch.last_id, as_of, before_commit)
     finally:
         batch.release()
     return LoadResult(spec.name, version, batch.last_id, batch.rows, "changes")
@@ -238,13 +267,17 @@ def sync_table(
     lookback: int = 1,
     transform: Transform | None = None,
     snapshot_transform: Transform | None = None,
-    before_commit: Callable[[str], None] | None = None,
+    before_commit: Callable[[list[str]], None] | None = None,
+    buckets: int | None = None,
 ) -> LoadResult:
-    """One scheduled run: the initial load when no bookmark exists, else an incremental load."""
+    """One scheduled run: the initial load when no bookmark exists, else an incremental load.
+
+    ``buckets`` applies to the initial load; later loads follow the table.
+    """
     if store.head(spec.name) is None:
         return initial_load(
             spark, store, lake, spec, as_of, transform=transform,
-            snapshot_transform=snapshot_transform, before_commit=before_commit,
+            snapshot_transform=snapshot_transform, before_commit=before_commit, buckets=buckets,
         )
     return incremental_load(spark, store, lake, spec, as_of, cadence, lookback, transform, before_commit)
 
@@ -268,10 +301,9 @@ def replay_all(
         raise ValueError(f"table {spec.name!r} has no committed version; run initial_load first")
     batch = _Batch(read_changes(spark, lake, spec, None, as_of), spec)
     try:
-        merged = _apply(store.read(spec.name, head), batch.winners(), spec, transform)
         known = [x for x in (batch.last_id, head["last_id"]) if x is not None]
         last = max(known) if known else None
-        version = _commit(store, spec, merged, "changes", last, as_of, head["version"], None)
+        version = _commit_changes(store, spec, head, batch.winners(), transform, last, as_of, None)
     finally:
         batch.release()
     return LoadResult(spec.name, version, last, batch.rows, "changes")
@@ -389,6 +421,6 @@ def catch_up(
         .where(F.col(spec.seq).isNotNull() & (F.col("_before").isNull() | (F.col(spec.seq) > F.col("_before"))))
         .select(*changes.columns)
     )
-    merged = _merge(store.read(spec.name, head), applied, spec, transform)
-    version = _commit(store, spec, merged, "changes", bookmark, runs[-1], head["version"], None)
+    winners = winning_changes(applied, spec.keys, spec.values, seq=spec.seq, op=spec.op, landed=spec.landed)
+    version = _commit_changes(store, spec, head, winners, transform, bookmark, runs[-1], None)
     return LoadResult(spec.name, version, bookmark, -1, "changes")

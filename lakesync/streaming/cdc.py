@@ -13,12 +13,13 @@ after a failure apply nothing twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakesync.operators.cdc import DELETE, KNOWN_OPS, op_precedence, winning_changes
-from lakesync.plans.store import TableStore
+from lakesync.operators.cdc import DELETE, KNOWN_OPS, op_precedence, usable_changes, winning_changes
+from lakesync.plans.store import TableStore, bucket_number, bucket_of
 from lakesync.plans.tables import TableSpec
 
 ORDER = ("_seq", "_prec", "_landed", "_op")
@@ -72,7 +73,9 @@ def merge_stream(
 ) -> StreamingQuery:
     """Keep ``store``'s ``<spec.name>_state`` table current with a stream of changes.
 
-    The state table must exist (see ``state_from_table``).
+    The state table must exist (see ``state_from_table``); when it was
+    committed with buckets, each micro-batch rewrites only the buckets its
+    keys fall in.
     """
     state_table = f"{spec.name}_state"
 
@@ -81,9 +84,24 @@ def merge_stream(
         stamp = f"batch-{batch_id:012d}"
         if head["phase"] >= stamp and head["phase"].startswith("batch-"):
             return  # committed before a restart
-        new_state = apply_batch(store.read(state_table, head), batch, spec)
-        path = store.write(state_table, new_state)
-        store.commit(state_table, [path], stamp, head["last_id"], expected_version=head["version"])
+        buckets = head.get("buckets")
+        if not buckets:
+            new_state = apply_batch(store.read(state_table, head), batch, spec)
+            paths = [store.write(state_table, new_state)]
+        else:
+            # Only the buckets holding a key of this batch are read and rewritten.
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            touched = {
+                r[0] for r in usable_changes(batch, spec.keys, spec.seq)
+                .select(bucket_of(spec.keys, buckets)).distinct().collect()
+            }
+            new_state = apply_batch(store.read(state_table, head, buckets=touched), batch, spec)
+            paths = [p for p in head["paths"] if bucket_number(p) not in touched]
+            paths += store.write_buckets(state_table, new_state, spec.keys, buckets)
+        store.commit(
+            state_table, paths, stamp, head["last_id"], expected_version=head["version"], buckets=buckets
+        )
+        batch.unpersist()
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:

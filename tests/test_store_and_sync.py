@@ -89,3 +89,27 @@ def test_missing_folders_are_no_changes(spark, workdir):
     v = store.head("thing")["version"]
     r = sync_table(spark, store, lake, SPEC, datetime(2030, 1, 1, 5, tzinfo=UTC))
     assert r.changes == 0 and store.head("thing")["version"] == v
+
+
+def test_bucketed_load_rewrites_only_touched_buckets(spark, workdir):
+    from lakesync.plans.store import bucket_number
+
+    lake = _lake(spark, os.path.join(workdir, "lake"))
+    store = TableStore(spark, os.path.join(workdir, "store"))
+    initial_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 10, tzinfo=UTC), replay=False, buckets=4)
+    before = store.head("thing")
+    r = incremental_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 11, 30, tzinfo=UTC), "hourly")
+    after = store.head("thing")
+    assert sorted(store.read("thing").collect()) == [("a", "a1")]
+    assert after["buckets"] == 4 and r.version == before["version"] + 1
+    touched = {bucket_number(p) for p in after["paths"] if p not in before["paths"]}
+    carried = [p for p in before["paths"] if bucket_number(p) not in touched]
+    assert all(p in after["paths"] for p in carried)
+    assert len(touched) <= 2
+
+
+def test_empty_table_keeps_its_schema(spark, workdir):
+    store = TableStore(spark, os.path.join(workdir, "store"))
+    df = spark.createDataFrame([], "k string, v string")
+    store.replace("empty", df, "snapshot", "0")
+    assert store.read("empty").schema == df.schema and store.read("empty").count() == 0
