@@ -102,10 +102,13 @@ def test_bucketed_load_rewrites_only_touched_buckets(spark, workdir):
     after = store.head("thing")
     assert sorted(store.read("thing").collect()) == [("a", "a1")]
     assert after["buckets"] == 4 and r.version == before["version"] + 1
-    touched = {bucket_number(p) for p in after["paths"] if p not in before["paths"]}
-    carried = [p for p in before["paths"] if bucket_number(p) not in touched]
-    assert all(p in after["paths"] for p in carried)
-    assert len(touched) <= 2
+    from lakesync.plans.store import bucket_of
+
+    keys = spark.createDataFrame([("a",), ("b",)], "k string")
+    touched = {r[0] for r in keys.select(bucket_of(["k"], 4)).collect()}
+    for p in before["paths"]:
+        assert (p in after["paths"]) == (bucket_number(p) not in touched)
+    assert all(p in before["paths"] or bucket_number(p) in touched for p in after["paths"])
 
 
 def test_empty_table_keeps_its_schema(spark, workdir):
