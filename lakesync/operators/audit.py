@@ -87,23 +87,37 @@ def orphan_changes(log: DataFrame, snapshot: DataFrame, key: str, seq: str = SEQ
     return per_key.join(snapshot.select(key), on=key, how="left_anti").select(key, "changes", "first_id", "last_id")
 
 
-def late_changes(log: DataFrame, key: str, landed: str = "landed_at", seq: str = SEQ) -> DataFrame:
-    """Changes an hourly bookmark schedule drops.
+def _with_hour_bookmarks(log: DataFrame, key: str, landed: str, seq: str) -> DataFrame:
+    """Usable changes with ``bookmark``: the highest id landed in an earlier UTC hour.
 
-    A change is late when its id is at most the highest id landed in an
-    earlier UTC hour (rows with a NULL key count towards that maximum).  The
-    per-hour maxima form a small table -- one row per landing hour -- whose
-    running maximum is joined back to the log on the hour.
+    The per-hour maxima form a small table -- one row per landing hour,
+    bounded by the time span, not the row count -- whose running maximum is
+    joined back to the log on the hour.
     """
     hour = utc_hour_start(landed)
     hourly = log.groupBy(hour.alias("_hour")).agg(F.max(seq).alias("_max"))
     before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     marks = hourly.select("_hour", F.max("_max").over(before).alias("bookmark"))
     rows = usable_changes(log, [key], seq).withColumn("_hour", hour)
-    return (
-        rows.join(marks, on="_hour", how="inner")
-        .where(F.col("bookmark").isNotNull() & (F.col(seq) <= F.col("bookmark")))
-        .drop("_hour")
+    return rows.join(marks, on="_hour", how="inner").drop("_hour")
+
+
+def late_changes(log: DataFrame, key: str, landed: str = "landed_at", seq: str = SEQ) -> DataFrame:
+    """Changes an hourly bookmark schedule drops: id at most an earlier hour's highest id.
+
+    Rows with a NULL key count towards that maximum; rows of the first
+    landing hour are never late.
+    """
+    marked = _with_hour_bookmarks(log, key, landed, seq)
+    return marked.where(F.col("bookmark").isNotNull() & (F.col(seq) <= F.col("bookmark")))
+
+
+def late_change_summary(log: DataFrame, key: str, landed: str = "landed_at", seq: str = SEQ) -> DataFrame:
+    """One row: ``usable`` changes and how many of them are ``late``."""
+    marked = _with_hour_bookmarks(log, key, landed, seq)
+    is_late = F.col("bookmark").isNotNull() & (F.col(seq) <= F.col("bookmark"))
+    return marked.agg(
+        F.count(F.lit(1)).alias("usable"), F.coalesce(F.sum(is_late.cast("long")), F.lit(0)).alias("late")
     )
 
 

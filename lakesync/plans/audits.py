@@ -76,6 +76,18 @@ def late_purchase_changes(spark: SparkSession, root: str) -> DataFrame:
     return audit.late_changes(read_table(spark, root, PURCHASE.log_table), "ORDERID")
 
 
+def late_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per change log: rows an hourly bookmark schedule would apply and drop.
+
+    ``late`` counts usable changes whose id is at most the highest id landed
+    in an earlier hour (lost to an hourly schedule); ``usable`` counts all
+    changes with a key and an id.
+    """
+    return audit.union_tables(
+        [(spec.log_table, audit.late_change_summary(log, spec.keys[0])) for spec, log in _logs(spark, root)]
+    )
+
+
 def landing_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Folder labels of each purchase landing hour and of the periods before it."""
     hours = read_table(spark, root, PURCHASE.log_table).select(utc_hour_start("landed_at").alias("hour_start")).distinct()
@@ -161,6 +173,15 @@ FROM purchase_log p JOIN r ON date_trunc('hour', p.landed_at AT TIME ZONE 'UTC')
 WHERE p.ORDERID IS NOT NULL AND p.TRANSACT_ID IS NOT NULL AND p.TRANSACT_ID <= r.bookmark
 """
 
+LATE_CHANGE_COUNTS_SQL = _per_log(
+    "SELECT '{log}' AS table_name, "
+    "(SELECT count(*) FROM {log} WHERE {key} IS NOT NULL AND TRANSACT_ID IS NOT NULL) AS usable, "
+    "(SELECT count(*) FROM {log} p JOIN (SELECT hr, max(mx) OVER (ORDER BY hr ROWS BETWEEN UNBOUNDED PRECEDING "
+    "AND 1 PRECEDING) AS bm FROM (SELECT date_trunc('hour', landed_at AT TIME ZONE 'UTC') AS hr, "
+    "max(TRANSACT_ID) AS mx FROM {log} GROUP BY 1)) r ON date_trunc('hour', p.landed_at AT TIME ZONE 'UTC') = r.hr "
+    "WHERE p.{key} IS NOT NULL AND p.TRANSACT_ID IS NOT NULL AND p.TRANSACT_ID <= r.bm) AS late"
+)
+
 LANDING_CALENDAR_SQL = """
 WITH h AS (SELECT DISTINCT date_trunc('hour', landed_at AT TIME ZONE 'UTC') AS hr FROM purchase_log)
 SELECT hr AT TIME ZONE 'UTC' AS hour_start,
