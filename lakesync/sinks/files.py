@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,20 @@ def overwrite_parquet(
     from the staged copy.  The old contents are never removed before a
     complete copy of the new ones exists.  Returns the folder's new contents.
     """
-    staged_path = scratch_dir(spark, "overwrite-staging") if staging_root is None else f"{staging_root.rstrip('/')}/staged"
+    staged_path = scratch_dir(spark, "overwrite-staging") if staging_root is None else f"{staging_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
     compute(spark.read.parquet(path)).write.mode("errorifexists").parquet(staged_path)
     spark.read.parquet(staged_path).write.mode("overwrite").parquet(path)
+    _remove_own_folder(spark, staged_path)
     return spark.read.parquet(path)
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value: str | None = None) -> None:
     """CSV with a header; fields holding quotes, commas or line breaks are quoted, quotes doubled.
 
