@@ -17,6 +17,7 @@ from lakesync.functions.avro import decode_record, encode_record, frame, unframe
 from lakesync.functions.messages import value_text, with_typed_fields
 from lakesync.operators.filters import keep_rows
 from lakesync.plans.tables import read_table
+from lakesync.session import scratch_dir
 
 # The 29 fields of a card transaction record, in schema order, with their kinds.
 CARD_FIELDS: tuple[tuple[str, str], ...] = (
@@ -140,8 +141,17 @@ def _card_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "card_messages")
 
 
+def conform_card_lines(lines: DataFrame, reject_path: str) -> DataFrame:
+    """Conformed records; non-conforming lines are written, with their text, to ``reject_path``."""
+    good, bad = conform_cards(lines)
+    bad.write.mode("append").text(reject_path)
+    return good
+
+
 def conformed_card_records(spark: SparkSession, root: str) -> DataFrame:
-    return conform_cards(_card_lines(spark, root).select(value_text("value").alias("value")))[0]
+    """Typed card records of the conforming messages; the rest go to a reject folder."""
+    lines = _card_lines(spark, root).select(value_text("value").alias("value"))
+    return conform_card_lines(lines, scratch_dir(spark, "card-rejects"))
 
 
 def evolved_card_records(spark: SparkSession, root: str) -> DataFrame:
@@ -152,4 +162,16 @@ def evolved_card_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_avro_messages(spark: SparkSession, root: str) -> DataFrame:
-    return publish_avro(_card_lines(spark, root).select(value_text("value").alias("value")))[0]
+    """Conforming card messages published as framed Avro; returns what the topic received.
+
+    The topic here is a folder of message files (any Kafka deployment takes
+    the same ``publish`` call with ``fmt="kafka"``); rejected lines are kept
+    apart in their own folder.
+    """
+    from lakesync.streaming.topics import publish
+
+    messages, rejects = publish_avro(_card_lines(spark, root).select(value_text("value").alias("value")))
+    topic = scratch_dir(spark, "topic-card-avro")
+    publish(messages, topic, fmt="parquet")
+    rejects.write.text(scratch_dir(spark, "card-avro-rejects"))
+    return spark.read.parquet(topic).select("key", "value")

@@ -7,13 +7,18 @@ so every run, retry and recomputed partition gives the same value.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import DecimalType
 
 from lakesync.functions.money import discount_amount, hashed_discount, uniform_discount
 from lakesync.plans.current import current_table
+from lakesync.plans.store import TableStore
 from lakesync.plans.tables import PRODUCT, PURCHASE, read_table
+from lakesync.session import scratch_dir
 from lakesync.sinks.jdbc import reload_jdbc
 
 
@@ -40,6 +45,22 @@ def payment_report(spark: SparkSession, root: str) -> DataFrame:
     return payment_report_from(current_table(spark, root, PURCHASE), current_table(spark, root, PRODUCT))
 
 
+def rebuild_payment_table(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the payment table's rows with a fresh report, keeping its definition.
+
+    The table lives in a ``TableStore`` (a new version whose recorded schema
+    is the table's definition); ``publish_payment_report`` does the same
+    against a database table.  Returns the table's new contents.
+    """
+    store = store or TableStore(spark, scratch_dir(spark, "payments"))
+    report = payment_report(spark, root)
+    head = store.head("payment")
+    if head is not None and head.get("schema"):
+        report = report.to(T.StructType.fromJson(json.loads(head["schema"])))
+    store.replace("payment", report, "report", None)
+    return store.read("payment")
+
+
 def publish_payment_report(report: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Replace the payment table's rows, keeping its definition (truncate, then insert)."""
     reload_jdbc(report, url, table, properties)
