@@ -63,7 +63,7 @@ def test_statements_append_inserts_on_present_keys(spark):
 
 
 def _replay(target, log):
-    """Row-by-row reference: apply changes in (id, D>U>I, landed) order, key by key."""
+    """Row-by-row model: apply changes in (id, D>U>I, landed) order, key by key."""
     state = dict(target)
     best = {}
     rank = {"D": 3, "U": 2, "I": 1}
