@@ -327,19 +327,22 @@ def sync_all(
     return results
 
 
-def _period_index(ts, cadence: str):
-    """Whole periods since the epoch for a timestamp column (UTC)."""
-    from lakesync.functions.calendar import utc_wall_clock
+def _folder_period(folder, cadence: str):
+    """Whole periods since the epoch for an hour folder label ``yyyy/MM/dd/HH`` (UTC).
 
-    wall = utc_wall_clock(ts)
+    Read from the label's digits, so the session time zone plays no part.
+    """
+    year = F.substring(folder, 1, 4).cast("long")
+    month = F.substring(folder, 6, 2).cast("long")
+    seconds = F.unix_timestamp(F.concat(folder, F.lit(" +0000")), "yyyy/MM/dd/HH Z")
     if cadence == "hourly":
-        return F.floor(F.unix_seconds(F.to_utc_timestamp(F.date_trunc("hour", wall), "UTC")) / 3600).cast("long")
+        return F.floor(seconds / 3600).cast("long")
     if cadence == "daily":
-        return F.unix_date(F.to_date(wall)).cast("long")
+        return F.floor(seconds / 86400).cast("long")
     if cadence == "monthly":
-        return (F.year(wall) * 12 + F.month(wall) - 1).cast("long")
+        return year * 12 + month - 1
     if cadence == "yearly":
-        return F.year(wall).cast("long")
+        return year
     raise ValueError(f"unknown cadence {cadence!r}")
 
 
@@ -401,7 +404,7 @@ def catch_up(
     root = lake.table_root(spec)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$", 1)
     changes = read_changes(spark, lake, spec, None, None)
-    tagged = changes.withColumn("_period", _period_index(F.to_timestamp(folder, "yyyy/MM/dd/HH"), cadence))
+    tagged = changes.withColumn("_period", _folder_period(folder, cadence))
     read = tagged.join(F.broadcast(window_df), on="_period", how="inner")
     if spec.landed:
         read = read.where(F.col(spec.landed) < F.col("_cutoff"))
