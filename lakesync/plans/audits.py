@@ -13,7 +13,7 @@ from lakesync.functions.calendar import calendar_parts as _parts
 from lakesync.functions.calendar import utc_hour_start
 from lakesync.operators import audit
 from lakesync.operators.cdc import filter_after_bookmark as _after
-from lakesync.operators.cdc import latest_rows_per_key, merge_statements
+from lakesync.operators.cdc import latest_rows_per_key, merge_changes, merge_statements, usable_changes
 from lakesync.plans.tables import PRODUCT, PURCHASE, SHOPPER, SPECS, STORE, read_table
 
 LOG_ORDER = (SHOPPER, STORE, PRODUCT, PURCHASE)
@@ -95,6 +95,21 @@ def landing_calendar(spark: SparkSession, root: str) -> DataFrame:
     return hours.select("hour_start", *[parts[k].alias(k) for k in ("folder", "prev_hour", "prev_day", "prev_month", "prev_year")])
 
 
+def purchase_max_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Highest transaction id of each order in the purchase log (NULL keys and ids left out)."""
+    log = read_table(spark, root, PURCHASE.log_table)
+    return usable_changes(log, PURCHASE.keys).groupBy("ORDERID").agg(F.max("TRANSACT_ID").alias("TRANSACT_ID"))
+
+
+def shopper_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The whole shopper log merged into the snapshot (one row per key; replays are harmless)."""
+    spec = SPECS["shopper"]
+    return merge_changes(
+        read_table(spark, root, spec.snapshot_table).select(*spec.columns),
+        read_table(spark, root, spec.log_table), spec.keys, spec.columns, landed=spec.landed,
+    )
+
+
 def shopper_merge_statements(spark: SparkSession, root: str) -> DataFrame:
     """The whole shopper log merged by the four warehouse statements, repeats kept."""
     spec = SPECS["shopper"]
@@ -182,6 +197,11 @@ LATE_CHANGE_COUNTS_SQL = _per_log(
     "WHERE p.{key} IS NOT NULL AND p.TRANSACT_ID IS NOT NULL AND p.TRANSACT_ID <= r.bm) AS late"
 )
 
+PURCHASE_MAX_IDS_SQL = """
+SELECT ORDERID, max(TRANSACT_ID) AS TRANSACT_ID FROM purchase_log
+WHERE ORDERID IS NOT NULL AND TRANSACT_ID IS NOT NULL GROUP BY ORDERID
+"""
+
 LANDING_CALENDAR_SQL = """
 WITH h AS (SELECT DISTINCT date_trunc('hour', landed_at AT TIME ZONE 'UTC') AS hr FROM purchase_log)
 SELECT hr AT TIME ZONE 'UTC' AS hour_start,

@@ -161,6 +161,12 @@ def evolved_card_records(spark: SparkSession, root: str) -> DataFrame:
     return keep_rows(typed, F.col("_obj").isNotNull()).select("partition", "offset", *[n for n, _ in EVOLVED_FIELDS])
 
 
+def high_amount_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Batch fraud rule over the landed card messages: the flag columns of amounts over 500."""
+    lines = _card_lines(spark, root).select(value_text("value").alias("value"))
+    return fraud_flags(card_records(lines))
+
+
 def card_avro_messages(spark: SparkSession, root: str) -> DataFrame:
     """Conforming card messages published as framed Avro; returns what the topic received.
 

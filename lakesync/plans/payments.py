@@ -66,6 +66,18 @@ def publish_payment_report(report: DataFrame, url: str, table: str, properties:
     reload_jdbc(report, url, table, properties)
 
 
+def snapshot_order_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot orders with their snapshot product price; orders without a price keep NULL."""
+    return priced_orders(read_table(spark, root, PURCHASE.snapshot_table), read_table(spark, root, PRODUCT.snapshot_table))
+
+
+# Orders left-joined to product prices.
+SNAPSHOT_ORDER_PRICES_SQL = """
+SELECT s.ORDERID, s.PRODUCTID, p.PRODUCTPRICE
+FROM purchase_snapshot s LEFT JOIN product_snapshot p ON s.PRODUCTID = p.PRODUCTID
+"""
+
+
 def order_discounts(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """A repeatable uniform discount percentage per snapshot order."""
     orders = read_table(spark, root, PURCHASE.snapshot_table)

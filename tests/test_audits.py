@@ -15,6 +15,8 @@ CASES = [
     (audits.late_purchase_changes, audits.LATE_PURCHASE_CHANGES_SQL),
     (audits.landing_calendar, audits.LANDING_CALENDAR_SQL),
     (audits.late_change_counts, audits.LATE_CHANGE_COUNTS_SQL),
+    (audits.purchase_max_ids, audits.PURCHASE_MAX_IDS_SQL),
+    (audits.shopper_merge, current.CURRENT_SHOPPER_SQL),
     (current.current_order_facts, current.CURRENT_ORDER_FACTS_SQL),
     (current.orphan_orders, current.ORPHAN_ORDERS_SQL),
     (current.reconcile_customer_values, current.RECONCILE_CUSTOMER_VALUES_SQL),

@@ -13,6 +13,7 @@ CASES = [
     (dimensions.export_product_keys, dimensions.PRODUCT_KEYS_SQL),
     (dimensions.export_price_conflicts, dimensions.PRICE_CONFLICTS_SQL),
     (payments.hashed_discount_amounts, payments.HASHED_DISCOUNT_AMOUNTS_SQL),
+    (payments.snapshot_order_prices, payments.SNAPSHOT_ORDER_PRICES_SQL),
     (documents.document_address_lines, documents.ADDRESS_LINES_SQL),
     (documents.customer_address_lists, documents.CUSTOMER_ADDRESS_LISTS_SQL),
     (documents.customers_with_repeat_orders, documents.REPEAT_CUSTOMERS_SQL),
