@@ -1,12 +1,18 @@
-"""Versioned Parquet tables with an audit table of commits.
+"""Versioned Parquet tables with a log of commits.
 
 Spark cannot safely overwrite a table it is reading, and a warehouse load
 that truncates first can lose the table if it stops half way.  Here every
 write goes to a new data folder; a table only changes when a commit record
-naming its folders is appended to the audit table.  The record carries the
+naming its folders is added to the commit log.  The record carries the
 load's bookmark (the last applied change id), so table and bookmark change
 together: a run that stops before its commit leaves no trace, and a rerun
-starts from the old bookmark.  One writer per table is assumed.
+starts from the old bookmark.
+
+The log holds one small JSON file per version, ``commits/<table>/<version>.json``,
+renamed into place only if absent: of two writers committing the same
+version one fails instead of both winning (on stores whose rename is
+atomic, such as HDFS; object stores need a conditional write instead).  Finding a table's state lists one folder
+and reads one file, so it costs the same after ten thousand loads.
 
 Audit records: ``table, version, paths, phase, last_id, as_of, row_count,
 committed_at``.  ``phase`` is ``snapshot`` after a snapshot-only load and
@@ -24,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.sources.files import expand_paths, path_exists
+from lakesync.sources.files import expand_paths
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -68,6 +74,10 @@ def parse_time(text: str | None) -> datetime | None:
     return None if text is None else datetime.fromisoformat(text).astimezone(timezone.utc)
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed the same version first."""
+
+
 class TableStore:
     """Tables under ``root``: data folders per table plus ``root/commits``."""
 
@@ -76,19 +86,36 @@ class TableStore:
         self.root = root.rstrip("/")
         self.audit_path = f"{self.root}/commits"
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     # -- reading -----------------------------------------------------------
     def audit(self) -> DataFrame:
-        """All commit records (empty when nothing was committed yet)."""
-        if not path_exists(self.spark, self.audit_path):
+        """All commit records of all tables (empty when nothing was committed yet)."""
+        files = expand_paths(self.spark, [f"{self.audit_path}/*/*.json"])
+        if not files:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return self.spark.read.schema(AUDIT_SCHEMA).json(self.audit_path)
+        return self.spark.read.schema(AUDIT_SCHEMA).json(f"{self.audit_path}/*/*.json")
 
     def head(self, table: str) -> dict | None:
-        """The latest commit record of ``table`` (one small row), or None."""
-        rows = (
-            self.audit().where(F.col("table") == table).orderBy(F.col("version").desc()).limit(1).collect()
-        )
-        return rows[0].asDict() if rows else None
+        """The latest commit record of ``table``, or None: one listing, one small read."""
+        folder, fs = self._fs(f"{self.audit_path}/{table}")
+        if not fs.exists(folder):
+            return None
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        versions = sorted(n for n in names if n.endswith(".json") and n[:-5].isdigit())
+        if not versions:
+            return None
+        latest, _ = self._fs(f"{self.audit_path}/{table}/{versions[-1]}")
+        stream = fs.open(latest)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        record = json.loads(text)
+        return {f.name: record.get(f.name) for f in AUDIT_SCHEMA.fields}
 
     def heads(self) -> DataFrame:
         """The latest commit record of every table, one row each."""
@@ -159,19 +186,32 @@ class TableStore:
         head = self.head(table)
         current = 0 if head is None else head["version"]
         if expected_version is not None and current != expected_version:
-            raise RuntimeError(f"table {table!r} moved from version {expected_version} to {current} during the load")
+            raise CommitConflict(f"table {table!r} moved from version {expected_version} to {current} during the load")
         if schema is None and head is not None and head.get("schema"):
             schema = T.StructType.fromJson(json.loads(head["schema"]))
         if row_count is None:
             row_count = self.spark.read.parquet(*paths).count() if paths else 0
         if schema is None and paths:
             schema = self.spark.read.parquet(*paths).schema
-        record = (
-            table, current + 1, list(paths), phase, last_id,
-            _iso(as_of), int(row_count), _iso(datetime.now(timezone.utc)),
-            None if schema is None else schema.json(), buckets,
-        )
-        self.spark.createDataFrame([record], AUDIT_SCHEMA).coalesce(1).write.mode("append").json(self.audit_path)
+        record = {
+            "table": table, "version": current + 1, "paths": list(paths), "phase": phase,
+            "last_id": last_id, "as_of": _iso(as_of), "row_count": int(row_count),
+            "committed_at": _iso(datetime.now(timezone.utc)),
+            "schema": None if schema is None else schema.json(), "buckets": buckets,
+        }
+        # Write the record to a private file, then rename it into place: a
+        # reader never sees a half-written record, and a version that exists
+        # already is a conflict.
+        target, fs = self._fs(f"{self.audit_path}/{table}/{current + 1:020d}.json")
+        pending, _ = self._fs(f"{self.audit_path}/{table}/_pending-{uuid.uuid4().hex}.json")
+        out = fs.create(pending, False)
+        try:
+            out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(target) or not fs.rename(pending, target):
+            fs.delete(pending, False)
+            raise CommitConflict(f"version {current + 1} of {table!r} was committed by another writer")
         return current + 1
 
     def replace(self, table: str, df: DataFrame, phase: str, last_id: str | None, as_of=None) -> int:

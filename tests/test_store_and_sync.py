@@ -116,3 +116,23 @@ def test_empty_table_keeps_its_schema(spark, workdir):
     df = spark.createDataFrame([], "k string, v string")
     store.replace("empty", df, "snapshot", "0")
     assert store.read("empty").schema == df.schema and store.read("empty").count() == 0
+
+
+def test_commit_conflict_and_history(spark, workdir):
+    from lakesync.plans.store import CommitConflict
+
+    store = TableStore(spark, os.path.join(workdir, "store"))
+    df = spark.createDataFrame([("a", "1")], "k string, v string")
+    store.replace("t", df, "snapshot", "0")
+    store.append("t", df, last_id="5")
+    assert store.head("t")["version"] == 2 and store.bookmark("t") == "5"
+    assert store.read("t").count() == 2
+    path = store.write("t", df)
+    with pytest.raises(CommitConflict):
+        store.commit("t", [path], "changes", "6", expected_version=1)
+    other = TableStore(spark, os.path.join(workdir, "store"))
+    other.commit("t", [path], "changes", "7", expected_version=2)
+    with pytest.raises(CommitConflict):
+        store.commit("t", [path], "changes", "6", expected_version=2)
+    assert store.bookmark("t") == "7"
+    assert sorted(r.version for r in store.audit().collect()) == [1, 2, 3]
