@@ -61,3 +61,17 @@ def test_fraud_stream_restarts_from_checkpoint(spark, sf001, workdir):
     lines = msgs.select(F.col("value").cast("string").alias("value"))
     want = sorted(tuple(r) for r in cards.fraud_flags(cards.card_records(lines)).collect())
     assert got == want
+
+
+def test_merge_combines_map_side_before_the_shuffle(spark):
+    """A key with a third of the rows is reduced map-side: partial aggregate, then exchange."""
+    from lakesync.operators.cdc import change_summary
+
+    hot = [("U", f"{i:05d}", "hot", str(i)) for i in range(300)]
+    cold = [("U", f"{i:05d}", f"k{i}", str(i)) for i in range(600)]
+    log = spark.createDataFrame(hot + cold, "Op string, TRANSACT_ID string, k string, v string").repartition(8)
+    summary = change_summary(log, ["k"], ["v"])
+    plan = _plan(summary)
+    assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(k")
+    row = summary.where("k = 'hot'").first()
+    assert row._n == 300 and row._w._seq == "00299"
