@@ -141,17 +141,39 @@ def _card_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "card_messages")
 
 
-def conform_card_lines(lines: DataFrame, reject_path: str) -> DataFrame:
-    """Conformed records; non-conforming lines are written, with their text, to ``reject_path``."""
-    good, bad = conform_cards(lines)
-    bad.write.mode("append").text(reject_path)
-    return good
+def conform_card_lines(spark: SparkSession, lines: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once and write records and rejects apart; returns (records, rejects) as written.
+
+    One job writes ``<out_path>/conforming=true`` (the typed records) and
+    ``conforming=false`` (the rejected lines' text), so messages are parsed
+    a single time however both outputs are used.
+    """
+    text = F.col("value").cast("string")
+    typed = with_typed_fields(lines.select(text.alias("_line")), F.col("_line"), CARD_FIELDS, ["_line"])
+    ok = F.lit(True)
+    for name, _ in CARD_FIELDS:
+        ok = ok & F.col(name).isNotNull()
+    names = [n for n, _ in CARD_FIELDS]
+    typed.select(
+        *names, F.when(~ok, F.col("_line")).alias("rejected_line"), ok.alias("conforming")
+    ).write.mode("errorifexists").partitionBy("conforming").parquet(out_path)
+    schema = card_schema().add("rejected_line", T.StringType())
+    good = spark.read.schema(schema).parquet(f"{out_path}/conforming=true") if _exists(spark, f"{out_path}/conforming=true") else None
+    bad = spark.read.schema(schema).parquet(f"{out_path}/conforming=false") if _exists(spark, f"{out_path}/conforming=false") else None
+    empty = spark.createDataFrame([], schema)
+    return (good or empty).select(*names), (bad or empty).select(F.col("rejected_line").alias("value"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    from lakesync.sources.files import path_exists
+
+    return path_exists(spark, path)
 
 
 def conformed_card_records(spark: SparkSession, root: str) -> DataFrame:
-    """Typed card records of the conforming messages; the rest go to a reject folder."""
-    lines = _card_lines(spark, root).select(value_text("value").alias("value"))
-    return conform_card_lines(lines, scratch_dir(spark, "card-rejects"))
+    """Typed card records of the conforming messages; the rejected lines are kept apart."""
+    lines = _card_lines(spark, root).select("value")
+    return conform_card_lines(spark, lines, scratch_dir(spark, "card-conform"))[0]
 
 
 def evolved_card_records(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,14 @@ def test_card_avro_round_trip(spark, sf001):
     recs = cards.conformed_card_records(spark, sf001)
     back = cards.decode_avro_messages(cards.avro_messages(recs))
     assert recs.exceptAll(back).count() == 0 and back.exceptAll(recs).count() == 0
+
+
+def test_conform_writes_records_and_rejects_apart(spark, sf001, workdir):
+    import os
+
+    lines = spark.read.parquet(f"{sf001}/card_messages.parquet").select("value")
+    good, bad = cards.conform_card_lines(spark, lines, os.path.join(workdir, "out"))
+    assert good.count() + bad.count() == lines.count()
+    texts = {r.value for r in bad.collect()}
+    assert "" not in texts and all(t is not None for t in texts)
+    assert good.where(F.col("transactionAmount").isNull()).count() == 0
