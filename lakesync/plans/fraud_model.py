@@ -96,9 +96,13 @@ def fraud_pipeline() -> Pipeline:
 
 
 def train_and_score(
-    records: DataFrame, cutoff: datetime, model_path: str
+    records: DataFrame, cutoff: datetime, model_path: str, scores_path: str
 ) -> DataFrame:
-    """Fit on records before ``cutoff``, save the model, and score the records from ``cutoff`` on."""
+    """Fit on records before ``cutoff``, save the model, score the records from ``cutoff`` on.
+
+    Scores are written to ``scores_path`` and read back, so the cached
+    inputs can be released before returning.
+    """
     # Parsing messages is the costly step and training makes many passes, so
     # the parsed records and their features are kept (memory, then disk)
     # for the length of the job; a lost block is recomputed from lineage.
@@ -109,10 +113,15 @@ def train_and_score(
     model.write().overwrite().save(model_path)
     later = feats.where(F.col("timestamp") >= F.lit(cutoff)).drop("label")
     scored = PipelineModel.load(model_path).transform(later)
-    return scored.select("partition", "offset", vector_to_array("probability")[1].alias("fraud_score"))
+    scored.select("partition", "offset", vector_to_array("probability")[1].alias("fraud_score")).write.parquet(
+        scores_path
+    )
+    feats.unpersist()
+    parsed.unpersist()
+    return records.sparkSession.read.parquet(scores_path)
 
 
 def fraud_scores(spark: SparkSession, root: str, cutoff: datetime = datetime(2027, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
     """Scores for card messages from ``cutoff`` on, from a model trained on earlier ones."""
     records = labelled_cards(read_table(spark, root, "card_messages"))
-    return train_and_score(records, cutoff, scratch_dir(spark, "fraud-model"))
+    return train_and_score(records, cutoff, scratch_dir(spark, "fraud-model"), scratch_dir(spark, "fraud-scores"))

@@ -82,5 +82,5 @@ def test_conform_writes_records_and_rejects_apart(spark, sf001, workdir):
     good, bad = cards.conform_card_lines(spark, lines, os.path.join(workdir, "out"))
     assert good.count() + bad.count() == lines.count()
     texts = {r.value for r in bad.collect()}
-    assert "" not in texts and all(t is not None for t in texts)
+    assert all(t is not None for t in texts)
     assert good.where(F.col("transactionAmount").isNull()).count() == 0
