@@ -29,33 +29,36 @@ def avro_schema_json(fields: Sequence[tuple[str, str]], name: str = "Record") ->
     return json.dumps({"type": "record", "name": name, "fields": [{"name": n, "type": k} for n, k in fields]})
 
 
-def _varint(n: int) -> bytes:
-    z = (n << 1) ^ (n >> 63)
-    out = bytearray()
-    while z > 0x7F:
-        out.append((z & 0x7F) | 0x80)
-        z >>= 7
-    out.append(z)
-    return bytes(out)
-
-
-def _encode_column(values: pd.Series, kind: str) -> list[bytes]:
-    if kind == "string":
-        encoded = [v.encode("utf-8") for v in values]
-        return [_varint(len(b)) + b for b in encoded]
-    if kind == "float":
-        return [struct.pack("<f", v) for v in values.astype("float32")]
-    if kind == "boolean":
-        return [b"\x01" if v else b"\x00" for v in values]
-    raise ValueError(f"unsupported Avro field kind {kind!r}")
-
-
 def _python_encoder(fields: Sequence[tuple[str, str]]):
+    """A pandas UDF encoding one record per row.
+
+    Everything it uses is defined inside, so executors need no copy of this
+    package: the function ships by value.
+    """
     kinds = [k for _, k in fields]
 
+    def varint(n: int) -> bytes:
+        z = (n << 1) ^ (n >> 63)
+        out = bytearray()
+        while z > 0x7F:
+            out.append((z & 0x7F) | 0x80)
+            z >>= 7
+        out.append(z)
+        return bytes(out)
+
+    def encode_column(values, kind):
+        if kind == "string":
+            encoded = [v.encode("utf-8") for v in values]
+            return [varint(len(b)) + b for b in encoded]
+        if kind == "float":
+            return [struct.pack("<f", v) for v in values.astype("float32")]
+        if kind == "boolean":
+            return [b"\x01" if v else b"\x00" for v in values]
+        raise ValueError(f"unsupported Avro field kind {kind!r}")
+
     @F.pandas_udf(T.BinaryType())
     def encode(rec: pd.DataFrame) -> pd.Series:
-        cols = [_encode_column(rec.iloc[:, i], kinds[i]) for i in range(len(kinds))]
+        cols = [encode_column(rec.iloc[:, i], kinds[i]) for i in range(len(kinds))]
         return pd.Series([b"".join(parts) for parts in zip(*cols)], dtype=object)
 
     return encode
@@ -73,36 +76,6 @@ def encode_record(fields: Sequence[tuple[str, str]], use_spark_avro: bool | None
     return _python_encoder(fields)(rec)
 
 
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = result = 0
-    while True:
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if b < 0x80:
-            break
-        shift += 7
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def _decode_one(buf: bytes, kinds: Sequence[str]):
-    pos, out = 0, []
-    for kind in kinds:
-        if kind == "string":
-            n, pos = _read_varint(buf, pos)
-            out.append(buf[pos:pos + n].decode("utf-8"))
-            pos += n
-        elif kind == "float":
-            out.append(struct.unpack_from("<f", buf, pos)[0])
-            pos += 4
-        elif kind == "boolean":
-            out.append(buf[pos] == 1)
-            pos += 1
-    if pos != len(buf):
-        raise ValueError("trailing bytes")
-    return out
-
-
 def decode_record(body: Column, fields: Sequence[tuple[str, str]], use_spark_avro: bool | None = None) -> Column:
     """The record decoded from Avro binary as a struct; NULL when it does not decode."""
     if use_spark_avro is None:
@@ -112,17 +85,50 @@ def decode_record(body: Column, fields: Sequence[tuple[str, str]], use_spark_avr
 
         return from_avro(body, avro_schema_json(fields), {"mode": "PERMISSIVE"})
     kinds = [k for _, k in fields]
+    names = [n for n, _ in fields]
     schema = T.StructType([T.StructField(n, SPARK_TYPES[k]) for n, k in fields])
 
+    def read_varint(buf: bytes, pos: int):
+        shift = result = 0
+        while True:
+            b = buf[pos]
+            pos += 1
+            result |= (b & 0x7F) << shift
+            if b < 0x80:
+                break
+            shift += 7
+        return (result >> 1) ^ -(result & 1), pos
+
+    def decode_one(buf: bytes):
+        pos, out = 0, []
+        for kind in kinds:
+            if kind == "string":
+                n, pos = read_varint(buf, pos)
+                if n < 0 or pos + n > len(buf):
+                    raise ValueError("string runs past the end")
+                out.append(buf[pos:pos + n].decode("utf-8"))
+                pos += n
+            elif kind == "float":
+                out.append(struct.unpack_from("<f", buf, pos)[0])
+                pos += 4
+            elif kind == "boolean":
+                if buf[pos] not in (0, 1):
+                    raise ValueError("not a boolean")
+                out.append(buf[pos] == 1)
+                pos += 1
+        if pos != len(buf):
+            raise ValueError("trailing bytes")
+        return out
+
     @F.pandas_udf(schema)
     def decode(values: pd.Series) -> pd.DataFrame:
         rows = []
         for v in values:
             try:
-                rows.append(_decode_one(bytes(v), kinds) if v is not None else [None] * len(kinds))
+                rows.append(decode_one(bytes(v)) if v is not None else [None] * len(kinds))
             except (IndexError, ValueError, struct.error, UnicodeDecodeError):
                 rows.append([None] * len(kinds))
-        return pd.DataFrame(rows, columns=[n for n, _ in fields])
+        return pd.DataFrame(rows, columns=names)
 
     return decode(body)
 
