@@ -48,12 +48,23 @@ def product_keys(feed: DataFrame) -> DataFrame:
     return lines.withColumn("productid", product_key())
 
 
+def _require_key(df: DataFrame, key: str, what: str) -> DataFrame:
+    """Fail the job with a clear message when a hashed key is NULL (a NULL name part)."""
+    return df.withColumn(
+        key,
+        F.when(F.col(key).isNotNull(), F.col(key)).otherwise(
+            F.raise_error(F.lit(f"{what} without a key: a hashed column is NULL"))
+        ),
+    )
+
+
 def new_stores(feed: DataFrame, stores: DataFrame) -> DataFrame:
     """Stores of the export not yet in the table, one per key.
 
-    When different stores share a key, the smaller (name, address) wins.
+    When different stores share a key, the smaller (name, address) wins.  A
+    line with a NULL store name or address has no key and fails the job.
     """
-    staged = store_keys(feed).select(
+    staged = _require_key(store_keys(feed), "storeid", "export store").select(
         F.col("storeid").alias("STOREID"), F.col("storename").alias("STORENAME"), F.col("storeaddress").alias("STOREADD")
     )
     staged = one_per_key(staged, ["STOREID"], ["STORENAME", "STOREADD"])
@@ -62,7 +73,7 @@ def new_stores(feed: DataFrame, stores: DataFrame) -> DataFrame:
 
 def new_products(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Products of the export not yet in the table, one per key, price to cents."""
-    staged = keyed_feed(feed).select(
+    staged = _require_key(keyed_feed(feed), "productid", "export product").select(
         F.col("productid").alias("PRODUCTID"),
         F.col("productname").alias("PRODUCTNAME"),
         F.col("productCategory").alias("PRODCAT"),

@@ -104,3 +104,13 @@ def test_address_line_and_flatten(spark):
     assert [(r.price, r.quantity) for r in text] == [("12.0", "2")]
     lists = {r.customer_id: r.addresses for r in documents.addresses_per_customer(docs).collect()}
     assert lists == {"c1": ["", "1 St, City, 01234"], None: [""]}
+
+
+def test_null_store_name_fails_clearly(spark):
+    feed = spark.createDataFrame(
+        [(None, "addr", "p", None, "1")],
+        "storename string, storeaddress string, productname string, productCategory string, productprice string",
+    )
+    existing = spark.createDataFrame([], "STOREID string, STORENAME string, STOREADD string")
+    with pytest.raises(Exception, match="without a key"):
+        dimensions.new_stores(feed, existing).collect()
