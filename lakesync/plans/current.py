@@ -31,23 +31,19 @@ def current_customers(spark: SparkSession, root: str) -> DataFrame:
     return current_table(spark, root, SHOPPER)
 
 
-def current_order_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Every current order with its current customer, product and store.
-
-    Left joins keep every order; looked-up columns are NULL where the id is
-    NULL or unknown.  Dimension sides are de-duplicated tables with unique
-    keys, so each order matches at most one row.  Join strategy is left to
-    the optimizer: small dimensions broadcast by size, large ones sort-merge,
-    and adaptive skew handling splits a hot customer's partition.
+def order_facts(orders: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every order with its customer, product and store, from current tables.
+
+    Pass the synced tables (``TableStore.read``) in production.  Left joins
+    keep every order; looked-up columns are NULL where the id is NULL or
+    unknown.  Dimension sides have unique keys, so each order matches at
+    most one row.  Join strategy is left to the optimizer: small dimensions
+    broadcast by size, large ones sort-merge, and adaptive skew handling
+    splits a busy customer's partition.
     """
-    orders = current_table(spark, root, PURCHASE)
-    customers = current_table(spark, root, SHOPPER).select(
-        F.col("custid").alias("CUSTID"), "custname"
-    )
-    products = current_table(spark, root, PRODUCT).select(
-        "PRODUCTID", "PRODUCTNAME", "PRODUCTPRICE", F.col("STOREID")
-    )
-    stores = current_table(spark, root, STORE).select("STOREID", "STORENAME")
+    customers = customers.select(F.col("custid").alias("CUSTID"), "custname")
+    products = products.select("PRODUCTID", "PRODUCTNAME", "PRODUCTPRICE", F.col("STOREID"))
+    stores = stores.select("STOREID", "STORENAME")
     return (
         orders.join(customers, "CUSTID", "left")
         .join(products, "PRODUCTID", "left")
@@ -59,11 +55,18 @@ def current_order_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Current orders whose customer or product is missing (or NULL)."""
-    orders = current_table(spark, root, PURCHASE)
-    customers = current_table(spark, root, SHOPPER).select(F.col("custid").alias("CUSTID"), F.lit(True).alias("_c"))
-    products = current_table(spark, root, PRODUCT).select("PRODUCTID", F.lit(True).alias("_p"))
+def current_order_facts(spark: SparkSession, root: str) -> DataFrame:
+    """``order_facts`` over the current tables derived from the snapshots and logs in ``root``."""
+    return order_facts(
+        current_table(spark, root, PURCHASE), current_table(spark, root, SHOPPER),
+        current_table(spark, root, PRODUCT), current_table(spark, root, STORE),
+    )
+
+
+def orphaned(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders whose customer or product is missing from the current tables (or NULL)."""
+    customers = customers.select(F.col("custid").alias("CUSTID"), F.lit(True).alias("_c"))
+    products = products.select("PRODUCTID", F.lit(True).alias("_p"))
     return (
         orders.join(customers, "CUSTID", "left")
         .join(products, "PRODUCTID", "left")
@@ -76,6 +79,13 @@ def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
+    """``orphaned`` over the current tables derived from ``root``."""
+    return orphaned(
+        current_table(spark, root, PURCHASE), current_table(spark, root, SHOPPER), current_table(spark, root, PRODUCT)
+    )
+
+
 def compare_values(source: DataFrame, target: DataFrame, keys: list[str], suffix: str = "tgt") -> DataFrame:
     """Keys present on both sides whose other columns differ, NULL equal to NULL."""
     values = [c for c in source.columns if c not in keys]
