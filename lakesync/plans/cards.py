@@ -132,7 +132,8 @@ def publish_avro(lines: DataFrame, fail_on_reject: bool = False) -> tuple[DataFr
     With ``fail_on_reject`` the job fails instead when any line does not conform.
     """
     if fail_on_reject:
-        return avro_messages(require_conforming(lines)), lines.limit(0).select(F.col("value").cast("string"))
+        none = lines.sparkSession.createDataFrame([], "value string")
+        return avro_messages(require_conforming(lines)), none
     good, bad = conform_cards(lines)
     return avro_messages(good), bad
 

@@ -32,6 +32,7 @@ def test_customer_message_parsing(spark):
 
 
 def _card(**over):
+    # A card record made up for the test: every field filled with a placeholder.
     base = {n: ("x" if k == "string" else 1.5 if k == "float" else False) for n, k in cards.CARD_FIELDS}
     base.update(over)
     return base
@@ -84,3 +85,17 @@ def test_conform_writes_records_and_rejects_apart(spark, sf001, workdir):
     texts = {r.value for r in bad.collect()}
     assert all(t is not None for t in texts)
     assert good.where(F.col("transactionAmount").isNull()).count() == 0
+
+
+def test_publish_can_fail_on_a_bad_line(spark):
+    import json
+
+    import pytest
+
+    lines = spark.createDataFrame([(json.dumps(_card()),), ("not json",)], "value string")
+    messages, rejects = cards.publish_avro(lines)
+    assert messages.count() == 1 and rejects.count() == 1
+    strict, none = cards.publish_avro(lines, fail_on_reject=True)
+    assert none.count() == 0
+    with pytest.raises(Exception, match="does not conform"):
+        strict.collect()
