@@ -164,6 +164,7 @@ def _commit_changes(store, spec, head, winners, transform, last_id, as_of, befor
         return _commit(store, spec, merged, "changes", last_id, as_of, head["version"], before_commit)
     if transform is not None:
         winners = transform(winners)
+    # At most ``buckets`` numbers come back to the driver.
     touched = {r[0] for r in winners.select(bucket_of(spec.keys, buckets)).distinct().collect()}
     old = store.read(spec.name, head, buckets=touched)
     merged = apply_changes(old, winners, spec.keys, spec.columns, op=spec.op)
@@ -405,10 +406,14 @@ def catch_up(
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$", 1)
     changes = read_changes(spark, lake, spec, None, None)
     tagged = changes.withColumn("_period", _folder_period(folder, cadence))
+    # The window table has (lookback + 1) rows per scheduled run, built on
+    # the driver from the schedule: its size is known before the join, so it
+    # is broadcast and the change rows are never shuffled for this join.
     read = tagged.join(F.broadcast(window_df), on="_period", how="inner")
     if spec.landed:
         read = read.where(F.col(spec.landed) < F.col("_cutoff"))
 
+    # One row per scheduled run comes back to the driver (partial aggregates first).
     per_run = {r["_run"]: r["_max"] for r in read.groupBy("_run").agg(F.max(spec.seq).alias("_max")).collect()}
     bookmark, before = head["last_id"], []
     for j in range(len(runs)):
