@@ -37,3 +37,39 @@ def one_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str], large
     return df.groupBy(*keys).agg(agg.alias("_pick")).select(
         *keys, *[F.col(f"_pick._v_{c}").alias(c) for c in rest]
     ).select(*df.columns)
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Values of ``key`` holding at least ``share`` of the rows (NULL excluded).
+
+    One partial-aggregate pass.  At most ``1 / share`` values can qualify, so
+    the list returned to the driver is bounded by the parameter, not the data.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
+    if total == 0:
+        return []
+    limit = max(1, int(share * total))
+    return [r[0] for r in counts.where(F.col("_n") >= limit).select(key).collect()]
+
+
+def split_hot_left_join(
+    fact: DataFrame, dim: DataFrame, key: str, share: float = 0.01, hot: list | None = None
+) -> DataFrame:
+    """``fact LEFT JOIN dim USING (key)`` with the busiest keys joined apart.
+
+    ``dim`` must have unique keys.  Fact rows of hot keys (each holding at
+    least ``share`` of the rows, found with ``hot_keys`` unless given) are
+    joined against a broadcast of just those keys' dimension rows -- at most
+    ``1 / share`` rows -- so they are never shuffled; the other rows take the
+    ordinary join, whose partitions are then even.  No row is dropped or
+    duplicated.
+    """
+    hot = hot_keys(fact, key, share) if hot is None else hot
+    if not hot:
+        return fact.join(dim, on=key, how="left")
+    is_hot = F.col(key).isin(hot)
+    hot_dim = dim.where(is_hot)
+    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), on=key, how="left")
+    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), on=key, how="left")
+    return hot_part.unionByName(cold_part)

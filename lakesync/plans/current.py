@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.operators.cdc import merge_changes
+from lakesync.operators.joins import split_hot_left_join
 from lakesync.plans.tables import PRODUCT, PURCHASE, SHOPPER, STORE, TableSpec, read_table
 
 
@@ -31,22 +32,39 @@ def current_customers(spark: SparkSession, root: str) -> DataFrame:
     return current_table(spark, root, SHOPPER)
 
 
-def order_facts(orders: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def order_facts(
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    hot_customers: list | None = None,
+    hot_products: list | None = None,
+) -> DataFrame:
     """Every order with its customer, product and store, from current tables.
 
     Pass the synced tables (``TableStore.read``) in production.  Left joins
     keep every order; looked-up columns are NULL where the id is NULL or
     unknown.  Dimension sides have unique keys, so each order matches at
-    most one row.  Join strategy is left to the optimizer: small dimensions
-    broadcast by size, large ones sort-merge, and adaptive skew handling
-    splits a busy customer's partition.
+    most one row.  Customer and product ids listed in ``hot_customers`` /
+    ``hot_products`` are joined apart (``split_hot_left_join``) so a busy
+    customer never lands in one task; any list gives the same rows, so it
+    may come from a cheap estimate.  Without lists, adaptive execution
+    splits skewed join partitions at runtime.  Stores are few and joined as
+    they are.
     """
     customers = customers.select(F.col("custid").alias("CUSTID"), "custname")
     products = products.select("PRODUCTID", "PRODUCTNAME", "PRODUCTPRICE", F.col("STOREID"))
     stores = stores.select("STOREID", "STORENAME")
-    return (
+    with_customer = (
         orders.join(customers, "CUSTID", "left")
-        .join(products, "PRODUCTID", "left")
+        if hot_customers is None else split_hot_left_join(orders, customers, "CUSTID", hot=hot_customers)
+    )
+    with_dims = (
+        with_customer.join(products, "PRODUCTID", "left")
+        if hot_products is None else split_hot_left_join(with_customer, products, "PRODUCTID", hot=hot_products)
+    )
+    return (
+        with_dims
         .join(stores, "STOREID", "left")
         .select(
             "ORDERID", "PURCHASETIMESTAMP", "CUSTID", "custname", "PRODUCTID",
@@ -55,21 +73,59 @@ def order_facts(orders: DataFrame, customers: DataFrame, products: DataFrame, st
     )
 
 
+def busy_ids(spark: SparkSession, root: str, share: float = 0.01) -> tuple[list, list]:
+    """Customer and product ids holding at least ``share`` of the purchase rows.
+
+    Counted over the two id columns of the purchase snapshot and log -- a
+    narrow scan, far cheaper than counting the merged table -- and used only
+    to choose which ids to join apart, so an estimate is enough.  At most
+    ``1 / share`` ids of each kind come back.
+    """
+    ids = read_table(spark, root, PURCHASE.snapshot_table).select("CUSTID", "PRODUCTID").unionByName(
+        read_table(spark, root, PURCHASE.log_table).select("CUSTID", "PRODUCTID")
+    )
+    total = ids.count()
+    stacked = ids.select(
+        F.explode(F.array(
+            F.struct(F.lit("c").alias("kind"), F.col("CUSTID").alias("id")),
+            F.struct(F.lit("p").alias("kind"), F.col("PRODUCTID").alias("id")),
+        )).alias("x")
+    ).select("x.kind", "x.id")
+    counts = stacked.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(F.count(F.lit(1)).alias("n"))
+    busy = counts.where(F.col("n") >= max(1, int(share * total))).collect()
+    return [r.id for r in busy if r.kind == "c"], [r.id for r in busy if r.kind == "p"]
+
+
 def current_order_facts(spark: SparkSession, root: str) -> DataFrame:
     """``order_facts`` over the current tables derived from the snapshots and logs in ``root``."""
+    hot_customers, hot_products = busy_ids(spark, root)
     return order_facts(
         current_table(spark, root, PURCHASE), current_table(spark, root, SHOPPER),
         current_table(spark, root, PRODUCT), current_table(spark, root, STORE),
+        hot_customers, hot_products,
     )
 
 
-def orphaned(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders whose customer or product is missing from the current tables (or NULL)."""
+def orphaned(
+    orders: DataFrame, customers: DataFrame, products: DataFrame,
+    hot_customers: list | None = None, hot_products: list | None = None,
+) -> DataFrame:
+    """Orders whose customer or product is missing from the current tables (or NULL).
+
+    Listed busy customers and products are joined apart, as in ``order_facts``.
+    """
     customers = customers.select(F.col("custid").alias("CUSTID"), F.lit(True).alias("_c"))
     products = products.select("PRODUCTID", F.lit(True).alias("_p"))
-    return (
+    joined = (
         orders.join(customers, "CUSTID", "left")
-        .join(products, "PRODUCTID", "left")
+        if hot_customers is None else split_hot_left_join(orders, customers, "CUSTID", hot=hot_customers)
+    )
+    joined = (
+        joined.join(products, "PRODUCTID", "left")
+        if hot_products is None else split_hot_left_join(joined, products, "PRODUCTID", hot=hot_products)
+    )
+    return (
+        joined
         .select(
             "ORDERID", "CUSTID", "PRODUCTID",
             F.col("_c").isNull().alias("missing_customer"),
@@ -81,8 +137,10 @@ def orphaned(orders: DataFrame, customers: DataFrame, products: DataFrame) -> Da
 
 def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     """``orphaned`` over the current tables derived from ``root``."""
+    hot_customers, hot_products = busy_ids(spark, root)
     return orphaned(
-        current_table(spark, root, PURCHASE), current_table(spark, root, SHOPPER), current_table(spark, root, PRODUCT)
+        current_table(spark, root, PURCHASE), current_table(spark, root, SHOPPER), current_table(spark, root, PRODUCT),
+        hot_customers, hot_products,
     )
 
 

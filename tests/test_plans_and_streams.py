@@ -75,3 +75,17 @@ def test_merge_combines_map_side_before_the_shuffle(spark):
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(k")
     row = summary.where("k = 'hot'").first()
     assert row._n == 300 and row._w._seq == "00299"
+
+
+def test_split_hot_join_keeps_every_row(spark):
+    from lakesync.operators.joins import hot_keys, split_hot_left_join
+
+    # A third of the fact rows share one key; some keys are NULL or unknown.
+    fact = spark.createDataFrame(
+        [(i, "hot" if i % 3 == 0 else (None if i % 7 == 0 else f"k{i % 50}")) for i in range(900)], "id int, k string"
+    )
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(40)], "k string, v string")
+    assert hot_keys(fact, "k", 0.2) == ["hot"]
+    got = sorted(tuple(r) for r in split_hot_left_join(fact, dim, "k", 0.2).select("id", "k", "v").collect())
+    want = sorted(tuple(r) for r in fact.join(dim, "k", "left").select("id", "k", "v").collect())
+    assert got == want and len(got) == 900
