@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.operators.filters import keep_rows
+from lakesync.operators.joins import split_hot_left_join
 from lakesync.plans.cards import card_records
 from lakesync.plans.tables import read_table
 from lakesync.session import scratch_dir
@@ -71,8 +72,12 @@ def card_features(records: DataFrame) -> DataFrame:
     per_merchant = base.groupBy("accountNumber", "merchantName").agg(
         F.count(F.lit(1)).cast("double").alias("merchant_txns_for_account")
     )
+    # A busy account (one may hold a large share of all messages) is joined
+    # apart; the per-account table already holds the counts to find it.
+    total = per_account.agg(F.sum("account_txns")).first()[0] or 0
+    busy = [r[0] for r in per_account.where(F.col("account_txns") >= max(1.0, 0.01 * total)).select("accountNumber").collect()]
     with_account = (
-        base.join(per_account, "accountNumber", "left")
+        split_hot_left_join(base, per_account, "accountNumber", hot=busy)
         .join(per_merchant, ["accountNumber", "merchantName"], "left")
         .withColumn("amount_vs_account", F.col("amount") / F.greatest(F.col("_acct_avg"), F.lit(1.0)))
         .drop("_acct_avg")

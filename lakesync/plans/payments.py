@@ -15,24 +15,33 @@ from pyspark.sql import types as T
 from pyspark.sql.types import DecimalType
 
 from lakesync.functions.money import discount_amount, hashed_discount, uniform_discount
-from lakesync.plans.current import current_table
+from lakesync.operators.joins import split_hot_left_join
+from lakesync.plans.current import busy_ids, current_table
 from lakesync.plans.store import TableStore
 from lakesync.plans.tables import PRODUCT, PURCHASE, read_table
 from lakesync.session import scratch_dir
 from lakesync.sinks.jdbc import reload_jdbc
 
 
-def priced_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order with its product's price (NULL when unknown); orders are never dropped."""
+def priced_orders(orders: DataFrame, products: DataFrame, hot_products: list | None = None) -> DataFrame:
+    """Each order with its product's price (NULL when unknown); orders are never dropped.
+
+    Listed busy products are joined apart (see ``split_hot_left_join``).
+    """
     prices = products.select("PRODUCTID", F.col("PRODUCTPRICE").cast(DecimalType(10, 2)).alias("PRODUCTPRICE"))
-    return orders.select("ORDERID", "PRODUCTID").join(prices, on="PRODUCTID", how="left").select(
-        "ORDERID", "PRODUCTID", "PRODUCTPRICE"
+    slim = orders.select("ORDERID", "PRODUCTID")
+    joined = (
+        slim.join(prices, on="PRODUCTID", how="left")
+        if hot_products is None else split_hot_left_join(slim, prices, "PRODUCTID", hot=hot_products)
     )
+    return joined.select("ORDERID", "PRODUCTID", "PRODUCTPRICE")
 
 
-def payment_report_from(orders: DataFrame, products: DataFrame, seed: int = 42) -> DataFrame:
+def payment_report_from(
+    orders: DataFrame, products: DataFrame, seed: int = 42, hot_products: list | None = None
+) -> DataFrame:
     """ORDERID, PRODUCTID, PRODUCTPRICE, DISCOUNT (0-30 %), SELLPRICE (the discount amount)."""
-    priced = priced_orders(orders, products)
+    priced = priced_orders(orders, products, hot_products)
     pct = uniform_discount("ORDERID", "PRODUCTID", seed=seed)
     return priced.select(
         "ORDERID", "PRODUCTID", "PRODUCTPRICE",
@@ -42,7 +51,10 @@ def payment_report_from(orders: DataFrame, products: DataFrame, seed: int = 42)
 
 def payment_report(spark: SparkSession, root: str) -> DataFrame:
     """The payment report over the current purchase and product tables."""
-    return payment_report_from(current_table(spark, root, PURCHASE), current_table(spark, root, PRODUCT))
+    _, hot_products = busy_ids(spark, root)
+    return payment_report_from(
+        current_table(spark, root, PURCHASE), current_table(spark, root, PRODUCT), hot_products=hot_products
+    )
 
 
 def rebuild_payment_table(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
