@@ -14,7 +14,9 @@ from lakesync.functions.calendar import utc_hour_start
 from lakesync.operators import audit
 from lakesync.operators.cdc import filter_after_bookmark as _after
 from lakesync.operators.cdc import latest_rows_per_key, merge_changes, merge_statements, usable_changes
+from lakesync.plans.store import TableStore
 from lakesync.plans.tables import PRODUCT, PURCHASE, SHOPPER, SPECS, STORE, read_table
+from lakesync.session import scratch_dir
 
 LOG_ORDER = (SHOPPER, STORE, PRODUCT, PURCHASE)
 
@@ -49,9 +51,16 @@ def tie_conflicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def purchase_staging(spark: SparkSession, root: str) -> DataFrame:
-    """The staging table of a purchase load: each order's rows with its highest id."""
-    return latest_rows_per_key(read_table(spark, root, PURCHASE.log_table), PURCHASE.keys, PURCHASE.columns)
+def purchase_staging(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The staging table of a purchase load: each order's rows with its highest id.
+
+    The rows replace the store's ``purchase_staging`` table (a new version
+    each run) and are returned as stored.
+    """
+    store = store or TableStore(spark, scratch_dir(spark, "staging"))
+    staged = latest_rows_per_key(read_table(spark, root, PURCHASE.log_table), PURCHASE.keys, PURCHASE.columns)
+    store.replace("purchase_staging", staged, "staging", None)
+    return store.read("purchase_staging")
 
 
 def purchase_changes_after(spark: SparkSession, root: str, bookmark: str = "00851000000000000000") -> DataFrame:

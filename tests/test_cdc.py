@@ -114,3 +114,33 @@ def test_split_by_id_and_reapply_change_nothing(spark, log):
     want = sorted(whole.collect())
     assert sorted(split.collect()) == want
     assert sorted(twice.collect()) == want
+
+
+def test_merge_statements_match_a_row_by_row_model(spark, sf001):
+    """The four statements over the whole shopper log, against plain Python."""
+    import pyarrow.parquet as pq
+
+    from lakesync.plans.audits import shopper_merge_statements
+
+    snap = [(r["custid"], r["custname"], r["custadd"]) for r in pq.read_table(f"{sf001}/shopper_snapshot.parquet").to_pylist()]
+    log = [r for r in pq.read_table(f"{sf001}/shopper_log.parquet").to_pylist() if r["custid"] and r["TRANSACT_ID"]]
+    top = {}
+    for r in log:
+        top[r["custid"]] = max(top.get(r["custid"], ""), r["TRANSACT_ID"])
+    staged = [r for r in log if r["TRANSACT_ID"] == top[r["custid"]]]
+    table = list(snap) + [(r["custid"], r["custname"], r["custadd"]) for r in staged if r["Op"] == "I"]
+    present = {k for k, _, _ in table}
+    table += [(r["custid"], r["custname"], r["custadd"]) for r in staged if r["Op"] == "U" and r["custid"] not in present]
+    update = {}
+    for r in staged:
+        if r["Op"] == "U":
+            cand = (r["custname"], r["custadd"])
+            best = update.get(r["custid"])
+            key = lambda v: tuple((x is not None, x or "") for x in v)
+            if best is None or key(cand) > key(best):
+                update[r["custid"]] = cand
+    table = [(k, *update[k]) if k in update else (k, n, a) for k, n, a in table]
+    deleted = {r["custid"] for r in staged if r["Op"] == "D"}
+    want = sorted((t for t in table if t[0] not in deleted), key=repr)
+    got = sorted((tuple(r) for r in shopper_merge_statements(spark, sf001).collect()), key=repr)
+    assert got == want
