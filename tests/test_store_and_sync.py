@@ -136,3 +136,15 @@ def test_commit_conflict_and_history(spark, workdir):
         store.commit("t", [path], "changes", "6", expected_version=2)
     assert store.bookmark("t") == "7"
     assert sorted(r.version for r in store.audit().collect()) == [1, 2, 3]
+
+
+def test_initial_load_without_change_files(spark, workdir):
+    root = os.path.join(workdir, "lake")
+    base = os.path.join(root, "thing")
+    os.makedirs(base)
+    snap = _write(spark, [("a", "a0")], "k string, v string", os.path.join(workdir, "tmp-snap"))
+    os.rename(snap, os.path.join(base, "LOAD0001.parquet"))
+    store = TableStore(spark, os.path.join(workdir, "store"))
+    r = initial_load(spark, store, Lake(root), SPEC, datetime(2027, 1, 1, tzinfo=UTC))
+    assert r.changes == 0 and r.last_id == "0"
+    assert store.read("thing").collect() == [("a", "a0")]
