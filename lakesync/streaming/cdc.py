@@ -109,3 +109,28 @@ def merge_stream(
     elif trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
+
+
+def drop_old_tombstones(store: TableStore, spec: TableSpec, older_than: str) -> int | None:
+    """Remove tombstones of deletes with an id below ``older_than``.
+
+    A tombstone only guards against a change older than the delete landing
+    later.  Once no change with an id below ``older_than`` can still arrive
+    (past the lake's late-arrival window), those tombstones are dead weight.
+    Returns the new version, or None when there was nothing to drop.
+    """
+    state_table = f"{spec.name}_state"
+    head = store.head(state_table)
+    state = store.read(state_table, head)
+    stale = (F.col("_op") == DELETE) & (F.col("_seq") < F.lit(older_than))
+    if state.where(stale).isEmpty():
+        return None
+    kept = state.where(~stale | F.col("_op").isNull())
+    buckets = head.get("buckets")
+    if buckets:
+        paths = store.write_buckets(state_table, kept, spec.keys, buckets)
+    else:
+        paths = [store.write(state_table, kept)]
+    return store.commit(
+        state_table, paths, head["phase"], head["last_id"], expected_version=head["version"], buckets=buckets
+    )

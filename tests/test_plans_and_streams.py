@@ -89,3 +89,25 @@ def test_split_hot_join_keeps_every_row(spark):
     got = sorted(tuple(r) for r in split_hot_left_join(fact, dim, "k", 0.2).select("id", "k", "v").collect())
     want = sorted(tuple(r) for r in fact.join(dim, "k", "left").select("id", "k", "v").collect())
     assert got == want and len(got) == 900
+
+
+def test_stream_state_tombstones(spark, workdir):
+    from datetime import datetime, timezone
+
+    from lakesync.plans.store import TableStore
+    from lakesync.plans.tables import TableSpec
+    from lakesync.streaming.cdc import apply_batch, current_rows, drop_old_tombstones, state_from_table
+
+    spec = TableSpec("t", ("k",), ("k", "v"))
+    t0 = datetime(2027, 1, 1, tzinfo=timezone.utc)
+    schema = "Op string, TRANSACT_ID string, k string, v string, landed_at timestamp"
+    state = state_from_table(spark.createDataFrame([("a", "a0"), ("b", "b0")], "k string, v string"), spec)
+    state = apply_batch(state, spark.createDataFrame([("D", "05", "a", "a0", t0), ("U", "06", "b", "b1", t0)], schema), spec)
+    late = spark.createDataFrame([("U", "03", "a", "late", t0), ("U", "04", "b", "late", t0)], schema)
+    state = apply_batch(state, late, spec)
+    assert sorted(current_rows(state, spec).collect()) == [("b", "b1")]
+    store = TableStore(spark, os.path.join(workdir, "store"))
+    store.replace("t_state", state, "batch-000000000001", None)
+    assert drop_old_tombstones(store, spec, "05") is None
+    assert drop_old_tombstones(store, spec, "99") == 2
+    assert store.read("t_state").count() == 1
