@@ -57,8 +57,9 @@ def tie_conflicts(
     cols = [c for c in log.columns if c != landed]
     top = latest_rows_per_key(log, [key], cols, seq=seq, op=op)
     ops = F.array_sort(F.collect_set(op))
+    row = F.struct(F.col(op), *[F.col(c) for c in cols if c != op])
     grouped = top.groupBy(key, seq).agg(
-        F.count_distinct(F.struct(*[F.col(c) for c in cols if c != op]), F.col(op)).alias("_variants"),
+        (F.min(row) != F.max(row)).alias("_differ"),
         ops.alias("_ops"),
     )
     winner = (
@@ -66,7 +67,7 @@ def tie_conflicts(
         .when(F.array_contains("_ops", UPDATE), F.lit(UPDATE))
         .otherwise(F.lit(INSERT))
     )
-    return grouped.where(F.col("_variants") > 1).select(
+    return grouped.where(F.col("_differ")).select(
         F.col(key).alias("key_value"), F.col(seq), F.array_join("_ops", "").alias("ops"), winner.alias("winner")
     )
 
