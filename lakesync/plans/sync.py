@@ -16,6 +16,7 @@ run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -317,15 +318,24 @@ def sync_all(
     specs: Sequence[TableSpec],
     as_of: datetime,
     cadence: str = "hourly",
+    parallel: int = 4,
 ) -> dict[str, LoadResult | Exception]:
-    """Sync several tables in one job; a failure in one keeps the others' commits."""
-    results: dict[str, LoadResult | Exception] = {}
-    for spec in specs:
+    """Sync several tables in one job; a failure in one keeps the others' commits.
+
+    Up to ``parallel`` tables run at once (Spark schedules their jobs side
+    by side, so a small table does not wait behind a large one).  Each table
+    commits on its own.
+    """
+
+    def one(spec: TableSpec) -> LoadResult | Exception:
         try:
-            results[spec.name] = sync_table(spark, store, lake, spec, as_of, cadence)
-        except Exception as exc:  # each table commits on its own
-            results[spec.name] = exc
-    return results
+            return sync_table(spark, store, lake, spec, as_of, cadence)
+        except Exception as exc:  # reported per table; the others still commit
+            return exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        outcomes = list(pool.map(one, specs))
+    return {spec.name: outcome for spec, outcome in zip(specs, outcomes)}
 
 
 def _folder_period(folder, cadence: str):
