@@ -15,6 +15,8 @@ run again.
 
 from __future__ import annotations
 
+import json
+
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -86,14 +88,17 @@ def read_changes(
     spec: TableSpec,
     patterns: Sequence[str] | None,
     as_of: datetime | None,
+    table_schema: T.StructType | None = None,
 ) -> DataFrame:
     """Change rows in the folders matching ``patterns`` that landed before ``as_of``.
 
     ``patterns=None`` reads the whole log.  Missing folders are skipped; with
-    none present the result is empty.
+    none present the result is empty.  ``table_schema`` (the lake columns'
+    types, e.g. from the committed table) saves looking at the snapshot.
     """
     root = lake.table_root(spec)
-    schema = change_schema(spec, read_snapshot(spark, lake, spec).schema)
+    base = table_schema if table_schema is not None else read_snapshot(spark, lake, spec).schema
+    schema = change_schema(spec, base)
     if patterns is None:
         # The whole log: one recursive listing of the table folder, which the
         # file-name pattern keeps apart from the snapshot files.
@@ -217,6 +222,14 @@ def initial_load(
     return LoadResult(spec.name, version, last, batch.rows, "changes")
 
 
+def _head_schema(head: dict, spec: TableSpec) -> T.StructType | None:
+    """The committed table's schema when it still holds every lake column (hooks may rename)."""
+    if not head.get("schema"):
+        return None
+    schema = T.StructType.fromJson(json.loads(head["schema"]))
+    return schema if set(spec.columns) <= set(schema.fieldNames()) else None
+
+
 def _periods_between(earlier: datetime, later: datetime, cadence: str) -> int:
     start, end = period_start(earlier, cadence), period_start(later, cadence)
     n = 0
@@ -248,7 +261,9 @@ def incremental_load(
     if head["as_of"] is not None:
         lookback = max(lookback, _periods_between(parse_time(head["as_of"]), as_of, cadence))
     patterns = load_window_patterns(as_of, cadence, lookback)
-    changes = filter_after_bookmark(read_changes(spark, lake, spec, patterns, as_of), head["last_id"], spec.seq)
+    changes = filter_after_bookmark(
+        read_changes(spark, lake, spec, patterns, as_of, _head_schema(head, spec)), head["last_id"], spec.seq
+    )
     batch = _Batch(changes, spec)
     try:
         if batch.rows == 0:
@@ -301,7 +316,7 @@ def replay_all(
     head = store.head(spec.name)
     if head is None:
         raise ValueError(f"table {spec.name!r} has no committed version; run initial_load first")
-    batch = _Batch(read_changes(spark, lake, spec, None, as_of), spec)
+    batch = _Batch(read_changes(spark, lake, spec, None, as_of, _head_schema(head, spec)), spec)
     try:
         known = [x for x in (batch.last_id, head["last_id"]) if x is not None]
         last = max(known) if known else None
@@ -414,7 +429,7 @@ def catch_up(
 
     root = lake.table_root(spec)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$", 1)
-    changes = read_changes(spark, lake, spec, None, None)
+    changes = read_changes(spark, lake, spec, None, None, _head_schema(head, spec))
     tagged = changes.withColumn("_period", _folder_period(folder, cadence))
     # The window table has (lookback + 1) rows per scheduled run, built on
     # the driver from the schedule: its size is known before the join, so it
