@@ -148,3 +148,21 @@ def test_initial_load_without_change_files(spark, workdir):
     r = initial_load(spark, store, Lake(root), SPEC, datetime(2027, 1, 1, tzinfo=UTC))
     assert r.changes == 0 and r.last_id == "0"
     assert store.read("thing").collect() == [("a", "a0")]
+
+
+def test_load_hooks_shape_snapshot_and_changes(spark, workdir):
+    lake = _lake(spark, os.path.join(workdir, "lake"))
+    store = TableStore(spark, os.path.join(workdir, "store"))
+
+    def shout(df):
+        return df.withColumn("v", F.upper("v"))
+
+    def tag(df):
+        return df.withColumn("v", F.concat(F.lit("snap-"), "v"))
+
+    initial_load(
+        spark, store, lake, SPEC, datetime(2027, 1, 1, 10, tzinfo=UTC), replay=False, snapshot_transform=tag
+    )
+    assert sorted(store.read("thing").collect()) == [("a", "snap-a0"), ("b", "snap-b0")]
+    incremental_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 11, 30, tzinfo=UTC), "hourly", transform=shout)
+    assert sorted(store.read("thing").collect()) == [("a", "A1")]
