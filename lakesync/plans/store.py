@@ -143,6 +143,16 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
+    def count_rows(self, paths: list[str]) -> int:
+        """Rows in the given data folders (read from Parquet footers)."""
+        return self.spark.read.parquet(*paths).count() if paths else 0
+
+    def rows_after_swap(self, head: dict, replaced: list[str], added: list[str]) -> int | None:
+        """The table's row count after swapping some folders, counting only those folders."""
+        if head.get("row_count") is None:
+            return None
+        return int(head["row_count"]) - self.count_rows(replaced) + self.count_rows(added)
+
     # -- writing -----------------------------------------------------------
     def write(self, table: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh data folder; nothing is visible until ``commit``."""

@@ -176,10 +176,12 @@ def _commit_changes(store, spec, head, winners, transform, last_id, as_of, befor
     merged = apply_changes(old, winners, spec.keys, spec.columns, op=spec.op)
     new_paths = store.write_buckets(spec.name, merged, spec.keys, buckets)
     kept = [p for p in head["paths"] if bucket_number(p) not in touched]
+    replaced = [p for p in head["paths"] if bucket_number(p) in touched]
     if before_commit is not None:
         before_commit(new_paths)
     return store.commit(
         spec.name, kept + new_paths, "changes", last_id, as_of,
+        row_count=store.rows_after_swap(head, replaced, new_paths),
         expected_version=head["version"], schema=merged.schema, buckets=buckets,
     )
 

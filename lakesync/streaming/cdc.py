@@ -85,6 +85,7 @@ def merge_stream(
         if head["phase"] >= stamp and head["phase"].startswith("batch-"):
             return  # committed before a restart
         buckets = head.get("buckets")
+        row_count = None
         if not buckets:
             new_state = apply_batch(store.read(state_table, head), batch, spec)
             paths = [store.write(state_table, new_state)]
@@ -96,10 +97,13 @@ def merge_stream(
                 .select(bucket_of(spec.keys, buckets)).distinct().collect()
             }
             new_state = apply_batch(store.read(state_table, head, buckets=touched), batch, spec)
-            paths = [p for p in head["paths"] if bucket_number(p) not in touched]
-            paths += store.write_buckets(state_table, new_state, spec.keys, buckets)
+            added = store.write_buckets(state_table, new_state, spec.keys, buckets)
+            replaced = [p for p in head["paths"] if bucket_number(p) in touched]
+            paths = [p for p in head["paths"] if bucket_number(p) not in touched] + added
+            row_count = store.rows_after_swap(head, replaced, added)
         store.commit(
-            state_table, paths, stamp, head["last_id"], expected_version=head["version"], buckets=buckets
+            state_table, paths, stamp, head["last_id"], row_count=row_count,
+            expected_version=head["version"], buckets=buckets,
         )
         batch.unpersist()
 

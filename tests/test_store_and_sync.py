@@ -166,3 +166,11 @@ def test_load_hooks_shape_snapshot_and_changes(spark, workdir):
     assert sorted(store.read("thing").collect()) == [("a", "snap-a0"), ("b", "snap-b0")]
     incremental_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 11, 30, tzinfo=UTC), "hourly", transform=shout)
     assert sorted(store.read("thing").collect()) == [("a", "A1")]
+
+
+def test_bucketed_row_count_stays_exact(spark, workdir):
+    lake = _lake(spark, os.path.join(workdir, "lake"))
+    store = TableStore(spark, os.path.join(workdir, "store"))
+    initial_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 10, tzinfo=UTC), replay=False, buckets=4)
+    incremental_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 11, 30, tzinfo=UTC), "hourly")
+    assert store.head("thing")["row_count"] == store.read("thing").count() == 1
