@@ -44,6 +44,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.StringType()),
         T.StructField("schema", T.StringType()),
         T.StructField("buckets", T.IntegerType()),
+        T.StructField("run_log", T.StringType()),
     ]
 )
 
@@ -187,6 +188,7 @@ class TableStore:
         expected_version: int | None = None,
         schema: T.StructType | None = None,
         buckets: int | None = None,
+        run_log: str | None = None,
     ) -> int:
         """Append one commit record; the new version becomes the table's state.
 
@@ -208,6 +210,7 @@ class TableStore:
             "last_id": last_id, "as_of": _iso(as_of), "row_count": int(row_count),
             "committed_at": _iso(datetime.now(timezone.utc)),
             "schema": None if schema is None else schema.json(), "buckets": buckets,
+            "run_log": run_log,
         }
         # Write the record to a private file, then rename it into place: a
         # reader never sees a half-written record, and a version that exists

@@ -16,6 +16,7 @@ run again.
 from __future__ import annotations
 
 import json
+import uuid
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -157,7 +158,7 @@ def _commit(store, spec, merged, phase, last_id, as_of, expected, before_commit,
     )
 
 
-def _commit_changes(store, spec, head, winners, transform, last_id, as_of, before_commit) -> int:
+def _commit_changes(store, spec, head, winners, transform, last_id, as_of, before_commit, run_log=None) -> int:
     """Merge winners into the committed table and commit the result.
 
     A bucketed table only rewrites the buckets holding a changed key; the
@@ -167,7 +168,13 @@ def _commit_changes(store, spec, head, winners, transform, last_id, as_of, befor
     buckets = head.get("buckets")
     if not buckets:
         merged = _apply(store.read(spec.name, head), winners, spec, transform)
-        return _commit(store, spec, merged, "changes", last_id, as_of, head["version"], before_commit)
+        paths = [store.write(spec.name, merged)]
+        if before_commit is not None:
+            before_commit(paths)
+        return store.commit(
+            spec.name, paths, "changes", last_id, as_of, expected_version=head["version"],
+            schema=merged.schema, run_log=run_log,
+        )
     if transform is not None:
         winners = transform(winners)
     # At most ``buckets`` numbers come back to the driver.
@@ -182,7 +189,7 @@ def _commit_changes(store, spec, head, winners, transform, last_id, as_of, befor
     return store.commit(
         spec.name, kept + new_paths, "changes", last_id, as_of,
         row_count=store.rows_after_swap(head, replaced, new_paths),
-        expected_version=head["version"], schema=merged.schema, buckets=buckets,
+        expected_version=head["version"], schema=merged.schema, buckets=buckets, run_log=run_log,
     )
 
 
@@ -406,7 +413,8 @@ def catch_up(
     at most ``lookback + 1`` runs per row), takes each run's highest id (one
     small row per run), derives the bookmarks in schedule order, keeps the
     rows each run would apply and merges them in one write.  One commit
-    records the final bookmark.
+    records the final bookmark; its ``run_log`` folder lists every run with
+    its bookmark before and after.
     """
     head = store.head(spec.name)
     if head is None:
@@ -456,6 +464,17 @@ def catch_up(
         .where(F.col(spec.seq).isNotNull() & (F.col("_before").isNull() | (F.col(spec.seq) > F.col("_before"))))
         .select(*changes.columns)
     )
+    # One row per scheduled run: what it read and how it moved the bookmark.
+    log_rows, mark = [], head["last_id"]
+    for j, as_of in enumerate(runs):
+        top = per_run.get(j)
+        after = top if top is not None and (mark is None or top > mark) else mark
+        log_rows.append((as_of, mark, top, after))
+        mark = after
+    run_log = f"{store.root}/{spec.name}/runs-{uuid.uuid4().hex}"
+    spark.createDataFrame(
+        log_rows, "as_of timestamp, bookmark_before string, highest_read string, bookmark_after string"
+    ).coalesce(1).write.json(run_log)
     winners = winning_changes(applied, spec.keys, spec.values, seq=spec.seq, op=spec.op, landed=spec.landed)
-    version = _commit_changes(store, spec, head, winners, transform, bookmark, runs[-1], None)
+    version = _commit_changes(store, spec, head, winners, transform, bookmark, runs[-1], None, run_log)
     return LoadResult(spec.name, version, bookmark, -1, "changes")

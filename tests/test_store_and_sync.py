@@ -174,3 +174,16 @@ def test_bucketed_row_count_stays_exact(spark, workdir):
     initial_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 10, tzinfo=UTC), replay=False, buckets=4)
     incremental_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 11, 30, tzinfo=UTC), "hourly")
     assert store.head("thing")["row_count"] == store.read("thing").count() == 1
+
+
+def test_catch_up_logs_each_run(spark, workdir):
+    from lakesync.plans.sync import catch_up
+
+    lake = _lake(spark, os.path.join(workdir, "lake"))
+    store = TableStore(spark, os.path.join(workdir, "store"))
+    initial_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 10, tzinfo=UTC), replay=False)
+    runs = [datetime(2027, 1, 1, h, tzinfo=UTC) for h in (11, 12, 13)]
+    r = catch_up(spark, store, lake, SPEC, runs, "hourly")
+    assert r.last_id == "007" and sorted(store.read("thing").collect()) == [("a", "a1")]
+    log = spark.read.json(store.head("thing")["run_log"]).orderBy("as_of").collect()
+    assert [(x.bookmark_before, x.bookmark_after) for x in log] == [("0", "006"), ("006", "007"), ("007", "007")]
