@@ -111,3 +111,24 @@ def test_stream_state_tombstones(spark, workdir):
     assert drop_old_tombstones(store, spec, "05") is None
     assert drop_old_tombstones(store, spec, "99") == 2
     assert store.read("t_state").count() == 1
+
+
+def test_customer_landing_restarts_without_repeats(spark, sf001, workdir):
+    from lakesync.plans.customers import parse_customers
+    from lakesync.streaming.ingest import land_customers
+
+    msgs = read_table(spark, sf001, "profile_messages").select(*TOPIC_SCHEMA.fieldNames())
+    landing, sink, ckpt = (os.path.join(workdir, n) for n in ("landing", "sink", "ckpt"))
+    msgs.where(F.col("partition") < 2).write.parquet(os.path.join(landing, "a"))
+    land_customers(topic_stream(spark, landing + "/*", "parquet"), sink, ckpt, run="20270101_000000",
+                   available_now=True).awaitTermination()
+    msgs.where(F.col("partition") >= 2).write.parquet(os.path.join(landing, "b"))
+    land_customers(topic_stream(spark, landing + "/*", "parquet"), sink, ckpt, run="20270101_010000",
+                   available_now=True).awaitTermination()
+    landed = spark.read.parquet(sink)
+    assert landed.count() == msgs.count()
+    assert landed.select("partition", "offset").distinct().count() == msgs.count()
+    assert sorted(r.run for r in landed.select("run").distinct().collect()) == ["20270101_000000", "20270101_010000"]
+    want = sorted(tuple(r) for r in parse_customers(msgs).collect())
+    got = sorted(tuple(r) for r in landed.select("partition", "offset", "CustomerId", "CustomerName", "CustomerAdd").collect())
+    assert got == want
