@@ -119,9 +119,14 @@ class TableStore:
         return {f.name: record.get(f.name) for f in AUDIT_SCHEMA.fields}
 
     def heads(self) -> DataFrame:
-        """The latest commit record of every table, one row each."""
-        latest = F.max_by(F.struct(*[c for c in AUDIT_SCHEMA.fieldNames() if c != "table"]), "version")
-        return self.audit().groupBy("table").agg(latest.alias("_h")).select("table", "_h.*")
+        """The latest commit record of every table, one row each (one listing per table)."""
+        folder, fs = self._fs(self.audit_path)
+        tables = [] if not fs.exists(folder) else [
+            st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()
+        ]
+        records = [h for h in (self.head(t) for t in sorted(tables)) if h is not None]
+        rows = [tuple(r[f.name] for f in AUDIT_SCHEMA.fields) for r in records]
+        return self.spark.createDataFrame(rows, AUDIT_SCHEMA)
 
     def bookmark(self, table: str) -> str | None:
         """Last applied change id; ``None`` when the table was never loaded."""
