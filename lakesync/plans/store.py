@@ -95,10 +95,10 @@ class TableStore:
     # -- reading -----------------------------------------------------------
     def audit(self) -> DataFrame:
         """All commit records of all tables (empty when nothing was committed yet)."""
-        files = expand_paths(self.spark, [f"{self.audit_path}/*/*.json"])
+        files = expand_paths(self.spark, [f"{self.audit_path}/*/[0-9]*.json"])
         if not files:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return self.spark.read.schema(AUDIT_SCHEMA).json(f"{self.audit_path}/*/*.json")
+        return self.spark.read.schema(AUDIT_SCHEMA).json(f"{self.audit_path}/*/[0-9]*.json")
 
     def head(self, table: str) -> dict | None:
         """The latest commit record of ``table``, or None: one listing, one small read."""
