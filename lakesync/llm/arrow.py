@@ -19,13 +19,13 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 
 
 def small_slices(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of about ``limit`` bytes of text, one row at least.
+    """Cut a batch into slices of about ``limit`` bytes of text (64 more for each row), one row at least.
 
     The numpy code needs some fifty bytes of memory for each byte of text, so
     this bound, not the session's batch size, sets the memory of a task.
     """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(sizes, dtype=np.int64) // limit
+    group = np.cumsum(sizes.astype(np.int64) + 64) // limit
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
     for start, end in zip(edges, edges[1:]):
         if end > start:
