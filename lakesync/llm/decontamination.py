@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.llm.arrow import small_slices, text_bytes
+from lakesync.llm.selection import without
 from lakesync.llm.words import WordHasher
 
 WINDOW = 10
@@ -184,6 +185,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
     )
 
 
+def drop_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Drop the documents that hold any window of an item."""
+    return without(docs, find_leaks(docs, items, window).where("n_hit > 0"))
+
+
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Leaks of the ``benchmark`` table in every document, with a checksum of the leaked items."""
     docs, items = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "benchmark"))

@@ -175,6 +175,16 @@ def learn_from_labelled(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return learn_languages(docs.where(~held_out()))
 
 
+def keep_identified(docs: DataFrame, least: float = 0.3) -> DataFrame:
+    """Drop documents whose language is unknown or scores below ``least``; set ``lang`` of the others.
+
+    Learns from the labelled part of ``docs`` itself.
+    """
+    found = identify_languages(docs, *learn_from_labelled(docs))
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+    return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document of the ``documents`` table."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakesync.llm.selection import sized
+
 BLOCK_WORDS = 64
 SHARD_SLOTS = 10_000
 MOST_REPEATS = 3
@@ -168,6 +170,19 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     return taken.select(*columns, "taken").unionByName(empty)
 
 
+def repeat_by_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The mix as whole documents: each appears as often as the mix takes its words.
+
+    A document taken one and a half times appears once or twice, by a hash of
+    its id, so that sources keep their targets.  Repeated rows keep their doc_id.
+    """
+    taken = mix_documents(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), seed)
+    times = F.floor(F.col("taken") / F.col("size") + unit(F.lit(seed), "doc_id")).cast("int")
+    wanted = taken.where("taken > 0").groupBy("doc_id").agg(F.max(times).alias("_times")).where("_times > 0")
+    repeated = docs.join(sized(wanted), "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times")))
+    return repeated.select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """The mix over all documents: words of each and how many of them are taken."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -25,14 +25,13 @@ from pyspark.sql import functions as F
 
 from lakesync.llm.arrow import small_slices, text_bytes, with_columns
 from lakesync.llm.graph import connected_components
+from lakesync.llm.selection import sized, without
 from lakesync.llm.words import WordHasher, Words, mix
 
 SHINGLE = 5
 SIMILAR = 0.8
 #: A pair of similarity 0.8 shares no band of 4 with probability (1 - 0.8^4)^32, 5 in 100 million.
 BANDS, BAND = 32, 4
-#: Ids of compared texts are broadcast up to this many (a few MB), else joined.
-BROADCAST_ROWS = 200_000
 
 
 def weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,8 +125,7 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, similar: float = SIMILAR) ->
                     kept.append(bool(shared >= similar * (weight[a].sum() + weight[b].sum() - shared) > 0))
                 yield batch.select(["a", "b"]).filter(pa.array(kept))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    ids = sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.mapInArrow(run, "a long, b long")
@@ -171,6 +169,11 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     return signed.select("doc_id").join(found, "doc_id", "left")
 
 
+def drop_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """Keep of each class the document with the least doc_id."""
+    return without(docs, find_classes(docs, similar).where("doc_id <> class_id"))
+
+
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document of the ``documents`` table, and whether it stands for its class."""
     classes = find_classes(spark.read.parquet(f"{root}/documents.parquet"))
