@@ -32,6 +32,10 @@ SHINGLE = 5
 SIMILAR = 0.8
 #: A pair of similarity 0.8 shares no band of 4 with probability (1 - 0.8^4)^32, 5 in 100 million.
 BANDS, BAND = 32, 4
+#: Different leaders that a text of one group may meet in a turn.
+LEADERS = 4
+#: The search ends after so many turns, each under new leaders, that link nothing.
+BARREN_TURNS = 2
 
 
 def weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,6 +129,7 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, similar: float = SIMILAR) ->
                     kept.append(bool(shared >= similar * (weight[a].sum() + weight[b].sum() - shared) > 0))
                 yield batch.select(["a", "b"]).filter(pa.array(kept))
 
+    pairs = pairs.checkpoint()
     ids = sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -144,25 +149,27 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     nodes = named.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     banded = nodes.select("node", F.explode("bands").alias("band"))
     groups = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    met = banded.join(groups, "band").select("band", "node").checkpoint()
+    met = banded.join(groups.drop("high"), "band").checkpoint()
 
-    classes = docs.sparkSession.createDataFrame([], "node long, root long")
+    # Most copies match the least text that they meet, so each text tries that one first.
+    first = met.groupBy("node").agg(F.min("low").alias("low")).where("low < node")
+    links = verify_pairs(first.select(F.col("low").alias("a"), F.col("node").alias("b")), docs, similar)
+    classes = connected_components(links)
+    barren = 0
     for turn in range(1_000):
-        rooted = met.join(classes, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-        order = F.xxhash64(F.lit(turn), "node") if turn else F.col("node")
-        leader = F.min(F.struct(order.alias("turn"), F.col("node").alias("leader"), F.col("root").alias("led"))).alias("first")
-        leaders = rooted.groupBy("band").agg(leader).select("band", "first.leader", "first.led")
-        pairs = (
-            rooted.join(leaders, "band").where("root <> led")
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-            .distinct().checkpoint()
-        )
-        links = verify_pairs(pairs, docs, similar).checkpoint()
+        # Groups that hold several classes meet once more, under other leaders each time.
+        met = met.select("band", "node").join(classes, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+        order = F.struct(F.xxhash64(F.lit(turn), F.pmod("band", F.lit(LEADERS)), "node").alias("turn"), F.col("node").alias("leader"), F.col("root").alias("led"))
+        mixed = met.groupBy("band").agg(F.min(order).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
+        met = met.join(mixed.where("low < high").select("band", "first.leader", "first.led"), "band").checkpoint()
+        pairs = met.where("root <> led").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        links = verify_pairs(pairs.distinct(), docs, similar).checkpoint()
         if links.isEmpty():
-            if turn:
+            barren += 1
+            if barren == BARREN_TURNS or met.isEmpty():
                 break
-            continue
-        classes = connected_components(classes.union(links))
+        else:
+            classes = connected_components(classes.union(links))
 
     known = named.select("doc_id", "content").join(nodes.select("content", "node"), "content").join(classes, "node", "left")
     found = known.groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))
