@@ -2,8 +2,8 @@
 
 Texts and notices are cut into two-word shingles, and windows of two
 neighbouring shingles slide over both.  The least and the greatest shingle
-hash of a window are its two MinHash bands.  Wherever a text holds three words
-of a notice in a row, a window of each is equal and both bands meet with
+hash of a window make up its MinHash band.  Wherever a text holds three words
+of a notice in a row, a window of each is equal and the bands meet with
 certainty, so any notice kept at least that well is retrieved.  A retrieved
 notice counts if enough of its shingles lie in the text around the window.
 
@@ -50,14 +50,12 @@ def with_shingles(texts: DataFrame) -> DataFrame:
 
 
 def window_keys(shingles: Column) -> Column:
-    """Both bands of every window: the least hash of each, then the greatest of each.
+    """The band of every window of two shingles: its least and its greatest hash together.
 
     The last shingle is a window of its own, so there are as many windows as shingles.
     """
     following = F.slice(shingles, 2, F.size(shingles) + 1)
-    least = F.zip_with(shingles, following, lambda a, b: F.least(a, b))
-    greatest = F.zip_with(shingles, following, lambda a, b: F.greatest(a, b))
-    return F.concat(least, greatest)
+    return F.zip_with(shingles, following, lambda a, b: F.xxhash64(F.least(a, b), F.greatest(a, b)))
 
 
 def notice_table(spark: SparkSession, notices: Mapping[str, list[str]]) -> DataFrame:
@@ -89,7 +87,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, c
     keys = F.transform(window_keys(F.col("shingles")), lambda key, at: F.struct(key.alias("key"), at.alias("at")))
     found = retrieved.where(F.size("met") > 0).withColumn("keys", keys)
     placed = found.withColumn("window", F.explode(F.filter("keys", lambda w: F.array_contains("met", w.key))))
-    places = placed.select("row", "doc_id", "shingles", "window.key", (F.col("window.at") % F.size("shingles")).alias("at"))
+    places = placed.select("row", "doc_id", "shingles", "window.key", "window.at")
     begin = F.greatest(F.col("at") + 2 - F.size("notice"), F.lit(1))
     around = F.slice("shingles", begin, F.col("at") + 1 + F.size("notice") - begin)
     share = F.size(F.array_intersect("notice", around)) / F.size(F.array_distinct("notice"))
