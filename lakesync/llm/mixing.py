@@ -107,9 +107,12 @@ def draw_slots(sources: DataFrame, seed: int = 0) -> DataFrame:
         .withColumn("n", F.floor("expected") + F.size(F.filter(draws, held)))
     )
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         counts.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
         .where("n > 0")
+        # A few rows become all slots here, so they are spread over a fixed number of tasks first.
+        .repartition(tasks, "shard", "source_no")
         .select("shard", "source_no", "blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("draw"))
         .where(F.col("draw") < MOST_REPEATS * F.col("blocks"))
         .withColumn("pass", F.floor(F.col("draw") / F.col("blocks")))
@@ -157,7 +160,8 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     spans = placed.withColumn(
         "block", F.explode(F.expr(f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})"))
     )
-    uses = draw_slots(sources, seed).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
+    # Spark takes the slots for as few as the sources they are made from and would broadcast them.
+    uses = draw_slots(sources, seed).groupBy("source_no", "block").agg(F.count("*").alias("uses")).hint("merge")
     ends = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
     words = ends - F.greatest("start", F.col("block") * BLOCK_WORDS)
     columns = ["doc_id", "size", "source_size", "target"]
