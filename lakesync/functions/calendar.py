@@ -94,26 +94,21 @@ def period_pattern(start: datetime, cadence: str) -> str:
     raise ValueError(f"unknown cadence {cadence!r}; expected one of {CADENCES}")
 
 
-# Past this many periods a window is listed by the next coarser period, so a
-# load after a long outage globs a few hundred folders, not tens of thousands.
-COARSEN_AFTER = {"hourly": ("daily", 48), "daily": ("monthly", 62), "monthly": ("yearly", 24)}
-
-
 def load_window_patterns(as_of: datetime, cadence: str, lookback: int = 1) -> list[str]:
     """Folder globs a load as of ``as_of`` reads: ``lookback`` earlier periods and the current one.
 
-    Very long windows are covered by whole coarser periods instead.
+    Whole days, months and years inside the window get one glob each, so a
+    load after a long outage lists few globs and exactly the same folders.
     """
     current = period_start(as_of, cadence)
-    coarser = COARSEN_AFTER.get(cadence)
-    if coarser and lookback > coarser[1]:
-        first = step_period(current, cadence, -lookback)
-        coarse_cadence = coarser[0]
-        n = 0
-        while step_period(period_start(first, coarse_cadence), coarse_cadence, n) < period_start(as_of, coarse_cadence):
-            n += 1
-        return load_window_patterns(as_of, coarse_cadence, n)
-    return [period_pattern(step_period(current, cadence, -n), cadence) for n in range(lookback, -1, -1)]
+    at, end = step_period(current, cadence, -lookback), step_period(current, cadence, 1)
+    coarsest_first = CADENCES[CADENCES.index(cadence) :][::-1]
+    patterns = []
+    while at < end:
+        period = next(c for c in coarsest_first if at == period_start(at, c) and step_period(at, c, 1) <= end)
+        patterns.append(period_pattern(at, period))
+        at = step_period(at, period, 1)
+    return patterns
 
 
 def utc_hour_start(ts: Column | str) -> Column:

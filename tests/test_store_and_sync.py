@@ -21,7 +21,7 @@ def test_window_patterns_follow_the_calendar():
     assert load_window_patterns(datetime(2027, 1, 1, tzinfo=UTC), "daily") == ["2026/12/31/*", "2027/01/01/*"]
     assert load_window_patterns(datetime(2027, 1, 1, tzinfo=UTC), "yearly") == ["2026/*/*/*", "2027/*/*/*"]
     long_outage = load_window_patterns(datetime(2027, 3, 2, 5, tzinfo=UTC), "hourly", lookback=24 * 70)
-    assert long_outage[0] == "2026/12/*/*" and long_outage[-1] == "2027/03/*/*" and len(long_outage) == 4
+    assert long_outage[0] == "2026/12/22/05" and long_outage[-1] == "2027/03/02/05" and "2027/01/*/*" in long_outage
     with pytest.raises(ValueError):
         load_window_patterns(datetime(2027, 1, 1, tzinfo=UTC), "weekly")
 
