@@ -320,7 +320,8 @@ def replay_all(
 
     Reapplying changes already applied changes nothing, so the result equals
     merging the whole log into the snapshot.  The bookmark becomes the log's
-    highest id.
+    highest id.  Without ``as_of`` the table keeps the time of its last load,
+    so the next sync still reads every folder since then.
     """
     head = store.head(spec.name)
     if head is None:
@@ -329,7 +330,8 @@ def replay_all(
     try:
         known = [x for x in (batch.last_id, head["last_id"]) if x is not None]
         last = max(known) if known else None
-        version = _commit_changes(store, spec, head, batch.winners(), transform, last, as_of, None)
+        loaded = as_of or (parse_time(head["as_of"]) if head["as_of"] else None)
+        version = _commit_changes(store, spec, head, batch.winners(), transform, last, loaded, None)
     finally:
         batch.release()
     return LoadResult(spec.name, version, last, batch.rows, "changes")
