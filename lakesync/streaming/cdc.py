@@ -13,6 +13,8 @@ after a failure apply nothing twice.
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,14 +77,17 @@ def merge_stream(
 
     The state table must exist (see ``state_from_table``); when it was
     committed with buckets, each micro-batch rewrites only the buckets its
-    keys fall in.
+    keys fall in.  A batch repeated after a restart is applied once; a stream
+    with a new checkpoint counts its batches anew.
     """
     state_table = f"{spec.name}_state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         head = store.head(state_table)
-        stamp = f"batch-{batch_id:012d}"
-        if head["phase"] >= stamp and head["phase"].startswith("batch-"):
+        # Spark names a stream in its checkpoint, and a new checkpoint is a new stream.
+        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        stamp = f"batch-{stream}-{batch_id:012d}"
+        if head["phase"] >= stamp and head["phase"].startswith(f"batch-{stream}-"):
             return  # committed before a restart
         buckets = head.get("buckets")
         row_count = None
