@@ -34,9 +34,17 @@ def embedded_json(text: Column | str) -> Column:
 
 
 def json_object(text: Column | str) -> Column:
-    """The text parsed as one JSON object (a variant), NULL for anything else."""
-    v = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """The text parsed as exactly one JSON object (a variant), NULL for anything else.
+
+    The parser stops after the first value, so the text is parsed as the
+    first item of a list that its own hash ends: text after the object would
+    move or remove the hash.  An object that repeats a name is not valid.
+    """
+    mark = F.sha2(_col(text), 256)
+    parsed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"'), mark, F.lit('"]')))
+    first = F.try_variant_get(parsed, "$[0]", "variant")
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == mark) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def field_text(obj: Column, name: str) -> Column:
