@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.calendar import load_window_patterns
 from lakesync.plans.store import TableStore
-from lakesync.plans.sync import Lake, incremental_load, initial_load, sync_table
+from lakesync.plans.sync import Lake, incremental_load, initial_load, replay_all, sync_table
 from lakesync.plans.tables import TableSpec
 
 UTC = timezone.utc
@@ -187,3 +187,18 @@ def test_catch_up_logs_each_run(spark, workdir):
     assert r.last_id == "007" and sorted(store.read("thing").collect()) == [("a", "a1")]
     log = spark.read.json(store.head("thing")["run_log"]).orderBy("as_of").collect()
     assert [(x.bookmark_before, x.bookmark_after) for x in log] == [("0", "006"), ("006", "007"), ("007", "007")]
+
+
+def test_sync_after_a_replay_misses_no_change(spark, workdir):
+    root = os.path.join(workdir, "lake")
+    lake = _lake(spark, root)
+    store = TableStore(spark, os.path.join(workdir, "store"))
+    initial_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 11, 30, tzinfo=UTC))
+    replay_all(spark, store, lake, SPEC)
+    change = [("I", "009", "c", "c0", datetime(2027, 1, 1, 12, 30, tzinfo=UTC))]
+    schema = "Op string, TRANSACT_ID string, k string, v string, landed_at timestamp"
+    landed = _write(spark, change, schema, os.path.join(root, "tmp-later"))
+    os.makedirs(os.path.join(root, "thing", "2027/01/01/12"))
+    os.rename(landed, os.path.join(root, "thing", "2027/01/01/12", "20270101-0002.parquet"))
+    incremental_load(spark, store, lake, SPEC, datetime(2027, 1, 1, 15, 30, tzinfo=UTC), "hourly")
+    assert ("c", "c0") in store.read("thing").collect()
