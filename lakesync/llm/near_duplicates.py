@@ -8,19 +8,22 @@ Jaccard similarity.  Texts that agree in all components of a band are
 compared exactly.
 
 Within a band's group each text meets a leader, not every other text, so a
-group of any size costs in proportion to its texts.  Links are closed to
-classes, and groups that still hold several classes meet under new leaders
-until that links nothing new.
+group of any size costs in proportion to its texts.  The first leader is the
+text that meets the most others, which in a group of edited copies is the one
+nearest to their common original.  Groups that still hold several classes
+meet under a random leader, then in ever new, smaller groups that agree in two
+bands, where most texts are true partners, until a turn links nothing new.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.llm.arrow import small_slices, text_bytes, with_columns
@@ -34,8 +37,8 @@ SIMILAR = 0.8
 BANDS, BAND = 32, 4
 #: Different leaders that a text of one group may meet in a turn.
 LEADERS = 4
-#: The search ends after so many turns, each under new leaders, that link nothing.
-BARREN_TURNS = 2
+#: Distances between the two bands of a group, so many of them in each turn.
+STEPS = 2
 
 
 def weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,6 +139,23 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, similar: float = SIMILAR) ->
     return both.mapInArrow(run, "a long, b long")
 
 
+def meet_leaders(met: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each text with the leader of each of its groups, if that is of another class.
+
+    ``met`` has a row (band, node, root) for each text in a group.  Every turn
+    draws other leaders; groups of one class are left out.
+    """
+    order = F.struct(F.xxhash64(F.lit(turn), F.pmod("band", F.lit(LEADERS)), "node").alias("rank"), F.col("node").alias("leader"), F.col("root").alias("led"))
+    groups = met.groupBy("band").agg(F.min(order).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
+    led = met.join(groups.where("low < high").select("band", "first.leader", "first.led"), "band").where("root <> led")
+    return led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+
+def two_band_keys(step: int) -> Column:
+    """Keys of all pairs of ``bands`` that lie ``step`` apart, counted in a ring."""
+    return F.transform("bands", lambda band, i: F.xxhash64(band, F.get("bands", (i + F.lit(step)) % BANDS)))
+
+
 def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """The class of each document (doc_id, text): doc_id, class_id, the least doc_id of its class.
 
@@ -148,28 +168,32 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     named = signed.where(F.col("doc_id").isNotNull())
     nodes = named.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    met = banded.join(groups.drop("high"), "band").checkpoint()
-
-    # Most copies match the least text that they meet, so each text tries that one first.
-    first = met.groupBy("node").agg(F.min("low").alias("low")).where("low < node")
-    links = verify_pairs(first.select(F.col("low").alias("a"), F.col("node").alias("b")), docs, similar)
+    groups = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    # A text has at most one row for each band, so this window holds few rows.
+    central = F.sum("size").over(Window.partitionBy("node"))
+    met = banded.join(groups, "band").select("band", "node", central.alias("met")).checkpoint()
+
+    # Most copies match the most central text that they meet, so each text tries that one first.
+    leaders = met.groupBy("band").agg(F.max(F.struct("met", "node")).alias("leader"))
+    first = met.join(leaders, "band").groupBy("node").agg(F.max("leader").alias("leader")).where("leader.node <> node")
+    links = verify_pairs(first.select(F.col("leader.node").alias("a"), F.col("node").alias("b")), docs, similar)
     classes = connected_components(links)
-    barren = 0
-    for turn in range(1_000):
-        # Groups that hold several classes meet once more, under other leaders each time.
-        met = met.select("band", "node").join(classes, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-        order = F.struct(F.xxhash64(F.lit(turn), F.pmod("band", F.lit(LEADERS)), "node").alias("turn"), F.col("node").alias("leader"), F.col("root").alias("led"))
-        mixed = met.groupBy("band").agg(F.min(order).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-        met = met.join(mixed.where("low < high").select("band", "first.leader", "first.led"), "band").checkpoint()
-        pairs = met.where("root <> led").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        links = verify_pairs(pairs.distinct(), docs, similar).checkpoint()
+
+    root = F.coalesce("root", "node").alias("root")
+    met = met.join(classes, "node", "left").select("band", "node", root)
+    mixed = met.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    met = met.join(mixed.select("band"), "band", "left_semi").checkpoint()
+    unsettled = nodes.join(met.select("node").distinct(), "node", "left_semi").select("node", "bands").checkpoint()
+    links = verify_pairs(meet_leaders(met, 0), docs, similar)
+    classes = connected_components(classes.union(links))
+    for turn in count(1):
+        steps = [(turn * STEPS + i) % (BANDS // 2) + 1 for i in range(STEPS)]
+        keys = F.explode(F.concat(*map(two_band_keys, steps))).alias("band")
+        met = unsettled.join(classes, "node", "left").select(keys, "node", root)
+        links = verify_pairs(meet_leaders(met, turn), docs, similar).checkpoint()
         if links.isEmpty():
-            barren += 1
-            if barren == BARREN_TURNS or met.isEmpty():
-                break
-        else:
-            classes = connected_components(classes.union(links))
+            break
+        classes = connected_components(classes.union(links))
 
     known = named.select("doc_id", "content").join(nodes.select("content", "node"), "content").join(classes, "node", "left")
     found = known.groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))
