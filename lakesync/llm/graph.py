@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesync.llm.selection import PARTITION_ROWS
+
 
 def _toward_least(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the least of its neighbourhood."""
@@ -35,4 +37,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if mark == state:
             return links
         state = mark
-        links = _fold(_toward_least(links)).checkpoint()
+        # The steps add no links, so this many partitions do for all of them.
+        parts = mark[0] // PARTITION_ROWS + 1
+        links = _fold(_toward_least(links.coalesce(parts)).coalesce(parts)).coalesce(parts).checkpoint()

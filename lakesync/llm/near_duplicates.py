@@ -11,8 +11,8 @@ Within a band's group each text meets a leader, not every other text, so a
 group of any size costs in proportion to its texts.  The first leader is the
 text that meets the most others, which in a group of edited copies is the one
 nearest to their common original.  Groups that still hold several classes
-meet under a random leader, then in ever new, smaller groups that agree in two
-bands, where most texts are true partners, until a turn links nothing new.
+meet under a random leader, then in ever new, smaller groups that agree in
+three bands, where texts are likely partners, until a turn links nothing new.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lakesync.llm.arrow import small_slices, text_bytes, with_columns
 from lakesync.llm.graph import connected_components
-from lakesync.llm.selection import sized, without
+from lakesync.llm.selection import packed, sized, without
 from lakesync.llm.words import WordHasher, Words, mix
 
 SHINGLE = 5
@@ -37,8 +37,8 @@ SIMILAR = 0.8
 BANDS, BAND = 32, 4
 #: Different leaders that a text of one group may meet in a turn.
 LEADERS = 4
-#: Distances between the two bands of a group, so many of them in each turn.
-STEPS = 2
+#: Ways to choose the three bands of a group, so many of them in each turn.
+STEPS = 4
 
 
 def weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,7 +132,7 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, similar: float = SIMILAR) ->
                     kept.append(bool(shared >= similar * (weight[a].sum() + weight[b].sum() - shared) > 0))
                 yield batch.select(["a", "b"]).filter(pa.array(kept))
 
-    pairs = pairs.checkpoint()
+    pairs = packed(pairs)
     ids = sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -143,17 +143,18 @@ def meet_leaders(met: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) of each text with the leader of each of its groups, if that is of another class.
 
     ``met`` has a row (band, node, root) for each text in a group.  Every turn
-    draws other leaders; groups of one class are left out.
+    draws other leaders.
     """
     order = F.struct(F.xxhash64(F.lit(turn), F.pmod("band", F.lit(LEADERS)), "node").alias("rank"), F.col("node").alias("leader"), F.col("root").alias("led"))
-    groups = met.groupBy("band").agg(F.min(order).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-    led = met.join(groups.where("low < high").select("band", "first.leader", "first.led"), "band").where("root <> led")
+    leaders = met.groupBy("band").agg(F.min(order).alias("first")).select("band", "first.leader", "first.led")
+    led = met.join(leaders, "band").where("root <> led")
     return led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
-def two_band_keys(step: int) -> Column:
-    """Keys of all pairs of ``bands`` that lie ``step`` apart, counted in a ring."""
-    return F.transform("bands", lambda band, i: F.xxhash64(band, F.get("bands", (i + F.lit(step)) % BANDS)))
+def three_band_keys(step: int) -> Column:
+    """A key for each of the ``bands``, with two others that lie farther on in a ring."""
+    other = lambda i, by: F.get("bands", (i + F.lit(by)) % BANDS)
+    return F.transform("bands", lambda band, i: F.xxhash64(band, other(i, step), other(i, 2 * step + 1)))
 
 
 def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -188,9 +189,9 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     classes = connected_components(classes.union(links))
     for turn in count(1):
         steps = [(turn * STEPS + i) % (BANDS // 2) + 1 for i in range(STEPS)]
-        keys = F.explode(F.concat(*map(two_band_keys, steps))).alias("band")
+        keys = F.explode(F.concat(*map(three_band_keys, steps))).alias("band")
         met = unsettled.join(classes, "node", "left").select(keys, "node", root)
-        links = verify_pairs(meet_leaders(met, turn), docs, similar).checkpoint()
+        links = packed(verify_pairs(meet_leaders(met, turn), docs, similar))
         if links.isEmpty():
             break
         classes = connected_components(classes.union(links))

@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 #: Tables of ids up to this many rows are broadcast (a few MB); larger ones are joined by shuffle.
 BROADCAST_ROWS = 200_000
+#: Tables of ids are packed into partitions of about this many rows.
+PARTITION_ROWS = 50_000
+
+
+def packed(ids: DataFrame) -> DataFrame:
+    """``ids``, computed once, in as few partitions as its row count needs.
+
+    A small table left in many partitions costs a file and a task for each in
+    every later shuffle.
+    """
+    ids = ids.checkpoint()
+    return ids.coalesce(ids.count() // PARTITION_ROWS + 1)
 
 
 def sized(ids: DataFrame) -> DataFrame:
