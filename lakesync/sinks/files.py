@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesync.session import scratch_dir
 
+# Fields holding quotes, commas or line breaks are quoted and quotes doubled; NULL is an
+# empty field, empty text is "".  Spark's writer trims white space unless told not to.
+CSV_DIALECT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def overwrite_parquet(
     spark: SparkSession,
@@ -38,15 +48,6 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value: str | None = None) -> None:
-    """CSV with a header; fields holding quotes, commas or line breaks are quoted, quotes doubled.
-
-    Text is written exactly: Spark's CSV writer trims white space unless told not to.
-    """
-    writer = (
-        df.write.mode(mode).option("header", True).option("escape", '"').option("quote", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    )
-    if null_value is not None:
-        writer = writer.option("nullValue", null_value)
-    writer.csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV with a header, in the dialect that ``scan_csv`` reads back exactly."""
+    df.write.mode(mode).options(**CSV_DIALECT).csv(path)

@@ -81,7 +81,7 @@ def scan_csv(
     """CSV exports with a header line.
 
     Quoted fields may hold commas, line breaks and doubled quotes (the usual
-    export dialect); an empty field is NULL.  With ``infer_types=False`` all
+    export dialect); an empty field is NULL and ``""`` is empty text.  With ``infer_types=False`` all
     columns are strings, which is what hashed key columns need.  Type
     inference costs an extra pass over the files; pass ``schema`` to skip it.
     """
@@ -90,6 +90,9 @@ def scan_csv(
         .option("multiLine", multiline)
         .option("escape", escape)
         .option("quote", '"')
+        .option("emptyValue", "")
+        # A character that exports do not hold: no text of its own stands for NULL.
+        .option("nullValue", "\u0001")
     )
     if schema is not None:
         reader = reader.schema(schema)

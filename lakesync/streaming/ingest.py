@@ -17,9 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakesync.plans.cards import CARD_FIELDS, FLAG_COLUMNS, card_records, decode_avro_messages, fraud_flags
 from lakesync.plans.customers import parse_customers
-
-# How CSV output marks a NULL, so empty text and NULL read back apart.
-CSV_NULL = "\\N"
+from lakesync.sinks.files import CSV_DIALECT
 
 # Columns of a landed customer row: the three fields, then where the message came from.
 LANDED_CUSTOMER_COLUMNS = ("CustomerId", "CustomerName", "CustomerAdd", "partition", "offset", "timestamp")
@@ -94,18 +92,15 @@ def stream_fraud_flags(
     trigger_seconds: int = 10,
     available_now: bool = False,
     columns: Sequence[str] = FLAG_COLUMNS,
-    csv_null: str = CSV_NULL,
 ) -> StreamingQuery:
     """Write flagged transactions to ``sink`` (Parquet, or CSV with a header) every trigger.
 
-    CSV readers turn both an empty field and ``""`` into NULL by default, so
-    NULL is written as ``csv_null`` and empty text as ``""``; read the files
-    back with ``nullValue`` set to the same marker to keep the two apart.
+    Read CSV output back with ``scan_csv``, which keeps NULL and empty text apart.
     """
     flags = flag_transactions(messages, value_format, columns)
     writer = flags.writeStream.format(sink_format).option("path", sink).option("checkpointLocation", checkpoint)
     if sink_format == "csv":
-        writer = writer.option("header", "true").option("nullValue", csv_null)
+        writer = writer.options(**CSV_DIALECT)
     return _start(writer.outputMode("append"), trigger_seconds, available_now)
 
 

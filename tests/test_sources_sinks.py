@@ -16,15 +16,13 @@ def test_missing_folders_give_an_empty_table(spark, workdir):
 
 def test_csv_round_trip_keeps_text_exactly(spark, workdir):
     # Store names and addresses made up for the test, with quotes, commas,
-    # line breaks, doubled spaces and accents.
-    rows = [('Joe\'s "Best", Ltd', "1 Main St,\nApt 2", "  café  "), ("plain", None, "")]
+    # line breaks, outer spaces, accents, backslashes and texts that often stand for NULL.
+    rows = [('Joe\'s "Best", Ltd', "1 Main St,\nApt 2", "  café  "), ("plain", None, ""), ("x\\", "\\N", "null"), ('\\"', "", " ")]
     df = spark.createDataFrame(rows, "a string, b string, c string")
     path = os.path.join(workdir, "out")
     write_csv(df, path)
     back = scan_csv(spark, path, infer_types=False)
-    got = sorted(tuple(r) for r in back.collect())
-    assert got[0] == ('Joe\'s "Best", Ltd', "1 Main St,\nApt 2", "  café  ")
-    assert got[1][:2] == ("plain", None)
+    assert {tuple(r) for r in back.collect()} == set(rows)
 
 
 def test_json_array_files(spark, workdir):
