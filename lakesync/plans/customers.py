@@ -19,9 +19,14 @@ CUSTOMER_FIELDS = ("CustomerId", "CustomerName", "CustomerAdd")
 
 
 def parse_customers(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """One row per message: ``keep`` columns plus CustomerId, CustomerName, CustomerAdd."""
-    obj = json_object(embedded_json(value_text("value")))
-    return messages.select(*keep, *[field_text(obj, f).alias(f) for f in CUSTOMER_FIELDS])
+    """One row per message: ``keep`` columns plus CustomerId, CustomerName, CustomerAdd.
+
+    A number gives its JSON text, without needless zeros at the end: ``1.50`` gives ``1.5``.
+    """
+    text = embedded_json(value_text("value"))
+    # The object only says whether the text is valid: it would turn the number 7.0 into 7.
+    fields = F.from_json(F.when(json_object(text).isNotNull(), text), ", ".join(f"{f} string" for f in CUSTOMER_FIELDS))
+    return messages.select(*keep, fields.alias("_fields")).select(*keep, *[f"_fields.{f}" for f in CUSTOMER_FIELDS])
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

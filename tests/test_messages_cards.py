@@ -38,6 +38,14 @@ def _card(**over):
     return base
 
 
+def test_customer_numbers_keep_their_text(spark):
+    # Messages made up for the test.
+    values = ['{"CustomerId": 7.0, "CustomerName": 70, "CustomerAdd": null}', '{"CustomerId": 7.0} {"CustomerId": 8}']
+    first, second = customers.parse_customers(_msgs(spark, values)).orderBy("offset").collect()
+    assert (first.CustomerId, first.CustomerName, first.CustomerAdd) == ("7.0", "70", None)
+    assert second.CustomerId is None
+
+
 def test_card_conformance_and_flags(spark):
     import json
 
