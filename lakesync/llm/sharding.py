@@ -7,20 +7,19 @@ every order of the rows is equally likely.  Each part permutes its rows and
 cuts them by its counts; the rows are exchanged; each cell permutes what it
 received.  A shard is a run of cells.
 
-No task holds more than one batch of rows: both permutations are sorts, which
-can spill.  All draws follow from the seed, so a repeated task repeats them.
+No task need hold a whole part or cell in memory: both permutations are
+sorts, which can spill.  All draws follow from the seed, so a repeated task
+repeats them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: numpy draws hypergeometric numbers for populations below this size only.
 LARGEST_DRAW = 10**9
@@ -58,29 +57,6 @@ def counts_of_part(seed: int, part_rows: np.ndarray, cell_rows: np.ndarray, part
     return room
 
 
-def number_rows(rows: DataFrame, group: str, columns: str, place: Callable[[int, np.ndarray], list]) -> DataFrame:
-    """Add ``columns`` from each row's rank in its group; ``rows`` must be sorted by group within partitions."""
-    schema = T.StructType(rows.schema.fields + T.StructType.fromDDL(columns).fields)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, done = None, 0
-        for batch in batches:
-            groups = batch.column(group).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
-            for start, end in zip(edges, edges[1:]):
-                if end == start:
-                    continue
-                if groups[start] != current:
-                    current, done = groups[start], 0
-                ranks = np.arange(done, done + end - start)
-                done += end - start
-                piece = batch.slice(start, end - start)
-                added = [pa.array(c) for c in place(int(current), ranks)]
-                yield pa.RecordBatch.from_arrays(piece.columns + added, schema.names)
-
-    return rows.mapInArrow(run, schema)
-
-
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0) in a uniformly random order.
 
@@ -101,23 +77,28 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     shard_rows = np.full(shards, total // shards) + (np.arange(shards) < total % shards)
     cells = max(1, parts // shards)
     cell_rows = np.concatenate([np.full(cells, n // cells) + (np.arange(cells) < n % cells) for n in shard_rows])
-    cell_start = np.cumsum(cell_rows) - cell_rows
-    first_slot = cell_start - np.repeat(cell_start[::cells], cells)
-
-    def place_in_cell(part: int, ranks: np.ndarray) -> list:
-        ends = np.cumsum(counts_of_part(seed, part_rows, cell_rows, part))
-        return [np.searchsorted(ends, ranks, side="right")]
 
-    def place_in_shard(cell: int, ranks: np.ndarray) -> list:
-        return [np.full(len(ranks), cell // cells, np.int32), first_slot[cell] + ranks]
+    @F.pandas_udf("long")
+    def cell_of(part: pd.Series, rank: pd.Series) -> pd.Series:
+        cell = np.zeros(len(part), np.int64)
+        for number, at in part.groupby(part).indices.items():
+            ends = np.cumsum(counts_of_part(seed, part_rows, cell_rows, int(number)))
+            cell[at] = np.searchsorted(ends, rank.to_numpy()[at])
+        return pd.Series(cell)
 
-    def permuted(frame: DataFrame, group: str, salt: int) -> DataFrame:
+    def rank_in(group: str, salt: int) -> Column:
         order = F.xxhash64(F.lit(seed + salt), *columns)
-        return frame.repartition(group).sortWithinPartitions(group, order)
+        return F.row_number().over(Window.partitionBy(group).orderBy(order)).cast("long")
+
+    # Only part and rank go to Python; the rows themselves stay in the JVM.
+    sent = dealt.withColumn("_rank", rank_in("_part", 1)).withColumn("_cell", cell_of("_part", "_rank"))
+    placed = sent.drop("_part", "_rank").withColumn("_rank", rank_in("_cell", 2))
 
-    sent = number_rows(permuted(dealt, "_part", 1), "_part", "_cell long", place_in_cell).drop("_part")
-    placed = number_rows(permuted(sent, "_cell", 2), "_cell", "shard int, slot long", place_in_shard)
-    return placed.drop("_cell")
+    shard = F.floor(F.col("_cell") / cells)
+    size = F.lit(total // shards) + (shard < total % shards).cast("long")
+    place = F.col("_cell") % cells
+    first = place * F.floor(size / cells) + F.least(place, size % cells)
+    return placed.select(*columns, shard.cast("int").alias("shard"), (first + F.col("_rank") - 1).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
