@@ -54,22 +54,26 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
 
 
 def split_hot_left_join(
-    fact: DataFrame, dim: DataFrame, key: str, share: float = 0.01, hot: list | None = None
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    share: float = 0.01,
+    hot: list | None = None,
+    also: Sequence[str] = (),
+    spread: int = 64,
 ) -> DataFrame:
-    """``fact LEFT JOIN dim USING (key)`` with the busiest keys joined apart.
+    """``fact LEFT JOIN dim USING (key, *also)`` with the rows of busy keys spread over many tasks.
 
     ``dim`` must have unique keys.  Fact rows of hot keys (each holding at
-    least ``share`` of the rows, found with ``hot_keys`` unless given) are
-    joined against a broadcast of just those keys' dimension rows -- at most
-    ``1 / share`` rows -- so they are never shuffled; the other rows take the
-    ordinary join, whose partitions are then even.  No row is dropped or
-    duplicated.
+    least ``share`` of the rows, found with ``hot_keys`` unless given) and of
+    NULL keys are dealt to ``spread`` groups by a hash of the row; only the
+    hot keys' dimension rows are repeated, once for each group.  Both inputs
+    are read once.  No fact row is dropped or duplicated.
     """
     hot = hot_keys(fact, key, share) if hot is None else hot
-    if not hot:
-        return fact.join(dim, on=key, how="left")
-    is_hot = F.col(key).isin(hot)
-    hot_dim = dim.where(is_hot)
-    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), on=key, how="left")
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), on=key, how="left")
-    return hot_part.unionByName(cold_part)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    group = F.when(F.col(key).isNull() | is_hot, F.pmod(F.xxhash64(*fact.columns), F.lit(spread)).cast("int"))
+    groups = F.when(is_hot, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    dealt = fact.withColumn("_group", F.coalesce(group, F.lit(0)))
+    repeated = dim.withColumn("_group", F.explode(groups))
+    return dealt.join(repeated, on=[key, *also, "_group"], how="left").drop("_group")

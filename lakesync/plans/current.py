@@ -46,15 +46,15 @@ def order_facts(
     keep every order; looked-up columns are NULL where the id is NULL or
     unknown.  Dimension sides have unique keys, so each order matches at
     most one row.  Customer and product ids listed in ``hot_customers`` /
-    ``hot_products`` are joined apart (``split_hot_left_join``) so a busy
+    ``hot_products`` are spread over tasks (``split_hot_left_join``) so a busy
     customer never lands in one task; any list gives the same rows, so it
     may come from a cheap estimate.  Without lists, adaptive execution
-    splits skewed join partitions at runtime.  Stores are few and joined as
-    they are.
+    splits skewed join partitions at runtime.  Stores are joined to the
+    products, so a busy store costs no more than its products.
     """
     customers = customers.select(F.col("custid").alias("CUSTID"), "custname")
-    products = products.select("PRODUCTID", "PRODUCTNAME", "PRODUCTPRICE", F.col("STOREID"))
-    stores = stores.select("STOREID", "STORENAME")
+    products = products.select("PRODUCTID", "PRODUCTNAME", "PRODUCTPRICE", "STOREID")
+    products = products.join(stores.select("STOREID", "STORENAME"), "STOREID", "left")
     with_customer = (
         orders.join(customers, "CUSTID", "left")
         if hot_customers is None else split_hot_left_join(orders, customers, "CUSTID", hot=hot_customers)
@@ -63,13 +63,9 @@ def order_facts(
         with_customer.join(products, "PRODUCTID", "left")
         if hot_products is None else split_hot_left_join(with_customer, products, "PRODUCTID", hot=hot_products)
     )
-    return (
-        with_dims
-        .join(stores, "STOREID", "left")
-        .select(
-            "ORDERID", "PURCHASETIMESTAMP", "CUSTID", "custname", "PRODUCTID",
-            "PRODUCTNAME", "PRODUCTPRICE", "STOREID", "STORENAME",
-        )
+    return with_dims.select(
+        "ORDERID", "PURCHASETIMESTAMP", "CUSTID", "custname", "PRODUCTID",
+        "PRODUCTNAME", "PRODUCTPRICE", "STOREID", "STORENAME",
     )
 
 
@@ -78,7 +74,7 @@ def busy_ids(spark: SparkSession, root: str, share: float = 0.01) -> tuple[list,
 
     Counted over the two id columns of the purchase snapshot and log -- a
     narrow scan, far cheaper than counting the merged table -- and used only
-    to choose which ids to join apart, so an estimate is enough.  At most
+    to choose which ids to spread over tasks, so an estimate is enough.  At most
     ``1 / share`` ids of each kind come back.
     """
     ids = read_table(spark, root, PURCHASE.snapshot_table).select("CUSTID", "PRODUCTID").unionByName(
@@ -112,7 +108,7 @@ def orphaned(
 ) -> DataFrame:
     """Orders whose customer or product is missing from the current tables (or NULL).
 
-    Listed busy customers and products are joined apart, as in ``order_facts``.
+    Listed busy customers and products are spread over tasks, as in ``order_facts``.
     """
     customers = customers.select(F.col("custid").alias("CUSTID"), F.lit(True).alias("_c"))
     products = products.select("PRODUCTID", F.lit(True).alias("_p"))

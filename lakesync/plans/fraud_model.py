@@ -4,8 +4,8 @@ Features come from each transaction (amount, limits, balances, security
 code match, card presence, transaction type, merchant category, entry mode,
 hour) and from its account: how the amount compares with the account's
 usual amounts, how busy the account is and whether the merchant is new to
-it.  Account features are window aggregates partitioned by account; they
-use transaction fields only, never labels.  A random forest is
+it.  Account features count messages before the cutoff only and use
+transaction fields, never labels.  A random forest is
 fitted with Spark ML on messages before a cutoff, saved, loaded back and
 applied to later messages.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.operators.filters import keep_rows
-from lakesync.operators.joins import split_hot_left_join
+from lakesync.operators.joins import hot_keys, split_hot_left_join
 from lakesync.plans.cards import card_records
 from lakesync.plans.tables import read_table
 from lakesync.session import scratch_dir
@@ -42,12 +42,15 @@ def labelled_cards(messages: DataFrame) -> DataFrame:
     return keep_rows(recs, F.col("isFraud").isNotNull())
 
 
-def card_features(records: DataFrame) -> DataFrame:
-    """Model features per transaction; account features partition by account number."""
+def card_features(records: DataFrame, cutoff: datetime) -> DataFrame:
+    """Model features per transaction; account features come from the messages before ``cutoff``.
+
+    A malformed date counts as missing.
+    """
     amount = F.col("transactionAmount").cast("double")
     limit = F.col("creditLimit").cast("double")
     avail = F.col("availableMoney").cast("double")
-    when = F.to_timestamp("transactionDateTime", "yyyy-MM-dd'T'HH:mm:ss")
+    when = F.try_to_timestamp("transactionDateTime", F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     base = records.select(
         "*",
         amount.alias("amount"),
@@ -61,24 +64,23 @@ def card_features(records: DataFrame) -> DataFrame:
         F.col("expirationDateKeyInMatch").cast("double").alias("exp_match"),
         (F.col("acqCountry") != F.col("merchantCountryCode")).cast("double").alias("foreign"),
         F.hour(when).cast("double").alias("hour"),
-        F.datediff(when, F.to_date("accountOpenDate")).cast("double").alias("account_age_days"),
-        F.datediff(when, F.to_date("dateOfLastAddressChange")).cast("double").alias("address_age_days"),
+        F.datediff(when, F.try_to_timestamp("accountOpenDate")).cast("double").alias("account_age_days"),
+        F.datediff(when, F.try_to_timestamp("dateOfLastAddressChange")).cast("double").alias("address_age_days"),
     )
     # Account statistics are partial aggregates joined back, so a very busy
     # account is combined map-side instead of sorted into one task.
-    per_account = base.groupBy("accountNumber").agg(
+    history = base.where(F.col("timestamp") < F.lit(cutoff))
+    per_account = history.groupBy("accountNumber").agg(
         F.avg("amount").alias("_acct_avg"), F.count(F.lit(1)).cast("double").alias("account_txns")
     )
-    per_merchant = base.groupBy("accountNumber", "merchantName").agg(
+    per_merchant = history.groupBy("accountNumber", "merchantName").agg(
         F.count(F.lit(1)).cast("double").alias("merchant_txns_for_account")
     )
-    # A busy account (one may hold a large share of all messages) is joined
-    # apart; the per-account table already holds the counts to find it.
-    total = per_account.agg(F.sum("account_txns")).first()[0] or 0
-    busy = [r[0] for r in per_account.where(F.col("account_txns") >= max(1.0, 0.01 * total)).select("accountNumber").collect()]
+    # One account may hold a large share of all messages.
+    busy = hot_keys(base, "accountNumber")
+    known = split_hot_left_join(base, per_account, "accountNumber", hot=busy)
     with_account = (
-        split_hot_left_join(base, per_account, "accountNumber", hot=busy)
-        .join(per_merchant, ["accountNumber", "merchantName"], "left")
+        split_hot_left_join(known, per_merchant, "accountNumber", hot=busy, also=["merchantName"])
         .withColumn("amount_vs_account", F.col("amount") / F.greatest(F.col("_acct_avg"), F.lit(1.0)))
         .drop("_acct_avg")
     )
@@ -112,7 +114,7 @@ def train_and_score(
     # the parsed records and their features are kept (memory, then disk)
     # for the length of the job; a lost block is recomputed from lineage.
     parsed = records.persist(StorageLevel.MEMORY_AND_DISK)
-    feats = card_features(parsed).withColumn("label", F.col("isFraud").cast("double"))
+    feats = card_features(parsed, cutoff).withColumn("label", F.col("isFraud").cast("double"))
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = fraud_pipeline().fit(feats.where(F.col("timestamp") < F.lit(cutoff)))
     model.write().overwrite().save(model_path)

@@ -26,7 +26,7 @@ from lakesync.sinks.jdbc import reload_jdbc
 def priced_orders(orders: DataFrame, products: DataFrame, hot_products: list | None = None) -> DataFrame:
     """Each order with its product's price (NULL when unknown); orders are never dropped.
 
-    Listed busy products are joined apart (see ``split_hot_left_join``).
+    Listed busy products are spread over tasks (see ``split_hot_left_join``).
     """
     prices = products.select("PRODUCTID", F.col("PRODUCTPRICE").cast(DecimalType(10, 2)).alias("PRODUCTPRICE"))
     slim = orders.select("ORDERID", "PRODUCTID")
