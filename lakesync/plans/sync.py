@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -394,6 +394,14 @@ def _period_number(moment: datetime, cadence: str) -> int:
     return start.year
 
 
+def _folder_of_period(period: int, cadence: str) -> str:
+    """The lake folder that holds a period; for hours, the folder of their day."""
+    if cadence in ("hourly", "daily"):
+        seconds = period * (3600 if cadence == "hourly" else 86400)
+        return f"{datetime.fromtimestamp(seconds, timezone.utc):%Y/%m/%d}"
+    return f"{period // 12:04}/{period % 12 + 1:02}" if cadence == "monthly" else f"{period:04}"
+
+
 def catch_up(
     spark: SparkSession,
     store: TableStore,
@@ -441,7 +449,11 @@ def catch_up(
 
     root = lake.table_root(spec)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$", 1)
-    changes = read_changes(spark, lake, spec, None, None, _head_schema(head, spec))
+    # Only folders of the schedule's windows are listed and read; the join below keeps exact hours.
+    folders = sorted({_folder_of_period(period, cadence) for _, period, _ in windows})
+    if not expand_paths(spark, [f"{root}/{f}" for f in folders]):
+        return LoadResult(spec.name, head["version"], head["last_id"], 0, head["phase"])
+    changes = read_changes(spark, lake, spec, folders, None, _head_schema(head, spec))
     tagged = changes.withColumn("_period", _folder_period(folder, cadence))
     # The window table has (lookback + 1) rows per scheduled run, built on
     # the driver from the schedule: its size is known before the join, so it
