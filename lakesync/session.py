@@ -41,12 +41,15 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a test), a private folder is
-    created and registered as the checkpoint directory.
+    When a local session has none (a laptop or a test), a private folder is
+    created and registered as the checkpoint directory.  A cluster needs the
+    setting: its machines do not see each other's temporary folders.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="lakesync-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
