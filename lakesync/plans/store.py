@@ -169,13 +169,14 @@ class TableStore:
     def write_buckets(self, table: str, df: DataFrame, keys, buckets: int) -> list[str]:
         """Write ``df`` split by key hash into ``bucket=<n>`` folders; returns the folders written.
 
-        One shuffle on the bucket number puts each bucket's rows in one task,
-        so a bucket is one file.  Buckets without rows get no folder.
+        One shuffle on the bucket number gathers each bucket; adaptive
+        execution splits a large bucket over several tasks and files.
+        Buckets without rows get no folder.
         """
         path = f"{self.root}/{table}/data-{uuid.uuid4().hex}"
         (
             df.withColumn("bucket", bucket_of(keys, buckets))
-            .repartition(buckets, "bucket")
+            .hint("rebalance", F.col("bucket"))
             .write.mode("errorifexists")
             .partitionBy("bucket")
             .parquet(path)
@@ -232,6 +233,31 @@ class TableStore:
             raise CommitConflict(f"version {current + 1} of {table!r} was committed by another writer")
         return current + 1
 
+    def expired_folders(self, table: str, older_than: datetime) -> list[str]:
+        """Data folders of ``table`` that no version since ``older_than`` needs.
+
+        Nothing is removed: that is for whoever owns the storage.  Without
+        these folders the version current at that time and all later ones
+        stay readable.  Folders that stopped loads left behind are listed
+        too, once they are that old, so choose a time before the start of
+        any load still running.
+        """
+        if older_than.tzinfo is None:
+            older_than = older_than.replace(tzinfo=timezone.utc)
+        commits = self.audit().where(F.col("table") == table).select("version", "paths", "committed_at").collect()
+        past = [c.version for c in commits if parse_time(c.committed_at) <= older_than]
+        first = max(past, default=0)
+        needed = [p for c in commits if c.version >= first for p in c.paths]
+        names = {part for p in needed for part in p.split("/") if part.startswith("data-")}
+        folder, fs = self._fs(f"{self.root}/{table}")
+        expired = []
+        for status in fs.listStatus(folder) if fs.exists(folder) else []:
+            path = status.getPath()
+            old = status.getModificationTime() < older_than.timestamp() * 1000
+            if path.getName().startswith("data-") and path.getName() not in names and old:
+                expired.append(path.toString())
+        return expired
+
     def replace(self, table: str, df: DataFrame, phase: str, last_id: str | None, as_of=None) -> int:
         """Write ``df`` as the table's whole new contents and commit it."""
         head = self.head(table)
