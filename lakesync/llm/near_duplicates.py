@@ -7,19 +7,19 @@ Two texts agree in a component with a probability equal to their weighted
 Jaccard similarity.  Texts that agree in all components of a band are
 compared exactly.
 
-Within a band's group each text meets a leader, not every other text, so a
-group of any size costs in proportion to its texts.  The first leader is the
-text that meets the most others, which in a group of edited copies is the one
-nearest to their common original.  Groups that still hold several classes
-meet under a random leader, then in ever new, smaller groups that agree in
-three bands, where texts are likely partners, until a turn links nothing new.
+A band's group may be large, so its texts do not all meet.  Each meets the
+leader of the group, the text that meets the most others; in a group of edited
+copies that is the one nearest to their common original.  Two texts that are
+not both like their leader can be alike only if they differ from it in the same
+shingles.  So an exact set join on these differences, filtered by their rarest
+ones, finds all other pairs of the group.  What all texts of a group share, such
+as the template of a site, is no difference and costs nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +35,8 @@ SHINGLE = 5
 SIMILAR = 0.8
 #: A pair of similarity 0.8 shares no band of 4 with probability (1 - 0.8^4)^32, 5 in 100 million.
 BANDS, BAND = 32, 4
-#: Different leaders that a text of one group may meet in a turn.
-LEADERS = 4
-#: Ways to choose the three bands of a group, so many of them in each turn.
-STEPS = 4
+#: Keeps rounding errors from making a filter too strict.
+SLACK = 1e-6
 
 
 def weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,8 +112,12 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return with_columns(docs.select("doc_id", "text"), "content string, bands array<long>", make).drop("text")
 
 
-def verify_pairs(pairs: DataFrame, docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose texts reach the similarity, by exact multiset overlap."""
+def compare_pairs(pairs: DataFrame, docs: DataFrame, differences: bool = False) -> DataFrame:
+    """How far the texts of each pair (a, b) of doc_ids are apart.
+
+    Returns a, b, size_a, size_b (shingles with repeats), apart (how many of
+    these only one text has) and, if asked for, a hash of each of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -124,37 +126,85 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, similar: float = SIMILAR) ->
                 n = batch.num_rows
                 text, shingle, weight = weighted_shingles(hasher(text_bytes(batch, "text_a") + text_bytes(batch, "text_b")))
                 edges = np.searchsorted(text, np.arange(2 * n + 1))
-                kept = []
+                sizes = np.diff(np.concatenate([[0], np.cumsum(weight)])[edges])
+                apart, hashes = [], []
                 for i in range(n):
                     a, b = slice(edges[i], edges[i + 1]), slice(edges[n + i], edges[n + i + 1])
-                    _, at_a, at_b = np.intersect1d(shingle[a], shingle[b], assume_unique=True, return_indices=True)
-                    shared = np.minimum(weight[a][at_a], weight[b][at_b]).sum()
-                    kept.append(bool(shared >= similar * (weight[a].sum() + weight[b].sum() - shared) > 0))
-                yield batch.select(["a", "b"]).filter(pa.array(kept))
-
+                    keys, place = np.unique(np.concatenate([shingle[a], shingle[b]]), return_inverse=True)
+                    in_a, in_b = np.zeros((2, len(keys)), np.int64)
+                    in_a[place[: a.stop - a.start]], in_b[place[a.stop - a.start :]] = weight[a], weight[b]
+                    more = np.abs(in_a - in_b)
+                    apart.append(int(more.sum()))
+                    if differences:
+                        # The copies of a shingle are numbered, so that each is an element of a plain set.
+                        copy = np.arange(apart[-1]) - np.repeat(np.cumsum(more) - more - np.minimum(in_a, in_b), more)
+                        hashes.append(mix(mix(np.repeat(keys, more)) + copy.astype(np.uint64)).view(np.int64))
+                    else:
+                        hashes.append(None)
+                columns = [pa.array(sizes[:n]), pa.array(sizes[n:]), pa.array(apart, pa.int64()), pa.array(hashes, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], names)
+
+    names = ["a", "b", "size_a", "size_b", "apart", "differences"]
     pairs = packed(pairs)
     ids = sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.mapInArrow(run, "a long, b long")
+    return both.mapInArrow(run, "a long, b long, size_a long, size_b long, apart long, differences array<long>")
 
 
-def meet_leaders(met: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each text with the leader of each of its groups, if that is of another class.
+def alike(size_a: Column, size_b: Column, apart: Column, similar: float) -> Column:
+    """Whether two multisets reach the similarity."""
+    shared = (size_a + size_b - apart) / 2
+    return (shared > 0) & (shared >= F.lit(similar) * (size_a + size_b - shared))
 
-    ``met`` has a row (band, node, root) for each text in a group.  Every turn
-    draws other leaders.
-    """
-    order = F.struct(F.xxhash64(F.lit(turn), F.pmod("band", F.lit(LEADERS)), "node").alias("rank"), F.col("node").alias("leader"), F.col("root").alias("led"))
-    leaders = met.groupBy("band").agg(F.min(order).alias("first")).select("band", "first.leader", "first.led")
-    led = met.join(leaders, "band").where("root <> led")
-    return led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
+def join_differences(met: DataFrame, classes: DataFrame, similar: float) -> DataFrame:
+    """All pairs (a, b) of similar texts that met the same leader and are in different classes.
 
-def three_band_keys(step: int) -> Column:
-    """A key for each of the ``bands``, with two others that lie farther on in a ring."""
-    other = lambda i, by: F.get("bands", (i + F.lit(by)) % BANDS)
-    return F.transform("bands", lambda band, i: F.xxhash64(band, other(i, step), other(i, 2 * step + 1)))
+    ``met`` has the comparison of each text (a) with its leaders (b), with
+    differences.  Let x and y be the numbers of differences of two texts
+    from their leader.  They share c of them and are x + y - 2c apart, which
+    for similar texts is at most ``part`` of their sizes.  That bounds c from
+    below, above zero unless both texts are like the leader, and so tells how
+    many of its rarest differences a text must show to meet every partner.
+    """
+    part = (1 - similar) / (1 + similar)
+    each = met.select(F.col("b").alias("leader"), F.col("a").alias("node"), F.explode("differences").alias("item"))
+    shared = each.groupBy("leader", "item").agg(F.count("*").alias("n")).where("n > 1")
+    items = each.join(shared, ["leader", "item"]).groupBy("leader", "node").agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("items"))
+    texts = (
+        met.select(
+            F.col("b").alias("leader"), F.col("a").alias("node"), "apart", F.col("size_a").alias("size"), F.col("size_b").alias("led"),
+            alike(F.col("size_a"), F.col("size_b"), F.col("apart"), similar).alias("like"),
+        )
+        .join(items, ["leader", "node"])
+        .join(classes, "node", "left")
+        .select("leader", "node", F.coalesce("root", "node").alias("root"), "apart", "size", "led", "like", F.col("items.item").alias("items"))
+        .checkpoint()
+    )
+
+    def shown(rows: DataFrame, partner_size: Column, side: str) -> DataFrame:
+        # Differences that no other text has are the rarest; they match nothing and are only counted.
+        alone = F.col("apart") - F.size("items")
+        length = F.floor((F.col("apart") + part * (F.col("size") + partner_size)) / 2 + SLACK) + 1
+        first = F.slice("items", F.lit(1), F.greatest(length - alone, F.lit(0)).cast("int"))
+        rows = rows.select("leader", "node", "root", "apart", "size", alone.alias("alone"), F.posexplode(first).alias("at", "item"))
+        left = F.col("apart") - F.col("alone") - F.col("at")
+        return rows.select(
+            "leader", "item", *(F.col(name).alias(f"{name}_{side}") for name in ("node", "root", "apart", "size")), left.alias(f"left_{side}")
+        )
+
+    unlike, like = texts.where("not like"), texts.where("like")
+    least = (F.col("apart_a") + F.col("apart_b") - part * (F.col("size_a") + F.col("size_b"))) / 2 - SLACK
+    fits = (F.col("root_a") != F.col("root_b")) & (F.least("left_a", "left_b") >= least)
+    among = shown(unlike, -F.col("led"), "a").join(shown(unlike, -F.col("led"), "b"), ["leader", "item"]).where(fits & (F.col("node_a") < F.col("node_b")))
+    across = shown(unlike, F.col("led"), "a").join(shown(like, -F.col("led"), "b"), ["leader", "item"]).where(fits)
+    pairs = among.union(across).groupBy("node_a", "node_b").agg(F.min("leader").alias("leader"))
+    for side in "ab":
+        named = texts.select("leader", *(F.col(name).alias(f"{name}_{side}") for name in ("node", "apart", "size", "items")))
+        pairs = pairs.join(named, ["leader", f"node_{side}"])
+    apart = F.col("apart_a") + F.col("apart_b") - 2 * F.size(F.array_intersect("items_a", "items_b"))
+    return pairs.where(alike(F.col("size_a"), F.col("size_b"), apart, similar)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -175,26 +225,19 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     met = banded.join(groups, "band").select("band", "node", central.alias("met")).checkpoint()
 
     # Most copies match the most central text that they meet, so each text tries that one first.
-    leaders = met.groupBy("band").agg(F.max(F.struct("met", "node")).alias("leader"))
-    first = met.join(leaders, "band").groupBy("node").agg(F.max("leader").alias("leader")).where("leader.node <> node")
-    links = verify_pairs(first.select(F.col("leader.node").alias("a"), F.col("node").alias("b")), docs, similar)
+    near = alike(F.col("size_a"), F.col("size_b"), F.col("apart"), similar)
+    central = F.max(F.struct("met", "node")).alias("leader")
+    first = met.join(met.groupBy("band").agg(central), "band").groupBy("node").agg(F.max("leader").alias("leader")).where("leader.node <> node")
+    links = compare_pairs(first.select(F.col("node").alias("a"), F.col("leader.node").alias("b")), docs).where(near).select("a", "b")
     classes = connected_components(links)
 
-    root = F.coalesce("root", "node").alias("root")
-    met = met.join(classes, "node", "left").select("band", "node", root)
-    mixed = met.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    met = met.join(mixed.select("band"), "band", "left_semi").checkpoint()
-    unsettled = nodes.join(met.select("node").distinct(), "node", "left_semi").select("node", "bands").checkpoint()
-    links = verify_pairs(meet_leaders(met, 0), docs, similar)
-    classes = connected_components(classes.union(links))
-    for turn in count(1):
-        steps = [(turn * STEPS + i) % (BANDS // 2) + 1 for i in range(STEPS)]
-        keys = F.explode(F.concat(*map(three_band_keys, steps))).alias("band")
-        met = unsettled.join(classes, "node", "left").select(keys, "node", root)
-        links = packed(verify_pairs(meet_leaders(met, turn), docs, similar))
-        if links.isEmpty():
-            break
-        classes = connected_components(classes.union(links))
+    # Groups that still hold several classes are searched in full.
+    met = met.join(classes, "node", "left").select("band", "node", "met", F.coalesce("root", "node").alias("root"))
+    leaders = met.groupBy("band").agg(central, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    led = met.join(leaders.select("band", F.col("leader.node").alias("leader")), "band").where("node <> leader")
+    compared = compare_pairs(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), docs, differences=True).checkpoint()
+    classes = connected_components(classes.union(compared.where(near).select("a", "b")))
+    classes = connected_components(classes.union(join_differences(compared, classes, similar)))
 
     known = named.select("doc_id", "content").join(nodes.select("content", "node"), "content").join(classes, "node", "left")
     found = known.groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))

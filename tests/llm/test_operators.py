@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import random
 import re
 
@@ -68,6 +69,29 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicates.find_classes(empty).count() == 0
 
 
+def test_near_duplicates_inside_a_large_group_of_one_template(spark):
+    """Made-up pages of one site: 0.75 alike by their template, some pairs 0.8 or more."""
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template, pages = words(154), []
+    for i in range(700):
+        own = words(25)
+        pages.append(template + own)
+        if i < 150:
+            pages.append(template + own[: rng.choice([6, 7, 8])] + words(18))
+    shingles = [set(zip(*[page[k:] for k in range(5)])) for page in pages]
+    rows = [(i, " ".join(page)) for i, page in enumerate(pages)]
+    classes = dict(near_duplicates.find_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    links = lost = wrong = 0
+    for a, b in itertools.combinations(range(len(pages)), 2):
+        shared = len(shingles[a] & shingles[b])
+        similar = shared >= 0.8 * (len(shingles[a]) + len(shingles[b]) - shared)
+        links += similar
+        lost += similar and classes[a] != classes[b]
+        wrong += not similar and classes[a] == classes[b]
+    assert links >= 100 and (lost, wrong) == (0, 0)
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs, empty):
     found = language_id.document_languages(spark, sf001).where("held_out")
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
