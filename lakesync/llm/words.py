@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def folded_words(text: str) -> list[str]:
     """The words of one text, in order."""
-    return text.encode().translate(FOLD).decode().split()
+    return [word.decode() for word in text.encode().translate(FOLD).split()]
 
 
 @dataclass
@@ -49,7 +49,8 @@ class Words:
 
     def span(self, begin: int, end: int) -> str:
         """Words ``begin:end``, joined by single spaces."""
-        return " ".join(self.folded[self.starts[begin] : self.ends[end - 1]].decode().split())
+        # Bytes are cut at ASCII spaces only; other spaces, such as U+00A0, belong to words.
+        return b" ".join(self.folded[self.starts[begin] : self.ends[end - 1]].split()).decode()
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``size`` words within one text, and where each begins."""

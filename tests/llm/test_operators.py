@@ -56,6 +56,16 @@ def test_leaks_equal_a_plain_search(spark, docs, empty):
     assert decontamination.find_leaks(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_leaks_with_spaces_beyond_ascii(spark):
+    """Made-up texts in which such a space is part of a word, inside a leaked window or just before it."""
+    item = "one two three four\u00a0! five six seven eight nine ten"
+    texts = {0: f"so {item} end", 1: f"a \u00a0 b\u202fc \u2009 {item.upper()}", 2: item.replace("\u00a0", "")}
+    found = decontamination.find_leaks(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    )
+    assert {r.doc_id: (r.n_words, r.n_hit) for r in found.collect()} == {0: (12, 10), 1: (14, 10), 2: (10, 0)}
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     texts = {r.doc_id: r.text for r in docs.collect()}
     shingles = {i: collections.Counter(zip(*[words_of(t)[k:] for k in range(5)])) for i, t in texts.items()}
