@@ -1,6 +1,8 @@
 """Uniform shuffle of a table into shards of exact size.
 
-Rows are dealt to about sqrt(N) parts by hash.  How many rows each part sends
+Every row gets a number of its own, and all draws depend on that number, never
+on what the row holds, so copies of a row spread like any other rows.  Rows are
+dealt to about sqrt(N) parts by hash.  How many rows each part sends
 to each cell of the output is a row of a random matrix with fixed margins,
 drawn from the hypergeometric law, so every cell gets exactly its size and
 every order of the rows is equally likely.  Each part permutes its rows and
@@ -21,23 +23,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: numpy draws hypergeometric numbers for populations below this size only.
-LARGEST_DRAW = 10**9
+from lakesync.session import scratch_dir
 
 
 def split_cells(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
     """How many of ``rows`` rows go to each cell, when ``room`` rows are still to be placed in all.
 
-    Populations too large for numpy's sampler are split in proportion and
-    only the remainder is drawn; the margins stay exact.
+    The law is hypergeometric, for any number of rows: each place is taken or
+    not by a coin of its own; then places drawn at random are taken back or
+    added until the number is right.
     """
-    total = int(room.sum())
-    if total < LARGEST_DRAW:
-        return rng.multivariate_hypergeometric(room, rows, method="marginals")
-    counts = np.floor(room * (rows / total)).astype(np.int64)
-    missing = rows - int(counts.sum())
-    counts[rng.permutation(np.flatnonzero(room > counts))[:missing]] += 1
-    return counts
+    taken = rng.binomial(room, rows / max(1, int(room.sum())))
+    excess = int(taken.sum()) - rows
+    pool = np.cumsum(taken if excess > 0 else room - taken)
+    moved = rng.choice(int(pool[-1]), abs(excess), replace=False, shuffle=False)
+    return taken - np.sign(excess) * np.bincount(np.searchsorted(pool, moved, side="right"), minlength=len(room))
 
 
 def counts_of_part(seed: int, part_rows: np.ndarray, cell_rows: np.ndarray, part: int) -> np.ndarray:
@@ -62,14 +62,17 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     Shard sizes differ by one row at most.  Rows may hold NULLs and repeat;
     equal rows get places of their own.  Existing columns named ``shard`` or
-    ``slot`` are replaced.  The plan reads ``rows`` twice, so their content
-    must not change between two reads.
+    ``slot`` are replaced.  The rows are stored once with their numbers, so
+    that a repeated task finds the same number at the same row.
     """
     rows = rows.drop("shard", "slot")
     columns = rows.columns
-    total = rows.count()
+    path = scratch_dir(rows.sparkSession, "numbered-rows")
+    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = rows.sparkSession.read.parquet(path)
+    total = numbered.count()
     parts = max(1, math.isqrt(total))
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(parts)))
+    dealt = numbered.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed), "_row"), F.lit(parts)))
     part_rows = np.zeros(parts, np.int64)
     for part, n in dealt.groupBy("_part").count().collect():
         part_rows[part] = n
@@ -87,8 +90,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         return pd.Series(cell)
 
     def rank_in(group: str, salt: int) -> Column:
-        order = F.xxhash64(F.lit(seed + salt), *columns)
-        return F.row_number().over(Window.partitionBy(group).orderBy(order)).cast("long")
+        order = F.xxhash64(F.lit(seed + salt), "_row")
+        return F.row_number().over(Window.partitionBy(group).orderBy(order, "_row")).cast("long")
 
     # Only part and rank go to Python; the rows themselves stay in the JVM.
     sent = dealt.withColumn("_rank", rank_in("_part", 1)).withColumn("_cell", cell_of("_part", "_rank"))

@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from lakesync.llm import (
@@ -139,6 +140,25 @@ def test_shards_are_exact_and_gapless(docs, empty):
     assert sharding.shuffle_into_shards(empty, 7).count() == 0
 
 
+def test_copies_of_a_row_spread_over_shards(spark):
+    rows = spark.range(3_000).selectExpr("if(id < 1000, -1, id) as doc_id", "'same' as text")
+    copies = sharding.shuffle_into_shards(rows, 8).where("doc_id = -1").toPandas()
+    counts = copies.groupby("shard").size()
+    assert len(counts) == 8 and counts.min() > 80 and counts.max() < 170
+    slots = copies.sort_values(["shard", "slot"]).groupby("shard")["slot"].diff()
+    assert 0.25 < (slots == 1).mean() < 0.42
+
+
+def test_cells_are_drawn_alike_for_any_number_of_rows():
+    rng = np.random.default_rng(1)
+    for scale in (1, 10**4, 10**9):
+        room = np.array([10, 0, 30, 60]) * scale
+        draws = np.array([sharding.split_cells(rng, room, 40 * scale) for _ in range(2_000 if scale < 10**9 else 200)])
+        assert (draws.sum(axis=1) == 40 * scale).all() and (draws >= 0).all() and (draws <= room).all()
+        spread = np.sqrt(40 * scale * 0.6 * 0.4 * 60 * scale / (100 * scale - 1))
+        assert abs(draws[:, 3].mean() / scale - 24) < 0.3 and 0.8 < draws[:, 3].std() / spread < 1.2
+
+
 def test_edited_texts_follow_the_next_document(docs, empty):
     distinct = docs.dropDuplicates(["doc_id"]).checkpoint()
     texts = {r.doc_id: r.text or "" for r in distinct.collect()}
