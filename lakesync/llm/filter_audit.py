@@ -21,7 +21,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,8 @@ from lakesync.session import scratch_dir
 SHARD_BYTES = 8_000_000
 #: Long texts are cut into words in pieces of about this many bytes.
 PIECE_BYTES = 1_000_000
+#: The corpus dictionary is numbered in this many buckets side by side.
+BUCKETS = 4_096
 
 #: Failure conditions: short, repetitive, shouting, markup, copy.
 FILTERS = "ABCDE"
@@ -75,7 +77,7 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     keys = T.StructType([f for f in docs.schema if f.name != "text"])
     schema = T.StructType(
         [
-            T.StructField("shard", T.StringType()),
+            T.StructField("shard", T.LongType()),
             T.StructField("rows", T.ArrayType(keys)),
             *[T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ends", "local", "counts")],
             T.StructField("dictionary", T.ArrayType(T.BinaryType())),
@@ -92,7 +94,7 @@ def term_matrix(docs: DataFrame) -> DataFrame:
                 rows = pa.StructArray.from_arrays([batch.column(f.name) for f in keys], names=keys.names)
                 values = [rows, *(pa.array(np.frombuffer(a, np.int32)) for a in (ends, words, counts)), pa.array(dictionary, pa.binary())]
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
-                yield pa.RecordBatch.from_arrays([pa.array([f"{task}-{made}"]), *lists], names=schema.names)
+                yield pa.RecordBatch.from_arrays([pa.array([(task << 32) + made]), *lists], names=schema.names)
                 made += 1
 
     # Stored once: a shard's name and its dictionary's order must not change when a task is repeated.
@@ -100,32 +102,35 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     docs.select(*keys.names, "text").mapInArrow(encode, schema).write.parquet(path)
     blocks = spark.read.schema(schema).parquet(path)
 
-    local = blocks.select("shard", F.posexplode("dictionary").alias("at", "word"))
-    numbers = number_words(local.select("word"))
     # A word has one row for each shard, so even the commonest spreads as thinly as shards do.
-    renumbered = (
-        local.join(numbers, "word")
-        .groupBy("shard")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "number"))), lambda x: x["number"]).alias("numbers"))
-    )
-    shards = blocks.drop("dictionary").join(renumbered, "shard", "left")
-    words = F.transform("local", lambda at: F.get("numbers", at))
-    return shards.select("shard", "rows", "ends", words.alias("words"), "counts")
+    words = blocks.select("shard", F.posexplode("dictionary").alias("at", "word"))
+    numbers = number_words(words).groupBy("shard").agg(F.collect_list(F.struct("at", "number")).alias("numbers"))
+
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: batch.column(name) for name in ("shard", "rows", "ends", "local", "counts", "numbers")}
+            words = []
+            for local, pairs in zip(columns["local"], columns.pop("numbers")):
+                at, number = (c.to_numpy() for c in pairs.values.flatten()) if pairs.is_valid else (np.empty(0, int),) * 2
+                numbers = np.empty(len(at), np.int64)
+                numbers[at] = number
+                words.append(numbers[local.values.to_numpy()])
+            columns["local"] = pa.array(words, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=matrix.names)
+
+    matrix = T.StructType([schema["shard"], schema["rows"], schema["ends"], T.StructField("words", T.ArrayType(T.LongType())), schema["counts"]])
+    return blocks.drop("dictionary").join(numbers, "shard", "left").mapInArrow(renumber, matrix)
 
 
 def number_words(words: DataFrame) -> DataFrame:
-    """The corpus dictionary: each distinct ``word`` with a ``number``, gapless from 0."""
-    spark = words.sparkSession
-    path = scratch_dir(spark, "dictionary")
-    words.distinct().select("word", F.monotonically_increasing_id().alias("place")).write.parquet(path)
-    placed = spark.read.schema("word binary, place long").parquet(path)
-    # Places count up from a multiple of 2 ** 33 in each partition; one row for each partition reaches the driver.
-    part, first, total = F.shiftright("place", 33), {}, 0
-    for number, rows in sorted(placed.groupBy(part).count().collect()):
-        first[number] = total - (number << 33)
-        total += rows
-    shift = F.create_map(*[F.lit(x).cast("long") for pair in first.items() for x in pair]) if first else F.lit(None)
-    return placed.select("word", (F.col("place") + (shift[part] if first else 0)).alias("number"))
+    """The corpus dictionary: ``number`` in place of ``word``, the same for equal words and different for others.
+
+    Words are ranked within buckets, so that no task ranks them all; numbers
+    stay below the number of words in the fullest bucket times ``BUCKETS``.
+    """
+    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
+    return words.withColumn("bucket", bucket).withColumn("number", (rank - 1) * F.lit(BUCKETS) + F.col("bucket")).drop("word", "bucket")
 
 
 def row_sizes(matrix: DataFrame) -> DataFrame:
@@ -142,7 +147,7 @@ def row_sizes(matrix: DataFrame) -> DataFrame:
                 columns = [*rows.flatten(), pa.array(np.diff(sums[ends])), pa.array(np.diff(ends).astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return matrix.select("rows", "ends", "counts").mapInArrow(measure, schema)
+    return matrix.mapInArrow(measure, schema)
 
 
 def filter_failures(docs: DataFrame) -> DataFrame:

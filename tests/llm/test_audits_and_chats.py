@@ -54,18 +54,28 @@ def test_filter_failures_equal_a_plain_version(docs, monkeypatch):
     assert all({key[i] for key in wanted} == {True, False} for i in range(2, 7))
 
 
-def test_term_matrix_holds_every_count(docs):
-    shards = filter_audit.term_matrix(docs.select("doc_id", "text")).collect()
-    numbers = {}
+def test_term_matrix_counts_each_word_under_one_number(docs, monkeypatch):
+    monkeypatch.setattr(filter_audit, "SHARD_BYTES", 4_000)
+    rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    texts = {row.doc_id: row.text or "" for row in rows.collect()}
+    shards = filter_audit.term_matrix(rows.select("doc_id", "text")).collect()
+    found, total = collections.defaultdict(set), 0
     for shard in shards:
         ends = [0, *shard.ends]
         for row, start, end in zip(shard["rows"], ends, ends[1:]):
-            numbers.setdefault(row.doc_id, []).append(sorted(shard.counts[start:end]))
-    for row in docs.collect():
-        counts = sorted(collections.Counter(re.findall(r"[^\x20\x09-\x0D]+", row.text or "")).values())
-        assert counts in numbers[row.doc_id]
-    used = {word for shard in shards for word in shard.words}
-    assert used == set(range(len(used)))
+            counts = dict(zip(shard.words[start:end], shard.counts[start:end]))
+            words = collections.Counter(re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id]))
+            assert sorted(counts.values()) == sorted(words.values())
+            total += 1
+            for number in counts:
+                found[number].add(row.doc_id)
+    # The documents of a number are those of one word.
+    wanted = collections.defaultdict(set)
+    for doc, text in texts.items():
+        for word in re.findall(r"[^\x20\x09-\x0D]+", text):
+            wanted[word].add(doc)
+    assert total == len(texts) and len(shards) > 3
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, wanted.values()))
 
 
 def test_filter_orders_equal_a_plain_version(spark):
