@@ -29,7 +29,7 @@ from lakesync.llm.arrow import small_slices
 from lakesync.session import scratch_dir
 
 #: Text of one matrix shard, in bytes; a longer text is a shard of its own.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 32_000_000
 #: Long texts are cut into words in pieces of about this many bytes.
 PIECE_BYTES = 1_000_000
 #: The corpus dictionary is numbered in this many buckets side by side.
