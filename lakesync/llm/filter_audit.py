@@ -29,7 +29,7 @@ from lakesync.llm.arrow import small_slices
 from lakesync.session import scratch_dir
 
 #: Text of one matrix shard, in bytes; a longer text is a shard of its own.
-SHARD_BYTES = 32_000_000
+SHARD_BYTES = 15_000_000
 #: Long texts are cut into words in pieces of about this many bytes.
 PIECE_BYTES = 1_000_000
 #: The corpus dictionary is numbered in this many buckets side by side.
@@ -99,7 +99,7 @@ def term_matrix(docs: DataFrame) -> DataFrame:
 
     # Stored once: a shard's name and its dictionary's order must not change when a task is repeated.
     path = scratch_dir(spark, "term-blocks")
-    docs.select(*keys.names, "text").mapInArrow(encode, schema).write.parquet(path)
+    docs.select(*keys.names, "text").mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.schema(schema).parquet(path)
 
     # A word has one row for each shard, so even the commonest spreads as thinly as shards do.
