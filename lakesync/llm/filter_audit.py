@@ -119,7 +119,8 @@ def term_matrix(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=matrix.names)
 
     matrix = T.StructType([schema["shard"], schema["rows"], schema["ends"], T.StructField("words", T.ArrayType(T.LongType())), schema["counts"]])
-    return blocks.drop("dictionary").join(numbers, "shard", "left").mapInArrow(renumber, matrix)
+    # Shards are large rows: hashing the numbers of a few shards saves sorting them.
+    return blocks.drop("dictionary").join(numbers.hint("shuffle_hash"), "shard", "left").mapInArrow(renumber, matrix)
 
 
 def number_words(words: DataFrame) -> DataFrame:
@@ -135,19 +136,16 @@ def number_words(words: DataFrame) -> DataFrame:
 
 def row_sizes(matrix: DataFrame) -> DataFrame:
     """The matrix rows' own columns with ``n_words`` (sum of a row) and ``n_distinct`` (entries of a row)."""
-    keys = matrix.schema["rows"].dataType.elementType
-    schema = T.StructType([*keys.fields, T.StructField("n_words", T.LongType()), T.StructField("n_distinct", T.LongType())])
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                rows, ends, counts = (batch.column(name)[i].values for name in ("rows", "ends", "counts"))
-                ends = np.concatenate([[0], ends.to_numpy(zero_copy_only=False)])
-                sums = np.concatenate([[0], np.cumsum(counts.to_numpy(zero_copy_only=False), dtype=np.int64)])
-                columns = [*rows.flatten(), pa.array(np.diff(sums[ends])), pa.array(np.diff(ends).astype(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-
-    return matrix.mapInArrow(measure, schema)
+    row = lambda i: F.get("rows", i)
+    start = lambda i: F.coalesce(F.get("ends", i - 1), F.lit(0))
+    length = lambda i: F.get("ends", i) - start(i)
+    n_words = lambda i: F.aggregate(F.slice("counts", start(i) + 1, length(i)), F.lit(0).cast("long"), lambda total, n: total + n)
+    keys = matrix.schema["rows"].dataType.elementType.names
+    sizes = F.transform(
+        F.sequence(F.lit(0), F.size("rows") - 1),
+        lambda i: F.struct(*[row(i)[k].alias(k) for k in keys], n_words(i).alias("n_words"), length(i).cast("long").alias("n_distinct")),
+    )
+    return matrix.select(F.inline(sizes))
 
 
 def filter_failures(docs: DataFrame) -> DataFrame:
@@ -171,8 +169,8 @@ def filter_failures(docs: DataFrame) -> DataFrame:
             "text",
         )
     )
-    sizes = row_sizes(matrix)
-    first = matrix.select(F.inline("rows")).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    sizes = row_sizes(matrix).checkpoint()
+    first = sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     # Joined on the text and the id, so that copies of one text do not meet in one task.
     joined = sizes.join(first.withColumn("first", F.lit(True)), ["digest", "doc_id"], "left")
     return joined.select(
