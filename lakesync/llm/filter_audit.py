@@ -104,16 +104,17 @@ def term_matrix(docs: DataFrame) -> DataFrame:
 
     # A word has one row for each shard, so even the commonest spreads as thinly as shards do.
     words = blocks.select("shard", F.posexplode("dictionary").alias("at", "word"))
-    numbers = number_words(words).groupBy("shard").agg(F.collect_list(F.struct("at", "number")).alias("numbers"))
+    # Both lists grow row by row, so their places match; pairs would take twice the space.
+    numbers = number_words(words).groupBy("shard").agg(F.collect_list("at").alias("at"), F.collect_list("number").alias("number"))
 
     def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {name: batch.column(name) for name in ("shard", "rows", "ends", "local", "counts", "numbers")}
+            columns = {name: batch.column(name) for name in ("shard", "rows", "ends", "local", "counts")}
             words = []
-            for local, pairs in zip(columns["local"], columns.pop("numbers")):
-                at, number = (c.to_numpy() for c in pairs.values.flatten()) if pairs.is_valid else (np.empty(0, int),) * 2
-                numbers = np.empty(len(at), np.int64)
-                numbers[at] = number
+            for local, at, number in zip(columns["local"], batch.column("at"), batch.column("number")):
+                numbers = np.empty(len(at) if at.is_valid else 0, np.int64)
+                if at.is_valid:
+                    numbers[at.values.to_numpy()] = number.values.to_numpy()
                 words.append(numbers[local.values.to_numpy()])
             columns["local"] = pa.array(words, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=matrix.names)
