@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from lakesync.functions.avro import decode_record, encode_record, frame, unframe
 from lakesync.functions.messages import value_text, with_typed_fields
 from lakesync.operators.filters import keep_rows
+from lakesync.operators.totals import totals_above
 from lakesync.plans.tables import read_table
 from lakesync.session import scratch_dir
 
@@ -190,6 +191,26 @@ def high_amount_cards(spark: SparkSession, root: str) -> DataFrame:
     return fraud_flags(card_records(lines))
 
 
+def threshold_curve(records: DataFrame) -> DataFrame:
+    """What the fraud rule flags and catches at every amount that occurs: threshold, flagged, caught.
+
+    ``flagged`` counts the transactions over the threshold and ``caught`` those
+    of them that are labelled as fraud.  Records without an amount or a label
+    take no part.
+    """
+    known = keep_rows(records, F.col("transactionAmount").isNotNull() & F.col("isFraud").isNotNull())
+    amounts = known.groupBy(F.col("transactionAmount").alias("threshold")).agg(
+        F.count("*").alias("flagged"), F.count_if("isFraud").alias("caught")
+    )
+    return totals_above(amounts, "threshold", ["flagged", "caught"])
+
+
+def fraud_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """``threshold_curve`` of the landed card messages, to judge the fixed threshold."""
+    fields = [("transactionAmount", "float"), ("isFraud", "boolean")]
+    return threshold_curve(card_records(_card_lines(spark, root), fields=fields))
+
+
 def card_avro_messages(spark: SparkSession, root: str) -> DataFrame:
     """Conforming card messages published as framed Avro; returns what the topic received.
 

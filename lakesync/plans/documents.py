@@ -103,6 +103,22 @@ def repeat_customers(docs: DataFrame) -> DataFrame:
     )
 
 
+def item_pairs(docs: DataFrame) -> DataFrame:
+    """How many documents hold both of two items: item_a, item_b (the greater id), documents.
+
+    Documents with the same transaction id are copies and count once, like an
+    item that a document lists several times.  NULL ids are ignored.  Pairs
+    are made within one document at a time and added up before the shuffle.
+    """
+    ids = F.array_sort(F.array_distinct(F.filter("items.item_id", lambda item: item.isNotNull())))
+    baskets = docs.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(F.first(ids).alias("_ids"))
+    partners = lambda item, at: F.transform(
+        F.slice("_ids", at + 2, F.size("_ids")), lambda other: F.struct(item.alias("item_a"), other.alias("item_b"))
+    )
+    pairs = baskets.select(F.inline(F.flatten(F.transform("_ids", partners))))
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("documents"))
+
+
 def _docs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_documents")
 
@@ -119,6 +135,21 @@ def customers_with_repeat_orders(spark: SparkSession, root: str) -> DataFrame:
     return repeat_customers(_docs(spark, root))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """How often two products appear in one order document, to recommend one with the other."""
+    return item_pairs(_docs(spark, root))
+
+
+ITEM_PAIRS_SQL = """
+WITH items AS (
+  SELECT DISTINCT transaction_id, i.item_id AS id
+  FROM (SELECT transaction_id, unnest(items) AS i FROM order_documents) WHERE i.item_id IS NOT NULL
+)
+SELECT a.id AS item_a, b.id AS item_b, count(*) AS documents
+FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.id < b.id
+GROUP BY ALL
+"""
+
 ADDRESS_LINES_SQL = """
 SELECT transaction_id,
        concat_ws(', ', delivery_info.address.street, delivery_info.address.city,
