@@ -194,6 +194,7 @@ def merge_statements(
     keys: Sequence[str],
     columns: Sequence[str],
     op: str = OP,
+    landed: str | None = None,
 ) -> DataFrame:
     """The four merge statements of a warehouse load, applied in order.
 
@@ -203,16 +204,19 @@ def merge_statements(
     1. append every staged ``I`` row, without looking at the key;
     2. append each staged ``U`` row whose key has no row after step 1;
     3. set the non-key columns of every row of a key with a staged ``U`` row
-       to that row's values (one of them, if tied rows differ);
+       to that row's values (if tied rows differ, the one with the latest
+       ``landed`` time, when given);
     4. remove every row of a key with a staged ``D`` row.
 
     An insert on a key already present therefore leaves two rows.
     """
     values = [c for c in columns if c not in keys]
     step1 = target.select(*columns).unionByName(staged.where(F.col(op) == INSERT).select(*columns))
-    updates = staged.where(F.col(op) == UPDATE).select(*columns)
+    updates = staged.where(F.col(op) == UPDATE)
+    latest = F.struct(*([F.col(landed).alias("_landed")] if landed else []), *values)
+    one_update = updates.groupBy(*keys).agg(F.max(latest).alias("_u")).withColumn("_hit", F.lit(True))
+    updates = updates.select(*columns)
     step2 = step1.unionByName(updates.join(step1.select(*keys), on=list(keys), how="left_anti"))
-    one_update = updates.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_u")).withColumn("_hit", F.lit(True))
     joined = step2.join(one_update, on=list(keys), how="left")
     step3 = joined.select(
         *keys,

@@ -37,6 +37,8 @@ from lakesync.operators.cdc import (
     apply_changes,
     change_summary,
     filter_after_bookmark,
+    latest_rows_per_key,
+    merge_statements,
     winners_from_summary,
     winning_changes,
 )
@@ -116,30 +118,50 @@ def read_changes(
     return rows
 
 
-def _apply(target: DataFrame, winners: DataFrame, spec: TableSpec, transform: Transform | None) -> DataFrame:
+def _to_target(rows: DataFrame, spec: TableSpec, transform: Transform | None, also: Sequence[str] = ()) -> DataFrame:
+    """Lake rows as rows of the target table, through the user's transform; ``also`` names other columns to keep."""
     if transform is not None:
-        winners = transform(winners)
-    return apply_changes(target, winners, spec.keys, spec.columns, op=spec.op)
+        rows = transform(rows)
+    missing = [c for c in (*spec.target_columns, *also) if c not in rows.columns]
+    if missing:
+        source = "the lake" if transform is None else "the transform's result"
+        raise ValueError(f"table {spec.name!r}: {source} lacks the columns {missing}; it has {rows.columns}")
+    return rows.select(*spec.target_columns, *also)
+
+
+def _merge(target: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
+    """``staged`` changes, already with the target's columns, merged into ``target`` by the table's mode."""
+    if spec.mode == "append":
+        return merge_statements(target, staged, spec.target_keys, spec.target_columns, spec.op, spec.landed)
+    return apply_changes(target, staged, spec.target_keys, spec.target_columns, op=spec.op)
 
 
 class _Batch:
     """A change batch summarised once per key, kept for the stats and the merge.
 
     The summary (one row per changed key) is persisted so the change files
-    are scanned once; a lost block is recomputed from the files.
+    are scanned once; a lost block is recomputed from the files.  In append
+    mode all rows that share a key's highest id take part, so these are
+    picked from the changes themselves.
     """
 
     def __init__(self, changes: DataFrame, spec: TableSpec):
-        self.spec = spec
+        self.spec, self.changes = spec, changes
         self.summary = change_summary(
             changes, spec.keys, spec.values, seq=spec.seq, op=spec.op, landed=spec.landed
         ).persist(StorageLevel.MEMORY_AND_DISK)
         row = self.summary.agg(F.max("_max").alias("last_id"), F.sum("_n").alias("n")).first()
         self.last_id, self.rows = row["last_id"], int(row["n"] or 0)
 
-    def winners(self) -> DataFrame:
+    def staged(self, transform: Transform | None) -> DataFrame:
+        """The deciding changes as rows of the target table, with their operation."""
         s = self.spec
-        return winners_from_summary(self.summary, s.keys, s.values, seq=s.seq, op=s.op, landed=s.landed)
+        if s.mode == "append":
+            also = [s.landed] if s.landed else []
+            rows = latest_rows_per_key(self.changes, s.keys, [*s.columns, *also], seq=s.seq, op=s.op)
+            return _to_target(rows, s, transform, [s.op, *also])
+        winners = winners_from_summary(self.summary, s.keys, s.values, seq=s.seq, op=s.op, landed=s.landed)
+        return _to_target(winners, s, transform, [s.op])
 
     def release(self) -> None:
         self.summary.unpersist()
@@ -148,7 +170,7 @@ class _Batch:
 def _commit(store, spec, merged, phase, last_id, as_of, expected, before_commit, buckets=None) -> int:
     """Write a whole new version (split by key hash when ``buckets``) and commit it."""
     if buckets:
-        paths = store.write_buckets(spec.name, merged, spec.keys, buckets)
+        paths = store.write_buckets(spec.name, merged, spec.target_keys, buckets)
     else:
         paths = [store.write(spec.name, merged)]
     if before_commit is not None:
@@ -158,8 +180,8 @@ def _commit(store, spec, merged, phase, last_id, as_of, expected, before_commit,
     )
 
 
-def _commit_changes(store, spec, head, winners, transform, last_id, as_of, before_commit, run_log=None) -> int:
-    """Merge winners into the committed table and commit the result.
+def _commit_changes(store, spec, head, staged, last_id, as_of, before_commit, run_log=None) -> int:
+    """Merge staged changes into the committed table and commit the result.
 
     A bucketed table only rewrites the buckets holding a changed key; the
     other buckets' files carry over to the new version untouched, so an
@@ -167,7 +189,7 @@ def _commit_changes(store, spec, head, winners, transform, last_id, as_of, befor
     """
     buckets = head.get("buckets")
     if not buckets:
-        merged = _apply(store.read(spec.name, head), winners, spec, transform)
+        merged = _merge(store.read(spec.name, head), staged, spec)
         paths = [store.write(spec.name, merged)]
         if before_commit is not None:
             before_commit(paths)
@@ -175,13 +197,11 @@ def _commit_changes(store, spec, head, winners, transform, last_id, as_of, befor
             spec.name, paths, "changes", last_id, as_of, expected_version=head["version"],
             schema=merged.schema, run_log=run_log,
         )
-    if transform is not None:
-        winners = transform(winners)
     # At most ``buckets`` numbers come back to the driver.
-    touched = {r[0] for r in winners.select(bucket_of(spec.keys, buckets)).distinct().collect()}
+    touched = {r[0] for r in staged.select(bucket_of(spec.target_keys, buckets)).distinct().collect()}
     old = store.read(spec.name, head, buckets=touched)
-    merged = apply_changes(old, winners, spec.keys, spec.columns, op=spec.op)
-    new_paths = store.write_buckets(spec.name, merged, spec.keys, buckets)
+    merged = _merge(old, staged, spec)
+    new_paths = store.write_buckets(spec.name, merged, spec.target_keys, buckets)
     kept = [p for p in head["paths"] if bucket_number(p) not in touched]
     replaced = [p for p in head["paths"] if bucket_number(p) in touched]
     if before_commit is not None:
@@ -210,20 +230,20 @@ def initial_load(
     A snapshot-only load commits bookmark ``'0'``.  With ``replay`` the
     snapshot and the whole log are merged in one pass and committed once,
     with the highest id read as the bookmark.  ``buckets`` splits the table
-    by key hash so later loads rewrite only the buckets they change (hooks
-    must then keep the keys).
+    by key hash so later loads rewrite only the buckets they change.
+
+    ``transform`` turns lake rows into rows of the target table, here and in
+    later loads: it gets the snapshot (unless ``snapshot_transform`` is given)
+    and the changes with their operation column, which it must keep.
     """
     head = store.head(spec.name)
-    snapshot = read_snapshot(spark, lake, spec)
-    hook = snapshot_transform or transform
-    if hook is not None:
-        snapshot = hook(snapshot)
+    snapshot = _to_target(read_snapshot(spark, lake, spec), spec, snapshot_transform or transform)
     if not replay:
         version = _commit(store, spec, snapshot, "snapshot", "0", as_of, head and head["version"], before_commit, buckets)
         return LoadResult(spec.name, version, "0", 0, "snapshot")
     batch = _Batch(read_changes(spark, lake, spec, None, as_of), spec)
     try:
-        merged = _apply(snapshot, batch.winners(), spec, transform)
+        merged = _merge(snapshot, batch.staged(transform), spec)
         last = batch.last_id if batch.last_id is not None else "0"
         version = _commit(store, spec, merged, "changes", last, as_of, head and head["version"], before_commit, buckets)
     finally:
@@ -232,11 +252,12 @@ def initial_load(
 
 
 def _head_schema(head: dict, spec: TableSpec) -> T.StructType | None:
-    """The committed table's schema when it still holds every lake column (hooks may rename)."""
+    """The committed table's schema when it still holds the lake's columns under their own names."""
     if not head.get("schema"):
         return None
     schema = T.StructType.fromJson(json.loads(head["schema"]))
-    return schema if set(spec.columns) <= set(schema.fieldNames()) else None
+    same = spec.target_columns == spec.columns and set(spec.columns) <= set(schema.fieldNames())
+    return schema if same else None
 
 
 def _periods_between(earlier: datetime, later: datetime, cadence: str) -> int:
@@ -277,7 +298,7 @@ def incremental_load(
     try:
         if batch.rows == 0:
             return LoadResult(spec.name, head["version"], head["last_id"], 0, head["phase"])
-        version = _commit_changes(store, spec, head, batch.winners(), transform, batch.last_id, as_of, before_commit)
+        version = _commit_changes(store, spec, head, batch.staged(transform), batch.last_id, as_of, before_commit)
     finally:
         batch.release()
     return LoadResult(spec.name, version, batch.last_id, batch.rows, "changes")
@@ -321,8 +342,11 @@ def replay_all(
     Reapplying changes already applied changes nothing, so the result equals
     merging the whole log into the snapshot.  The bookmark becomes the log's
     highest id.  Without ``as_of`` the table keeps the time of its last load,
-    so the next sync still reads every folder since then.
+    so the next sync still reads every folder since then.  A table in append
+    mode cannot be replayed: its inserts would be added again.
     """
+    if spec.mode == "append":
+        raise ValueError(f"table {spec.name!r} appends its inserts; replaying them would add them again")
     head = store.head(spec.name)
     if head is None:
         raise ValueError(f"table {spec.name!r} has no committed version; run initial_load first")
@@ -331,7 +355,7 @@ def replay_all(
         known = [x for x in (batch.last_id, head["last_id"]) if x is not None]
         last = max(known) if known else None
         loaded = as_of or (parse_time(head["as_of"]) if head["as_of"] else None)
-        version = _commit_changes(store, spec, head, batch.winners(), transform, last, loaded, None)
+        version = _commit_changes(store, spec, head, batch.staged(transform), last, loaded, None)
     finally:
         batch.release()
     return LoadResult(spec.name, version, last, batch.rows, "changes")
@@ -424,8 +448,11 @@ def catch_up(
     small row per run), derives the bookmarks in schedule order, keeps the
     rows each run would apply and merges them in one write.  One commit
     records the final bookmark; its ``run_log`` folder lists every run with
-    its bookmark before and after.
+    its bookmark before and after.  Tables in append mode are not supported,
+    since there the order of the runs matters.
     """
+    if spec.mode == "append":
+        raise ValueError(f"table {spec.name!r} appends its inserts; run its loads one by one")
     head = store.head(spec.name)
     if head is None:
         raise ValueError(f"table {spec.name!r} has no committed version; run initial_load first")
@@ -490,5 +517,6 @@ def catch_up(
         log_rows, "as_of timestamp, bookmark_before string, highest_read string, bookmark_after string"
     ).coalesce(1).write.json(run_log)
     winners = winning_changes(applied, spec.keys, spec.values, seq=spec.seq, op=spec.op, landed=spec.landed)
-    version = _commit_changes(store, spec, head, winners, transform, bookmark, runs[-1], None, run_log)
+    staged = _to_target(winners, spec, transform, [spec.op])
+    version = _commit_changes(store, spec, head, staged, bookmark, runs[-1], None, run_log)
     return LoadResult(spec.name, version, bookmark, -1, "changes")

@@ -14,6 +14,12 @@ class TableSpec:
     ``columns`` are the lake columns in target order, keys included.  ``seq``
     is the change log's sequence id, ``op`` its operation code and ``landed``
     the time the change file landed (its hour names the lake folder).
+
+    ``target_columns`` and ``target_keys`` name the columns of the target table
+    if they differ from the lake's; a transform given to the sync jobs must
+    then rename them.  ``mode`` says what an insert does when its key is there
+    already: ``replace`` sets the row, ``append`` adds a second one, as a
+    warehouse does that runs plain insert statements.
     """
 
     name: str
@@ -22,6 +28,9 @@ class TableSpec:
     seq: str = "TRANSACT_ID"
     op: str = "Op"
     landed: str | None = "landed_at"
+    target_columns: tuple[str, ...] | None = None
+    target_keys: tuple[str, ...] | None = None
+    mode: str = "replace"
 
     def __post_init__(self):
         if not self.keys or not self.columns:
@@ -29,6 +38,15 @@ class TableSpec:
         missing = [k for k in self.keys if k not in self.columns]
         if missing:
             raise ValueError(f"table {self.name}: keys {missing} are not among the columns")
+        if self.target_columns is None:
+            object.__setattr__(self, "target_columns", self.columns)
+        if self.target_keys is None:
+            object.__setattr__(self, "target_keys", self.keys)
+        missing = [k for k in self.target_keys if k not in self.target_columns]
+        if missing or not self.target_keys:
+            raise ValueError(f"table {self.name}: target keys {missing} are not among the target columns")
+        if self.mode not in ("replace", "append"):
+            raise ValueError(f"table {self.name}: unknown mode {self.mode!r}; expected 'replace' or 'append'")
 
     @property
     def values(self) -> tuple[str, ...]:
