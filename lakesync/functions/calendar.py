@@ -22,6 +22,19 @@ def utc_wall_clock(ts: Column | str) -> Column:
     return F.to_utc_timestamp(ts, F.current_timezone())
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The start of the UTC hour an instant falls in."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(ts) / 3600) * 3600)
+
+
+def iso_time(text: Column | str) -> Column:
+    """The instant of a UTC time written as ``yyyy-MM-ddTHH:mm:ss``; any other text gives NULL."""
+    text = F.col(text) if isinstance(text, str) else text
+    exact = text.rlike(r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z")
+    return F.when(exact, F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+
+
 def hour_folder(ts: Column | str) -> Column:
     """``yyyy/MM/dd/HH`` of the UTC hour an instant falls in."""
     return F.date_format(utc_wall_clock(ts), "yyyy/MM/dd/HH")

@@ -23,7 +23,7 @@ from lakesync.sinks.files import CSV_DIALECT
 LANDED_CUSTOMER_COLUMNS = ("CustomerId", "CustomerName", "CustomerAdd", "partition", "offset", "timestamp")
 
 
-def _start(writer, trigger_seconds: int | None, available_now: bool) -> StreamingQuery:
+def start_query(writer, trigger_seconds: int | None, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
@@ -61,7 +61,7 @@ def land_customers(
         .partitionBy("run")
         .outputMode("append")
     )
-    return _start(writer, trigger_seconds, available_now)
+    return start_query(writer, trigger_seconds, available_now)
 
 
 def flag_transactions(
@@ -101,7 +101,7 @@ def stream_fraud_flags(
     writer = flags.writeStream.format(sink_format).option("path", sink).option("checkpointLocation", checkpoint)
     if sink_format == "csv":
         writer = writer.options(**CSV_DIALECT)
-    return _start(writer.outputMode("append"), trigger_seconds, available_now)
+    return start_query(writer.outputMode("append"), trigger_seconds, available_now)
 
 
 def flag_schema(columns: Sequence[str] = FLAG_COLUMNS) -> T.StructType:
@@ -148,4 +148,4 @@ def auto_ingest(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _start(writer, trigger_seconds, available_now)
+    return start_query(writer, trigger_seconds, available_now)
