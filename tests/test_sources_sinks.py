@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import types as T
 
-from lakesync.sinks.files import overwrite_parquet, write_csv
+from lakesync.sinks.files import finish_overwrite, overwrite_parquet, write_csv
 from lakesync.sources.files import scan_csv, scan_existing_paths, scan_json_arrays
 
 
@@ -41,3 +43,32 @@ def test_overwrite_computed_from_old_contents(spark, workdir):
     out = overwrite_parquet(spark, path, lambda old: old.selectExpr("n * 10 AS n"))
     assert sorted(r.n for r in out.collect()) == [10, 20]
     assert sorted(r.n for r in spark.read.parquet(path).collect()) == [10, 20]
+
+
+def test_stopped_overwrite_is_finished_by_the_next_run(spark, workdir, monkeypatch):
+    path = os.path.join(workdir, "table")
+    rows = lambda: sorted(r.n for r in spark.read.parquet(path).collect())
+    spark.createDataFrame([(1,), (2,)], "n int").write.parquet(path)
+
+    # Stopped while the new table is made: the old one stays.
+    with pytest.raises(Exception, match="stopped"):
+        overwrite_parquet(spark, path, lambda old: old.selectExpr("if(n = 2, raise_error('stopped'), n) AS n"))
+    assert not finish_overwrite(spark, path) and rows() == [1, 2]
+
+    # Stopped in the final write, with the target already empty.
+    table = type(spark.range(1).write)
+    with monkeypatch.context() as patch:
+        mode = table.mode
+
+        def stop(writer, name):
+            if name == "overwrite":
+                mode(spark.createDataFrame([], "n int").write, "overwrite").parquet(path)
+                raise InterruptedError
+            return mode(writer, name)
+
+        patch.setattr(table, "mode", stop)
+        with pytest.raises(InterruptedError):
+            overwrite_parquet(spark, path, lambda old: old.selectExpr("n * 10 AS n"))
+    assert rows() == []
+    overwrite_parquet(spark, path, lambda old: old.selectExpr("n + 1 AS n"))
+    assert rows() == [11, 21] and not finish_overwrite(spark, path)
