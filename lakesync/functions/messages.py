@@ -47,6 +47,15 @@ def json_object(text: Column | str) -> Column:
     return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
+def quoted_numbers(text: Column | str) -> Column:
+    """A valid JSON object with the numbers in its fields as strings, so that their text stays as written."""
+    # Every string is matched whole, with its colon if it is a name and the number that follows.  The mark
+    # cannot occur in JSON; two in a row stand where no number followed.
+    token = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*:\s*)?+)(-?[0-9][-+.0-9eE]*+)?+'
+    marked = F.regexp_replace(_col(text), token, "$1\u0001$2\u0001")
+    return F.translate(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), "\u0001", '"')
+
+
 def field_text(obj: Column, name: str) -> Column:
     """A top-level field as text: a string's text, any other value's JSON text."""
     return F.try_variant_get(obj, f"$.{name}", "string")

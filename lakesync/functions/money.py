@@ -16,7 +16,9 @@ def price_from_text(text: Column | str, precision: int = 10) -> Column:
 
     Text that is not a number gives NULL.
     """
-    exact = _col(text).try_cast(DecimalType(38, 10))
+    # The third decimal decides; cutting the others keeps a long text from being rounded twice.
+    short = F.regexp_replace(_col(text), r"^(\s*[-+]?\d*\.\d{3})\d+(\s*)$", "$1$2")
+    exact = short.try_cast(DecimalType(38, 10))
     return F.round(exact, 2).cast(DecimalType(precision, 2))
 
 

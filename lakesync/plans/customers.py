@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.functions.messages import embedded_json, field_text, json_object, value_text
+from lakesync.functions.messages import embedded_json, field_text, json_object, quoted_numbers, value_text
 from lakesync.plans.current import current_customers
 from lakesync.plans.tables import read_table
 
@@ -21,11 +21,13 @@ CUSTOMER_FIELDS = ("CustomerId", "CustomerName", "CustomerAdd")
 def parse_customers(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per message: ``keep`` columns plus CustomerId, CustomerName, CustomerAdd.
 
-    A number gives its JSON text, without needless zeros at the end: ``1.50`` gives ``1.5``.
+    A number gives its JSON text as written: ``1.50`` stays ``1.50``.
     """
     text = embedded_json(value_text("value"))
     # The object only says whether the text is valid: it would turn the number 7.0 into 7.
-    fields = F.from_json(F.when(json_object(text).isNotNull(), text), ", ".join(f"{f} string" for f in CUSTOMER_FIELDS))
+    number = r'"(' + "|".join(CUSTOMER_FIELDS) + r')"\s*:\s*-?[0-9]'
+    exact = F.when(text.rlike(number), quoted_numbers(text)).otherwise(text)
+    fields = F.from_json(F.when(json_object(text).isNotNull(), exact), ", ".join(f"{f} string" for f in CUSTOMER_FIELDS))
     return messages.select(*keep, fields.alias("_fields")).select(*keep, *[f"_fields.{f}" for f in CUSTOMER_FIELDS])
 
 

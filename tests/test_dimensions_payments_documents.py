@@ -114,3 +114,9 @@ def test_null_store_name_fails_clearly(spark):
     existing = spark.createDataFrame([], "STOREID string, STORENAME string, STOREADD string")
     with pytest.raises(Exception, match="without a key"):
         dimensions.new_stores(feed, existing).collect()
+
+
+def test_long_prices_are_rounded_once(spark):
+    prices = {"4.594999999999999": "4.59", "4.595": "4.60", " 4.5949999999999999999999999 ": "4.59", "-4.5950000001": "-4.60", ".005": "0.01", "1.23456e3": "1234.56", "4.59.1": None}
+    df = spark.createDataFrame([(p,) for p in prices], "p string")
+    assert [str(r[0]) if r[0] is not None else None for r in df.select(price_from_text("p")).collect()] == list(prices.values())

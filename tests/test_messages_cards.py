@@ -46,6 +46,20 @@ def test_customer_numbers_keep_their_text(spark):
     assert second.CustomerId is None
 
 
+def test_odd_numbers_and_texts_stay_as_written(spark):
+    """Made-up messages in which numbers and texts could be taken for each other."""
+    long = "0.12345678901234567890123"
+    cases = {
+        '{"CustomerId": 1.50, "CustomerName": 1e3, "CustomerAdd": %s}' % long: ("1.50", "1e3", long),
+        '{"CustomerId":-0.0,"CustomerName":": 1.50","CustomerAdd":"a\\"b\\": 2.50"}': ("-0.0", ": 1.50", 'a"b": 2.50'),
+        '{"x": {"CustomerId": 2.50}, "CustomerId": "1.50", "CustomerName": "\\\\", "CustomerAdd": 12E+2}': ("1.50", "\\", "12E+2"),
+        '{"CustomerId": 7, "CustomerName": "%s", "CustomerAdd": "\\u00e9"}' % ("\\n" * 20_000): ("7", "\n" * 20_000, "é"),
+        '{"CustomerId": 01.5}': (None, None, None),
+    }
+    found = customers.parse_customers(_msgs(spark, list(cases))).orderBy("offset").collect()
+    assert [(r.CustomerId, r.CustomerName, r.CustomerAdd) for r in found] == list(cases.values())
+
+
 def test_card_conformance_and_flags(spark):
     import json
 
