@@ -178,11 +178,13 @@ def learn_from_labelled(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 def keep_identified(docs: DataFrame, least: float = 0.3) -> DataFrame:
     """Drop documents whose language is unknown or scores below ``least``; set ``lang`` of the others.
 
-    Learns from the labelled part of ``docs`` itself.
+    Learns from the labelled part of ``docs`` itself.  All other columns stay,
+    whatever their names.
     """
-    found = identify_languages(docs, *learn_from_labelled(docs))
+    own = {name: f"_own_{i}" for i, name in enumerate(docs.columns) if name != "text"}
+    found = identify_languages(docs.withColumnsRenamed(own), *learn_from_labelled(docs))
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
-    return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return kept.select(*[F.col("lang_pred" if name == "lang" else own.get(name, name)).alias(name) for name in docs.columns])
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

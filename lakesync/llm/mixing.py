@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.llm.selection import sized
+from lakesync.session import scratch_dir
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 10_000
@@ -96,7 +97,7 @@ def draw_slots(sources: DataFrame, seed: int = 0) -> DataFrame:
     )
     per_shard = expected.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
     # Draw r of a shard falls to the source whose stretch of the remaining fractions holds it.
-    scale = F.col("rest_all") / F.sum("rest").over(Window.partitionBy("shard"))
+    scale = F.col("rest_all") / F.nullif(F.sum("rest").over(Window.partitionBy("shard")), F.lit(0.0))
     draws = F.when(F.col("rest_all") >= 1, F.sequence(F.lit(1), F.col("rest_all").cast("int"))).otherwise(F.array().cast("array<int>"))
     point = lambda r: unit(F.lit(seed), F.col("shard"), r) * F.col("rest_all")
     held = lambda r: (point(r) >= F.col("from")) & (point(r) < F.col("to"))
@@ -178,13 +179,18 @@ def repeat_by_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix as whole documents: each appears as often as the mix takes its words.
 
     A document taken one and a half times appears once or twice, by a hash of
-    its id, so that sources keep their targets.  Repeated rows keep their doc_id.
+    its row, so that sources keep their targets.  Repeated rows keep their
+    doc_id; rows without one and rows that share one are mixed like any others.
     """
-    taken = mix_documents(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), seed)
-    times = F.floor(F.col("taken") / F.col("size") + unit(F.lit(seed), "doc_id")).cast("int")
-    wanted = taken.where("taken > 0").groupBy("doc_id").agg(F.max(times).alias("_times")).where("_times > 0")
-    repeated = docs.join(sized(wanted), "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times")))
-    return repeated.select(*docs.columns)
+    # Rows are told apart by a number of their own, which must not change when a task is repeated.
+    path = scratch_dir(docs.sparkSession, "mixed-rows")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    taken = mix_documents(rows.select(F.col("row").alias("doc_id"), "doc.source", word_count(F.col("doc.text")).alias("size")), seed)
+    times = F.floor(F.try_divide("taken", "size") + unit(F.lit(seed), "doc_id")).cast("int")
+    wanted = taken.where("taken > 0").select(F.col("doc_id").alias("row"), times.alias("times")).where("times > 0")
+    repeated = rows.join(sized(wanted), "row").withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
+    return repeated.select("doc.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -20,9 +20,11 @@ from lakesync.llm.arrow import text_bytes, with_columns
 from lakesync.llm.words import WordHasher, mix
 
 CELLS = 1 << 18
-#: Training takes at most this many labelled and as many unlabelled documents.
+#: Training takes at most this many labelled documents.
 SAMPLE = 4_000
-ROUNDS = 4
+#: In each round a model labels this many documents for the other one; every round reads the whole corpus.
+SHARED = 1_000
+ROUNDS = 2
 #: Letters, digits and symbols of a text; words are left to the hashes of whole words.
 SHAPES = bytes(0x41 if 0x41 <= b <= 0x5A else 0x61 if 0x61 <= b <= 0x7A or b >= 0x80 else 0x30 if 0x30 <= b <= 0x39 else b for b in range(256))
 PAGE_FIELDS = ("source", "lang")
@@ -111,77 +113,97 @@ def fit_logistic(features: Features, good: np.ndarray, steps: int = 150, ridge:
     return weights
 
 
-def co_train(views: tuple[Features, Features], good: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Train both views; ``good`` is 1, 0 or NaN where unknown.  Returns their weights and the combination.
-
-    A third of the labelled rows is set aside to calibrate.  In every round
-    each model hands the other its surest tenth of the unlabelled rows, good
-    and bad in the proportion of the labels.
-    """
-    known = np.flatnonzero(~np.isnan(good))
-    aside = known[::3]
-    train = [np.where(np.isin(np.arange(len(good)), aside), np.nan, good) for _ in views]
-    open_rows = np.isnan(good)
-    rate = good[known].mean()
-    for turn in range(rounds + 1):
-        models = []
-        for view, labels in zip(views, train):
-            rows = np.flatnonzero(~np.isnan(labels))
-            models.append(fit_logistic(view.take(rows), labels[rows]))
-        logits = [view.sums(model) + model[-1] for view, model in zip(views, models)]
-        if turn == rounds:
-            break
-        for giver, taker in ((0, 1), (1, 0)):
-            rows = np.flatnonzero(open_rows & np.isnan(train[taker]))
-            order = rows[np.argsort(logits[giver][rows], kind="stable")]
-            share = len(order) // 10
-            bad = int(share * (1 - rate))
-            train[taker][order[:bad]] = 0
-            train[taker][order[len(order) - (share - bad) :]] = 1
-    # Platt scaling of both views together: Newton steps on three weights.
-    x = np.column_stack([np.ones(len(aside)), *(logit[aside] for logit in logits)])
+def calibrate(logits: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """Platt scaling of both views together: bias and a weight for each, by Newton steps."""
+    x = np.column_stack([np.ones(len(good)), *logits])
     blend = np.array([0.0, 0.5, 0.5])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ blend, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3)
-        blend += np.linalg.solve(curve, x.T @ (good[aside] - p) - 0.1 * (blend - [0, 0.5, 0.5]))
-    return models[0], models[1], blend
-
-
-def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Train on documents (doc_id, text, source, lang) and labels (doc_id, good); None without labels of both kinds."""
-    rank = F.xxhash64("doc_id")
-    labelled = docs.join(labels.where(F.col("good").isNotNull()), "doc_id").orderBy(rank).limit(SAMPLE)
-    others = docs.join(labels, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int")).orderBy(rank).limit(SAMPLE)
-    hasher = WordHasher()
-    views, good = None, []
-    for sample in (labelled, others):
-        rows = sample.select("doc_id", "text", *PAGE_FIELDS, "good")
-        for batch in rows.toArrow().to_batches(max_chunksize=500):
-            found = extract_features(batch, hasher)
-            views = found if views is None else tuple(a + b for a, b in zip(views, found))
-            good += batch.column("good").to_pylist()
-    good = np.array(good, float)
-    return co_train(views, good) if {0, 1} <= set(good.tolist()) else None
+        blend += np.linalg.solve(curve, x.T @ (good - p) - 0.1 * (blend - [0, 0.5, 0.5]))
+    return blend
 
 
-def score_quality(docs: DataFrame, models: tuple[np.ndarray, np.ndarray, np.ndarray] | None) -> DataFrame:
-    """Add ``quality``, the probability that a document is good, from both views; 0.5 without a model."""
+def fetch_features(docs: DataFrame, chosen: DataFrame) -> tuple[tuple[Features, Features], np.ndarray]:
+    """Both views and the labels of ``chosen`` documents (doc_id, good), whose number is bounded."""
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("text", *PAGE_FIELDS, "good")
+    hasher, good = WordHasher(), []
+    views = tuple(Features(np.empty(0, np.int64), np.zeros(1, np.int64)) for _ in range(2))
+    for batch in rows.toArrow().to_batches(max_chunksize=500):
+        views = tuple(a + b for a, b in zip(views, extract_features(batch, hasher)))
+        good += batch.column("good").to_pylist()
+    return views, np.array(good, float)
+
+
+def score_views(docs: DataFrame, models: list[np.ndarray]) -> DataFrame:
+    """Add ``text_logit`` and ``page_logit``, how sure each view's model is that a document is good."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def make():
         hasher = WordHasher()
+        return lambda batch: [view.sums(model) + model[-1] for view, model in zip(extract_features(batch, hasher), shared.value)]
+
+    return with_columns(docs, "text_logit double, page_logit double", make)
 
-        def score(batch: pa.RecordBatch) -> list:
-            if shared.value is None:
-                return [np.full(batch.num_rows, 0.5)]
-            *weights, blend = shared.value
-            logits = [view.sums(model) + model[-1] for view, model in zip(extract_features(batch, hasher), weights)]
-            return [1 / (1 + np.exp(-np.clip(blend[0] + blend[1] * logits[0] + blend[2] * logits[1], -30, 30)))]
 
-        return score
+def surest(scores: DataFrame, logit: str, count: int, rate: float) -> DataFrame:
+    """The ``count`` documents that one view is surest of, good and bad in the proportion ``rate``, as labels."""
+    bad = int(count * (1 - rate))
+    ends = ((F.col(logit), bad, 0), (-F.col(logit), count - bad, 1))
+    first, last = (
+        scores.orderBy(order, F.xxhash64("doc_id")).limit(n).select("doc_id", F.lit(good).alias("good")) for order, n, good in ends
+    )
+    return first.union(last)
 
-    return with_columns(docs, "quality double", make)
+
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sample: int = SAMPLE, shared: int = SHARED
+) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Train on documents (doc_id, text, source, lang) and labels (doc_id, good); None without labels of both kinds.
+
+    At most ``sample`` labelled documents are used, a third of them to
+    calibrate.  In every round both models score the whole corpus, and each
+    hands the other the ``shared`` unlabelled documents that it is surest of
+    (a tenth of them at most).  Rows without a doc_id or a label are not
+    trained on; a NULL text counts as empty.
+    """
+    labels = labels.where(F.col("good").isNotNull()).select("doc_id", "good")
+    docs = docs.select("doc_id", "text", *PAGE_FIELDS)
+    # Ids are chosen before any text is touched.
+    chosen = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(sample)
+    views, good = fetch_features(docs, chosen)
+    if not {0, 1} <= set(good.tolist()):
+        return None
+    aside = np.arange(len(good)) % 3 == 0
+    train, aside = np.flatnonzero(~aside), np.flatnonzero(aside)
+    data = [(view.take(train), good[train]) for view in views]
+    given = [None, None]
+    for turn in range(rounds + 1):
+        models = []
+        for (view, own), more in zip(data, given):
+            models.append(fit_logistic(view, own) if more is None else fit_logistic(view + more[0], np.append(own, more[1])))
+        if turn == rounds:
+            break
+        # Copies get equal scores; one of them is enough to learn from.
+        scores = score_views(docs, models).select("doc_id", "text_logit", "page_logit").join(labels, "doc_id", "left_anti")
+        scores = scores.dropDuplicates(["text_logit", "page_logit"]).checkpoint()
+        count = min(shared, scores.count() // 10)
+        for taker, logit in ((1, "text_logit"), (0, "page_logit")):
+            found, known = fetch_features(docs, surest(scores, logit, count, good.mean()))
+            given[taker] = (found[taker], known)
+    logits = [view.take(aside).sums(model) + model[-1] for view, model in zip(views, models)]
+    return *models, calibrate(logits, good[aside])
+
+
+def score_quality(docs: DataFrame, models: tuple[np.ndarray, np.ndarray, np.ndarray] | None) -> DataFrame:
+    """Add ``quality``, the probability that a document is good, from both views; 0.5 without a model."""
+    if models is None:
+        return docs.withColumn("quality", F.lit(0.5))
+    *views, blend = models
+    names = docs.columns
+    value = F.lit(float(blend[0])) + float(blend[1]) * F.col("text_logit") + float(blend[2]) * F.col("page_logit")
+    scored = score_views(docs, views).withColumn("quality", 1 / (1 + F.exp(-F.greatest(F.least(value, F.lit(30.0)), F.lit(-30.0)))))
+    return scored.select(*[c for c in names if c != "quality"], "quality")
 
 
 def document_quality(spark: SparkSession, root: str, least: float = 0.5) -> DataFrame:

@@ -66,9 +66,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     that a repeated task finds the same number at the same row.
     """
     rows = rows.drop("shard", "slot")
-    columns = rows.columns
     path = scratch_dir(rows.sparkSession, "numbered-rows")
-    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows.select(F.struct("*").alias("_columns"), F.monotonically_increasing_id().alias("_row")).write.parquet(path)
     numbered = rows.sparkSession.read.parquet(path)
     total = numbered.count()
     parts = max(1, math.isqrt(total))
@@ -101,7 +100,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     size = F.lit(total // shards) + (shard < total % shards).cast("long")
     place = F.col("_cell") % cells
     first = place * F.floor(size / cells) + F.least(place, size % cells)
-    return placed.select(*columns, shard.cast("int").alias("shard"), (first + F.col("_rank") - 1).cast("long").alias("slot"))
+    return placed.select("_columns.*", shard.cast("int").alias("shard"), (first + F.col("_rank") - 1).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
