@@ -58,21 +58,23 @@ def _require_key(df: DataFrame, key: str, what: str) -> DataFrame:
     )
 
 
-def new_stores(feed: DataFrame, stores: DataFrame) -> DataFrame:
-    """Stores of the export not yet in the table, one per key.
+def new_stores(feed: DataFrame, stores: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Stores of the export not yet in the table, one per key, or one per line without ``dedupe``.
 
     When different stores share a key, the smaller (name, address) wins.  A
     line with a NULL store name or address has no key and fails the job.
     """
-    staged = _require_key(store_keys(feed), "storeid", "export store").select(
+    lines = store_keys(feed) if dedupe else keyed_feed(feed)
+    staged = _require_key(lines, "storeid", "export store").select(
         F.col("storeid").alias("STOREID"), F.col("storename").alias("STORENAME"), F.col("storeaddress").alias("STOREADD")
     )
-    staged = one_per_key(staged, ["STOREID"], ["STORENAME", "STOREADD"])
+    if dedupe:
+        staged = one_per_key(staged, ["STOREID"], ["STORENAME", "STOREADD"])
     return insert_if_absent(stores, staged, ["STOREID"]).select(*STORE_COLUMNS)
 
 
-def new_products(feed: DataFrame, products: DataFrame) -> DataFrame:
-    """Products of the export not yet in the table, one per key, price to cents."""
+def new_products(feed: DataFrame, products: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Products of the export not yet in the table, one per key (per line without ``dedupe``), price to cents."""
     staged = _require_key(keyed_feed(feed), "productid", "export product").select(
         F.col("productid").alias("PRODUCTID"),
         F.col("productname").alias("PRODUCTNAME"),
@@ -80,7 +82,8 @@ def new_products(feed: DataFrame, products: DataFrame) -> DataFrame:
         F.col("storeid").alias("STOREID"),
         price_from_text(F.col("productprice").cast("string")).alias("PRODUCTPRICE"),
     )
-    staged = one_per_key(staged, ["PRODUCTID"], ["PRODUCTPRICE"])
+    if dedupe:
+        staged = one_per_key(staged, ["PRODUCTID"], ["PRODUCTPRICE"])
     return insert_if_absent(products, staged, ["PRODUCTID"]).select(*PRODUCT_COLUMNS)
 
 
@@ -101,22 +104,32 @@ def read_export(spark: SparkSession, paths) -> DataFrame:
     return scan_csv(spark, paths, infer_types=False)
 
 
-def load_store_dimension(spark: SparkSession, store: TableStore, table: str, export_paths) -> int | None:
-    """Insert the export's new stores into ``table``; returns the new version, None if nothing was new."""
-    new = new_stores(read_export(spark, export_paths), store.read(table))
+def load_store_dimension(spark: SparkSession, store: TableStore, table: str, export_paths, dedupe: bool = True) -> int | None:
+    """Insert the export's new stores into ``table``; returns the new version, None if nothing was new.
+
+    Without ``dedupe`` every line of a new store adds a row, as a plain
+    insert from a staging table does.
+    """
+    new = new_stores(read_export(spark, export_paths), store.read(table), dedupe)
     if new.isEmpty():
         return None
     return store.append(table, new)
 
 
-def load_product_dimension(spark: SparkSession, store: TableStore, table: str, export_paths) -> int | None:
+def load_product_dimension(spark: SparkSession, store: TableStore, table: str, export_paths, dedupe: bool = True) -> int | None:
     """Insert the export's new products into ``table``; existing products keep row and price."""
-    new = new_products(read_export(spark, export_paths), store.read(table))
+    new = new_products(read_export(spark, export_paths), store.read(table), dedupe)
     if new.isEmpty():
         return None
     return store.append(table, new)
 
 
+def rows_added(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Keys that ``after`` has and ``before`` lacks, with their number of rows: key_value, rows_added."""
+    new = insert_if_absent(before, after.select(key), [key])
+    return new.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("rows_added"))
+
+
 def export_store_keys(spark: SparkSession, root: str) -> DataFrame:
     return store_keys(read_table(spark, root, "catalog_feed"))
 
@@ -142,6 +155,17 @@ SELECT productname, productCategory, storename, storeaddress,
 FROM (SELECT DISTINCT productname, productCategory, storename, storeaddress FROM catalog_feed)
 """
 
+# New keys of an export whose every line is inserted, with their number of lines.
+EVERY_LINE_SQL = """
+WITH s AS (SELECT *, substr(sha256(storename || storeaddress), 1, 10) AS storeid FROM catalog_feed),
+p AS (SELECT *, substr(sha256(productname || coalesce(productCategory, 'null') || storeid), 1, 10) AS productid FROM s)
+SELECT 'store' AS table_name, storeid AS key_value, count(*) AS rows_added FROM p
+WHERE storeid NOT IN (SELECT STOREID FROM store_snapshot) GROUP BY ALL
+UNION ALL
+SELECT 'product', productid, count(*) FROM p
+WHERE productid NOT IN (SELECT PRODUCTID FROM product_snapshot) GROUP BY ALL
+"""
+
 PRICE_CONFLICTS_SQL = """
 WITH f AS (
   SELECT DISTINCT

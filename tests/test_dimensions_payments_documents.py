@@ -120,3 +120,15 @@ def test_long_prices_are_rounded_once(spark):
     prices = {"4.594999999999999": "4.59", "4.595": "4.60", " 4.5949999999999999999999999 ": "4.59", "-4.5950000001": "-4.60", ".005": "0.01", "1.23456e3": "1234.56", "4.59.1": None}
     df = spark.createDataFrame([(p,) for p in prices], "p string")
     assert [str(r[0]) if r[0] is not None else None for r in df.select(price_from_text("p")).collect()] == list(prices.values())
+
+
+def test_every_line_adds_a_row_without_dedupe(spark, sf001):
+    from lakesync.plans import dimensions
+    from tests.oracle import assert_same, duck
+
+    feed, stores, products = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("catalog_feed", "store_snapshot", "product_snapshot"))
+    added = [
+        dimensions.rows_added(old, old.unionByName(new(feed, old, dedupe=False)), key).selectExpr(f"'{name}' AS table_name", "*")
+        for name, key, old, new in (("store", "STOREID", stores, dimensions.new_stores), ("product", "PRODUCTID", products, dimensions.new_products))
+    ]
+    assert_same(added[0].unionByName(added[1]), duck(sf001), dimensions.EVERY_LINE_SQL)

@@ -121,3 +121,18 @@ def test_publish_can_fail_on_a_bad_line(spark):
     assert none.count() == 0
     with pytest.raises(Exception, match="does not conform"):
         strict.collect()
+
+
+def test_old_and_new_card_records_read_together(spark, workdir):
+    import json
+
+    # Card records made up for the test: old, new, with the new field NULL or of a wrong type, and no record.
+    lines = [_card(), _card(somenewRecord="n"), _card(somenewRecord=None), _card(somenewRecord=5, creditLimit="10"), ["no record"]]
+    values = [json.dumps(line) for line in lines] + ["not json"]
+    _msgs(spark, values).write.parquet(f"{workdir}/card_messages.parquet")
+    found = cards.evolved_card_records(spark, workdir).orderBy("offset").collect()
+    assert [r.somenewRecord for r in found] == [None, "n", None, None]
+    for row, line in zip(found, lines):
+        for name, kind in cards.CARD_FIELDS:
+            wrong = name == "creditLimit" and line[name] == "10"
+            assert row[name] == (None if wrong else line[name]), name
