@@ -65,35 +65,6 @@ def _field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}", "variant")
 
 
-def json_type(obj: Column, name: str) -> Column:
-    """JSON type of a top-level field: STRING, BOOLEAN, a number type, NULL when absent or null."""
-    return F.schema_of_variant(_field(obj, name))
-
-
-def typed_field(obj: Column, name: str, kind: str) -> Column:
-    """A top-level field kept only when its JSON type fits ``kind``.
-
-    ``kind`` is ``string``, ``float``, ``double`` or ``boolean``.  Absent,
-    null and wrongly typed fields are NULL: a quoted number is not a number.
-    Numbers become the nearest value of the target type (parsed from their
-    decimal text, so there is no double rounding).
-    """
-    t = json_type(obj, name)
-    if kind == "string":
-        return F.when(t == "STRING", F.try_variant_get(obj, f"$.{name}", "string"))
-    if kind in ("float", "double"):
-        is_number = t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
-        return F.when(is_number, F.try_variant_get(obj, f"$.{name}", "string").cast(kind))
-    if kind == "boolean":
-        return F.when(t == "BOOLEAN", F.try_variant_get(obj, f"$.{name}", "boolean"))
-    raise ValueError(f"unsupported field kind {kind!r}")
-
-
-def typed_fields(obj: Column, fields: Sequence[tuple[str, str]]) -> list[Column]:
-    """``typed_field`` for each (name, kind), aliased by name."""
-    return [typed_field(obj, name, kind).alias(name) for name, kind in fields]
-
-
 def _typed_value(v: Column, kind: str) -> Column:
     t = F.schema_of_variant(v)
     if kind == "string":

@@ -40,18 +40,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A Parquet file, folder or glob."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
-def scan_parquet_multi(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """Several Parquet paths as one table (a ``UNION ALL``; duplicates kept)."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
-
-
 def scan_existing_paths(
     spark: SparkSession, patterns: Sequence[str], schema: StructType, file_glob: str | None = None
 ) -> DataFrame:
@@ -114,9 +102,3 @@ def scan_json_arrays(spark: SparkSession, path: str | Sequence[str], schema: Str
         reader = reader.schema(schema)
     paths = [path] if isinstance(path, str) else list(path)
     return reader.json(paths)
-
-
-def scan_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One row per line, in a string column ``value``."""
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths)
