@@ -6,8 +6,8 @@ chain of the next content words, and the set of these chains is the
 fingerprint: it follows the prose of a page and ignores what surrounds it.
 
 Two fingerprints are compared by Jaccard similarity.  Sets whose sizes differ
-too much cannot be similar, so fingerprints fall into classes of set size,
-and only neighbouring classes are compared.
+too much cannot be similar, so each fingerprint comes with the class of its set
+size: similar ones lie in the same or in neighbouring classes.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ ANCHORS = (
 ).split()
 CHAIN = 3
 SIMILAR = 0.8
-#: Pairs whose set sizes alone keep them below this similarity are not compared.
-LEAST = 0.05
 COLUMNS = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double, size_class int"
@@ -82,12 +80,10 @@ def size_class(size: int, similar: float = SIMILAR) -> int:
     return int(math.log(size, 1 / similar)) + 1 if size else 0
 
 
-def jaccard(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
-    """Jaccard similarity of two sorted sets; 0 without a comparison if the sizes keep it below ``least``."""
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two sorted sets; two empty sets are equal."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
-        return 0.0
     both = np.concatenate([a, b])
     both.sort()
     shared = int(np.count_nonzero(both[1:] == both[:-1]))
@@ -148,7 +144,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             found = [
                 (
                     rows[i][0], len(texts[i]), hashlib.sha256(edited[i]).hexdigest(), as_text(own[i]), as_text(changed[i]),
-                    jaccard(own[i], changed[i], LEAST), jaccard(own[i], own[i + 1], LEAST), size_class(len(own[i])),
+                    jaccard(own[i], changed[i]), jaccard(own[i], own[i + 1]), size_class(len(own[i])),
                 )
                 for i in range(len(edited))
                 if not rows[i][2]

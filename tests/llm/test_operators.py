@@ -168,6 +168,11 @@ def test_edited_texts_follow_the_next_document(docs, empty):
         half = len(text) // 2
         edited = text[: len(text) - half] + texts[(doc + 1) % len(texts)][:half]
         assert found[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        own, changed, following = (
+            set(re.findall("." * 8, text)) for text in (found[doc].fingerprint, found[doc].edited_fingerprint, found[(doc + 1) % len(texts)].fingerprint)
+        )
+        for likeness, other in ((found[doc].near_edited, changed), (found[doc].near_next, following)):
+            assert likeness == (len(own & other) / len(own | other) if own | other else 1)
     assert spot_signatures.compare_with_edits(empty).count() == 0
 
 
