@@ -1,11 +1,17 @@
-"""Find license notices in documents.
+"""Find licenses in documents, by their notices, titles and texts.
 
-Texts and notices are cut into two-word shingles, and windows of two
-neighbouring shingles slide over both.  The least and the greatest shingle
-hash of a window make up its MinHash band.  Wherever a text holds three words
-of a notice in a row, a window of each is equal and the bands meet with
-certainty, so any notice kept at least that well is retrieved.  A retrieved
-notice counts if enough of its shingles lie in the text around the window.
+Texts and notices are cut into shingles of two words, and windows of eight
+shingles over both.  A text's windows overlap by half; a notice has one at
+every shingle.  Eight MinHash values of a window, in four bands of two,
+retrieve the notices.  Twelve words of a notice in a row hold a whole window of
+the text, which meets its equal with certainty; a window with one word changed
+still meets it five times in six, and a license text has dozens of windows.
+Notices below twelve words are retrieved by windows of two shingles, where the
+least and the greatest hash are the whole window.
+
+A retrieved notice counts if the text around the window contains its
+shingles: all of a short notice, most of a long one.  Licenses share much
+wording, so at each place only the closest one counts.
 
 All work is done by Spark's own functions, without Python in the tasks.
 """
@@ -14,26 +20,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Usual short notices, and the sentences that begin full license texts.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
-    "proprietary": ["All rights reserved"],
-}
-CONTAINED = 0.85
+from lakesync.llm.license_texts import license_notices
+
+CONTAINED = 0.8
+#: Shingles from one window of a text to the next; a window has twice as many.
+STEP = 4
+BANDS = 4
+#: Notices with fewer shingles are short.
+LONG_NOTICE = 3 * STEP - 1
+#: Each mask puts the shingle hashes in another order, whose least one is a MinHash value.
+MASKS = np.random.default_rng(0).integers(-(1 << 63), (1 << 63) - 1, 2 * BANDS).tolist()
 
 
 def with_shingles(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``shingles``: hashes of all pairs of neighbouring words, A-Z lower-cased; empty for NULL.
+    """Replace ``text`` by ``shingles``: hashes of all pairs of neighbouring words, lower-cased; empty for NULL.
 
     Each step is a column of its own, so that Spark computes it once.
     """
@@ -42,59 +46,88 @@ def with_shingles(texts: DataFrame) -> DataFrame:
     # The last word has no next one.
     pairs = F.zip_with("words", following, lambda a, b: F.xxhash64(a, b))
     return (
-        texts.withColumn("words", split)
+        texts.withColumn("words", F.array_remove(split, ""))
         .withColumn("pairs", pairs)
-        .withColumn("shingles", F.slice("pairs", 1, F.size("pairs") - 1))
+        .withColumn("shingles", F.slice("pairs", 1, F.greatest(F.size("pairs") - 1, F.lit(0))))
         .drop("text", "words", "pairs")
     )
 
 
-def window_keys(shingles: Column) -> Column:
-    """The band of every window of two shingles: its least and its greatest hash together.
-
-    The last shingle is a window of its own, so there are as many windows as shingles.
-    """
+def short_keys(shingles: Column) -> Column:
+    """A key for each window of two shingles; the last shingle is a window of its own."""
     following = F.slice(shingles, 2, F.size(shingles) + 1)
     return F.zip_with(shingles, following, lambda a, b: F.xxhash64(F.least(a, b), F.greatest(a, b)))
 
 
-def notice_table(spark: SparkSession, notices: Mapping[str, list[str]]) -> DataFrame:
-    """The notices with their shingles: license, notice."""
-    rows = [(name, text) for name, texts in notices.items() for text in texts]
-    table = spark.createDataFrame(rows, "license string, text string")
-    return with_shingles(table).withColumnRenamed("shingles", "notice")
-
+def with_long_keys(texts: DataFrame) -> DataFrame:
+    """Add ``long_keys``: the ``BANDS`` keys of each window of ``2 * STEP`` shingles, beginning at every ``STEP``-th."""
+    whole = F.floor(F.size("shingles") / STEP).cast("int")
+    steps = F.transform(F.sequence(F.lit(0), whole), lambda i: F.slice("shingles", i * STEP + 1, STEP))
+    least = lambda step, mask: F.array_min(F.transform(step, lambda s: s.bitwiseXOR(F.lit(mask))))
+    both = lambda a, b, k: F.least(F.get(a, F.lit(k)), F.get(b, F.lit(k)))
+    bands = lambda a, b: F.array(*[F.xxhash64(F.lit(k), both(a, b, 2 * k), both(a, b, 2 * k + 1)) for k in range(BANDS)])
+    windows = F.zip_with("least", F.slice("least", 2, F.size("least")), bands)
+    return (
+        texts.withColumn("least", F.transform(steps, lambda step: F.array(*[least(step, mask) for mask in MASKS])))
+        .withColumn("long_keys", F.flatten(F.slice(windows, 1, F.greatest(whole - 1, F.lit(0)))))
+        .drop("least")
+    )
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, contained: float = CONTAINED) -> DataFrame:
-    """License notices in ``docs`` (doc_id, text): doc_id, license, containment.
 
-    A row for each license that a row of ``docs`` holds, with the largest
-    share of a notice's shingles found together.  NULL and empty texts have
-    none.  ``notices`` maps names to texts of three words or more; the bands
-    of all notices become one constant of the plan, so they should number
-    thousands at most.
+def notice_tables(spark: SparkSession, notices: Mapping[str, list[str]]) -> tuple[DataFrame, DataFrame]:
+    """The notices (notice_no, license, notice, length) and the keys of their windows (key, notice_no, offset)."""
+    rows = [(number, *row) for number, row in enumerate((name, text) for name, texts in notices.items() for text in texts)]
+    table = with_shingles(spark.createDataFrame(rows, "notice_no int, license string, text string"))
+    length = F.size("shingles")
+    short = table.where(length < LONG_NOTICE).select("notice_no", F.posexplode(short_keys(F.col("shingles"))).alias("offset", "key"))
+    # Text windows begin at every STEP-th shingle, those of notices at every one.
+    shifted = table.where(length >= LONG_NOTICE).withColumn("shift", F.explode(F.array(*map(F.lit, range(STEP)))))
+    shifted = with_long_keys(shifted.withColumn("shingles", F.slice("shingles", F.col("shift") + 1, length)))
+    long = shifted.select("notice_no", "shift", F.posexplode("long_keys").alias("at", "key"))
+    long = long.select("notice_no", (F.col("shift") + F.floor(F.col("at") / BANDS) * STEP).cast("int").alias("offset"), "key")
+    listed = table.select("notice_no", "license", F.array_distinct("shingles").alias("notice"), length.alias("length"))
+    return listed, short.unionByName(long).distinct()
+
+
+def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] | None = None, contained: float = CONTAINED) -> DataFrame:
+    """Licenses that ``docs`` (doc_id, text) name or contain: doc_id, license, containment.
+
+    A row for each license of a row of ``docs``, so repeated rows give repeated
+    results, with the largest share of a notice's shingles found together.  NULL
+    and empty texts have none.  ``notices`` maps licenses to wordings of three
+    words or more, by default those of ``license_notices``; their windows are
+    sent to every task, so they should hold a million words at most.
     """
-    table = notice_table(docs.sparkSession, notices)
-    templates = table.select("license", "notice", F.explode(F.array_distinct(window_keys(F.col("notice")))).alias("key"))
-    wanted = F.array(*[F.lit(row.key) for row in templates.select("key").distinct().collect()])
-
-    # The row number names the row and, as a value that must not be computed twice, keeps
-    # Spark from repeating all the steps before it in the filter.
-    met = F.array_intersect(window_keys(F.col("shingles")), wanted)
-    hashed = with_shingles(docs.select("doc_id", "text"))
-    retrieved = hashed.select("doc_id", "shingles", met.alias("met"), F.monotonically_increasing_id().alias("row"))
-    # Places of the retrieved windows; few texts come this far.
-    keys = F.transform(window_keys(F.col("shingles")), lambda key, at: F.struct(key.alias("key"), at.alias("at")))
-    found = retrieved.where(F.size("met") > 0).withColumn("keys", keys)
-    placed = found.withColumn("window", F.explode(F.filter("keys", lambda w: F.array_contains("met", w.key))))
-    places = placed.select("row", "doc_id", "shingles", "window.key", "window.at")
-    begin = F.greatest(F.col("at") + 2 - F.size("notice"), F.lit(1))
-    around = F.slice("shingles", begin, F.col("at") + 1 + F.size("notice") - begin)
-    share = F.size(F.array_intersect("notice", around)) / F.size(F.array_distinct("notice"))
+    listed, keys = notice_tables(docs.sparkSession, notices or license_notices())
+    # The row number tells repeated rows apart.
+    hashed = with_long_keys(with_shingles(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))))
+    windows = hashed.select("row", "doc_id", "shingles", F.posexplode(F.concat(short_keys(F.col("shingles")), "long_keys")).alias("at", "key"))
+    past = F.col("at") - F.size("shingles")
+    place = F.when(past < 0, F.col("at")).otherwise((F.floor(past / BANDS) * STEP).cast("int"))
+    met = windows.join(F.broadcast(keys), "key").withColumn("place", place).join(F.broadcast(listed), "notice_no")
+
+    # Where the notice would begin, with room for words put in or left out.
+    room = F.floor(F.col("length") / 4).cast("int") * (F.col("length") >= LONG_NOTICE).cast("int")
+    begin = F.greatest(F.col("place") - F.col("offset") - room, F.lit(0))
+    end = F.greatest(F.col("place") - F.col("offset") + F.col("length") + room, begin)
+    shared = F.size(F.array_intersect("notice", F.slice("shingles", begin + 1, end - begin)))
+    needed = F.when(F.col("length") >= LONG_NOTICE, contained).otherwise(1.0)
+    found = (
+        met.withColumn("begin", F.col("place") - F.col("offset"))
+        .select("row", "doc_id", "license", "notice_no", "begin", "length", shared.alias("shared"), F.size("notice").alias("size"))
+        .where(F.col("shared") / F.col("size") >= needed)
+        .groupBy("row", "doc_id", "license", "notice_no", "begin", "length", "size")
+        .agg(F.max("shared").alias("shared"))
+    )
+    # Notices compete for the shingles they cover; those that a notice has and the text lacks count double against it.
+    covered = found.withColumn("place", F.explode(F.expr("sequence(begin, begin + length - 1)")))
+    closeness = F.struct(3 * F.col("shared") - 2 * F.col("size"), "license")
+    closest = F.max(closeness).over(Window.partitionBy("row", "place"))["license"]
     return (
-        places.join(templates, "key")
-        .select("row", "doc_id", "license", share.alias("containment"))
-        .where(F.col("containment") >= contained)
+        covered.withColumn("wins", (F.col("license") == closest).cast("int"))
+        .groupBy("row", "doc_id", "license", "notice_no", "begin")
+        .agg(F.avg("wins").alias("wins"), F.max(F.col("shared") / F.col("size")).alias("containment"))
+        .where("wins >= 0.5")
         .groupBy("row", "doc_id", "license")
         .agg(F.max("containment").alias("containment"))
         .drop("row")
@@ -102,5 +135,5 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, c
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """License notices in all texts of the ``documents`` table."""
+    """Licenses in all texts of the ``documents`` table."""
     return scan_licenses(spark.read.parquet(f"{root}/documents.parquet"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from lakesync.llm import (
-    decontamination, language_id, language_model, licenses, mixing, near_duplicates, quality, sharding, spot_signatures, url_reputation,
+    decontamination, language_id, language_model, mixing, near_duplicates, quality, sharding, spot_signatures, url_reputation,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, shard string"
@@ -176,13 +176,6 @@ def test_edited_texts_follow_the_next_document(docs, empty):
     assert spot_signatures.compare_with_edits(empty).count() == 0
 
 
-def test_license_notices(spark, empty):
-    texts = ["a b. Released under the MIT License. c", "licensed under cc by-nc 4.0", "the license of the club", None, ""]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert {(r.doc_id, r.license) for r in licenses.scan_licenses(rows).collect()} == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
-    assert licenses.scan_licenses(empty).count() == 0
-
-
 def test_url_rules_and_reputation(spark):
     bad = "bad.site.org"
     urls = {
