@@ -127,3 +127,8 @@ def load_window_patterns(as_of: datetime, cadence: str, lookback: int = 1) -> li
 def utc_hour_start(ts: Column | str) -> Column:
     """The instant truncated to its UTC hour (also right for non-hour zone offsets)."""
     return F.from_utc_timestamp(F.date_trunc("hour", utc_wall_clock(ts)), F.current_timezone())
+
+
+def utc_month(ts: Column | str) -> Column:
+    """``yyyy-MM`` of the UTC month an instant falls in."""
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakesync.functions.calendar import hour_folder, utc_hour_start
+from lakesync.functions.calendar import hour_folder, utc_wall_clock
 from lakesync.operators.cdc import DELETE, INSERT, OP, SEQ, UPDATE, latest_rows_per_key, usable_changes
 
 
@@ -88,34 +88,34 @@ def orphan_changes(log: DataFrame, snapshot: DataFrame, key: str, seq: str = SEQ
     return per_key.join(snapshot.select(key), on=key, how="left_anti").select(key, "changes", "first_id", "last_id")
 
 
-def _with_hour_bookmarks(log: DataFrame, key: str, landed: str, seq: str) -> DataFrame:
-    """Usable changes with ``bookmark``: the highest id landed in an earlier UTC hour.
+def _with_bookmarks(log: DataFrame, key: str, landed: str, seq: str, period: str = "hour") -> DataFrame:
+    """Usable changes with ``bookmark``: the highest id landed in an earlier UTC hour or other ``period``.
 
-    The per-hour maxima form a small table -- one row per landing hour,
-    bounded by the time span, not the row count -- whose running maximum is
-    joined back to the log on the hour.
+    The maxima form a small table -- one row per landing period, bounded by
+    the time span, not the row count -- whose running maximum is joined back
+    to the log on the period.
     """
-    hour = utc_hour_start(landed)
-    hourly = log.groupBy(hour.alias("_hour")).agg(F.max(seq).alias("_max"))
-    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    marks = hourly.select("_hour", F.max("_max").over(before).alias("bookmark"))
-    rows = usable_changes(log, [key], seq).withColumn("_hour", hour)
-    return rows.join(marks, on="_hour", how="inner").drop("_hour")
+    start = F.date_trunc(period, utc_wall_clock(landed))
+    highest = log.groupBy(start.alias("_period")).agg(F.max(seq).alias("_max"))
+    before = Window.orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    marks = highest.select("_period", F.max("_max").over(before).alias("bookmark"))
+    rows = usable_changes(log, [key], seq).withColumn("_period", start)
+    return rows.join(marks, on="_period", how="inner").drop("_period")
 
 
-def late_changes(log: DataFrame, key: str, landed: str = "landed_at", seq: str = SEQ) -> DataFrame:
-    """Changes an hourly bookmark schedule drops: id at most an earlier hour's highest id.
+def late_changes(log: DataFrame, key: str, landed: str = "landed_at", seq: str = SEQ, period: str = "hour") -> DataFrame:
+    """Changes that a bookmark schedule drops: id at most the highest id of an earlier ``period`` (hour, day, month).
 
     Rows with a NULL key count towards that maximum; rows of the first
-    landing hour are never late.
+    landing period are never late.
     """
-    marked = _with_hour_bookmarks(log, key, landed, seq)
+    marked = _with_bookmarks(log, key, landed, seq, period)
     return marked.where(F.col("bookmark").isNotNull() & (F.col(seq) <= F.col("bookmark")))
 
 
 def late_change_summary(log: DataFrame, key: str, landed: str = "landed_at", seq: str = SEQ) -> DataFrame:
     """One row: ``usable`` changes and how many of them are ``late``."""
-    marked = _with_hour_bookmarks(log, key, landed, seq)
+    marked = _with_bookmarks(log, key, landed, seq)
     is_late = F.col("bookmark").isNotNull() & (F.col(seq) <= F.col("bookmark"))
     return marked.agg(
         F.count(F.lit(1)).alias("usable"), F.coalesce(F.sum(is_late.cast("long")), F.lit(0)).alias("late")

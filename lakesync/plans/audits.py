@@ -85,6 +85,13 @@ def late_purchase_changes(spark: SparkSession, root: str) -> DataFrame:
     return audit.late_changes(read_table(spark, root, PURCHASE.log_table), "ORDERID")
 
 
+def late_changes_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of every log that a daily bookmark schedule silently drops, to compare with an hourly one."""
+    late = [(spec, audit.late_changes(log, spec.keys[0], period="day")) for spec, log in _logs(spark, root)]
+    columns = lambda spec: [spec.op, spec.seq, F.col(spec.keys[0]).alias("key_value"), spec.landed, "bookmark"]
+    return audit.union_tables([(spec.log_table, rows.select(*columns(spec))) for spec, rows in late])
+
+
 def late_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per change log: rows an hourly bookmark schedule would apply and drop.
 
@@ -197,6 +204,14 @@ FROM purchase_log p JOIN r ON date_trunc('hour', p.landed_at AT TIME ZONE 'UTC')
 WHERE p.ORDERID IS NOT NULL AND p.TRANSACT_ID IS NOT NULL AND p.TRANSACT_ID <= r.bookmark
 """
 
+LATE_CHANGES_BY_DAY_SQL = _per_log(
+    "SELECT '{log}' AS table_name, Op, TRANSACT_ID, {key} AS key_value, landed_at, bookmark FROM {log} p JOIN "
+    "(SELECT day, max(mx) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS bookmark FROM "
+    "(SELECT date_trunc('day', landed_at AT TIME ZONE 'UTC') AS day, max(TRANSACT_ID) AS mx FROM {log} GROUP BY 1)) "
+    "ON date_trunc('day', p.landed_at AT TIME ZONE 'UTC') = day "
+    "WHERE {key} IS NOT NULL AND TRANSACT_ID <= bookmark"
+)
+
 LATE_CHANGE_COUNTS_SQL = _per_log(
     "SELECT '{log}' AS table_name, "
     "(SELECT count(*) FROM {log} WHERE {key} IS NOT NULL AND TRANSACT_ID IS NOT NULL) AS usable, "

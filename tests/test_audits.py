@@ -1,6 +1,6 @@
 import pytest
 
-from lakesync.plans import audits, current
+from lakesync.plans import audits, current, sales
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -13,12 +13,15 @@ CASES = [
     (audits.customer_order_history, audits.CUSTOMER_ORDER_HISTORY_SQL),
     (audits.orphan_order_changes, audits.ORPHAN_ORDER_CHANGES_SQL),
     (audits.late_purchase_changes, audits.LATE_PURCHASE_CHANGES_SQL),
+    (audits.late_changes_by_day, audits.LATE_CHANGES_BY_DAY_SQL),
     (audits.landing_calendar, audits.LANDING_CALENDAR_SQL),
     (audits.late_change_counts, audits.LATE_CHANGE_COUNTS_SQL),
     (audits.purchase_max_ids, audits.PURCHASE_MAX_IDS_SQL),
     (audits.shopper_merge, current.CURRENT_SHOPPER_SQL),
     (current.current_order_facts, current.CURRENT_ORDER_FACTS_SQL),
     (current.orphan_orders, current.ORPHAN_ORDERS_SQL),
+    (sales.monthly_store_sales, sales.MONTHLY_STORE_SALES_SQL),
+    (sales.customer_retention, sales.CUSTOMER_RETENTION_SQL),
     (current.reconcile_customer_values, current.RECONCILE_CUSTOMER_VALUES_SQL),
 ]
 
