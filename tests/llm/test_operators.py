@@ -202,10 +202,29 @@ def test_quality_of_documents_without_labels_in_training(spark, sf001):
 
 
 def test_language_model_prefers_text_in_order(docs, empty):
-    common = language_model.common_words(docs)
-    model = language_model.train_model(docs, common)
-    rows = language_model.score_documents(docs, common, model).collect()
+    words = language_model.count_words(docs)
+    model = language_model.train_model(docs, words)
+    rows = language_model.score_documents(docs, words, model).collect()
     assert all((r.per_token is None) == (r.n_tokens == 0) and r.log_likelihood <= 0 for r in rows)
     repeated = next(r for r in rows if r.n_tokens == 5_000)
     assert repeated.per_token > max(r.per_token for r in rows if 100 < r.n_tokens < 5_000)
-    assert language_model.score_documents(empty, language_model.common_words(empty), language_model.train_model(empty, common)).count() == 0
+    none = language_model.count_words(empty)
+    assert language_model.score_documents(empty, none, language_model.train_model(empty, words)).count() == 0
+
+
+def test_rare_words_score_below_usual_ones_of_their_class(spark):
+    """Made-up words, far more than the network has classes; scores equal a plain sum over the tokens."""
+    rng = random.Random(8)
+    usual, rare = [f"usual{i}" for i in range(600)], [f"rare{i}" for i in range(3_000)]
+    texts = [" ".join(rng.choices(usual, k=200)) for _ in range(150)] + [" ".join(rare[i : i + 100]) for i in range(0, 3_000, 100)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = language_model.count_words(rows)
+    assert len(words.slots) == 4_096
+    assert np.allclose(np.exp(words.slots).reshape(-1, language_model.CLASSES).sum(axis=0), 1, atol=1e-3)
+    model = language_model.train_model(rows, words)
+    found = {r.doc_id: r for r in language_model.score_documents(rows, words, model).collect()}
+    assert max(found[i].per_token for i in range(150, 180)) < min(found[i].per_token for i in range(150)) - 1
+    for doc in (0, 179):
+        tokens, places, _, within = language_model.tokenize([texts[doc].encode()], language_model.WordHasher(), words)
+        plain = sum(language_model.predict(model, tokens, np.array([at]))[4][0] for at in places) + within.sum()
+        assert found[doc].log_likelihood == pytest.approx(plain, rel=1e-4)
