@@ -67,10 +67,10 @@ def count_words(docs: DataFrame) -> Vocabulary:
     while size < min(counted.count(), MOST_SLOTS):
         size *= 2
     slot = F.col("word").bitwiseAND(F.lit(size - 1)).cast("int")
-    used = counted.where(~F.col("word").isin(common)).groupBy(slot.alias("slot")).agg(F.sum("n").alias("n")).toPandas()
+    used = counted.where(~F.col("word").isin(common)).groupBy(slot.alias("slot")).agg(F.sum("n").alias("n")).toArrow()
     # One more than counted, so that words of other texts have a probability too.
     counts = np.ones(size)
-    counts[used["slot"].to_numpy(int)] += used["n"].to_numpy(float)
+    counts[used["slot"].to_numpy()] += used["n"].to_numpy()
     # Slots with the same last bits make up a class.
     by_class = counts.reshape(-1, CLASSES)
     return Vocabulary(np.sort(np.array(common, np.int64).view(np.uint64)), np.log(by_class / by_class.sum(axis=0)).astype(np.float32).ravel())
@@ -117,8 +117,8 @@ def predict(model: Model, tokens: np.ndarray, places: np.ndarray) -> tuple[np.nd
 def train_step(model: Model, speed: Model, tokens: np.ndarray, places: np.ndarray, rate: float = 0.05) -> None:
     """One AdaGrad step on the masked tokens at ``places``."""
     context, inputs, hidden, error, _ = predict(model, tokens, places)
+    # AdaGrad steps do not depend on the scale of the error, so it stays a sum over the batch.
     error[np.arange(len(places)), tokens[places]] -= 1
-    error /= len(places)
     back = error @ model["outer"].T * (hidden > 0)
     # Each context token pulls on its own row of the embedding.
     cells = context.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
