@@ -2,8 +2,8 @@
 
 The word filters work on a sparse document-term matrix.  Tasks count the words
 of a block of documents against a dictionary of their own; all blocks'
-dictionaries are merged into one that covers the corpus, and each block's
-columns are renumbered by it.  A block is then a CSR shard: rows, where
+dictionaries are merged, bucket by bucket, into one that covers the corpus, and
+each block's columns are renumbered by it.  A block is then a CSR shard: rows, where
 each ends, and the word numbers and counts of all rows.  A row's counts add up
 to its words, and its entries are its distinct words.
 
@@ -18,10 +18,11 @@ from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import permutations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,8 @@ from lakesync.llm.arrow import small_slices
 from lakesync.session import scratch_dir
 
 #: Text of one matrix shard, in bytes; a longer text is a shard of its own.
-SHARD_BYTES = 15_000_000
+#: A task holds a few shards at a time, so this bounds its memory.
+SHARD_BYTES = 6_000_000
 #: Long texts are cut into words in pieces of about this many bytes.
 PIECE_BYTES = 1_000_000
 #: The corpus dictionary is numbered in this many buckets side by side.
@@ -50,10 +52,20 @@ def text_pieces(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def count_words(texts: pa.Array) -> tuple[list[bytes], array, array, array]:
-    """CSR rows of some texts: their own dictionary, row ends, word numbers, counts."""
+def new_numbers() -> dict[bytes, int]:
+    """A dictionary that gives each new word the next number."""
     numbers: dict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
+    return numbers
+
+
+def count_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """CSR rows of some texts: their own dictionary, row ends, word numbers, counts.
+
+    The dictionary has an item for each bucket: its words with spaces between
+    them.  Word numbers are places in the dictionary as a whole.
+    """
+    numbers = new_numbers()
     ends, words, counts = array("i"), array("i"), array("i")
     for value in texts.cast(pa.binary()):
         row = Counter()
@@ -62,7 +74,15 @@ def count_words(texts: pa.Array) -> tuple[list[bytes], array, array, array]:
         words.extend(map(numbers.__getitem__, row))
         counts.extend(row.values())
         ends.append(len(words))
-    return list(numbers), ends, words, counts
+
+    buckets = np.fromiter(map(crc32, numbers), np.uint32, len(numbers)) % BUCKETS
+    order = np.argsort(buckets, kind="stable")
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order), dtype=np.int32)
+    found = list(numbers)
+    edges = np.searchsorted(buckets[order], np.arange(BUCKETS + 1)).tolist()
+    dictionary = [b" ".join([found[i] for i in order[start:end]]) for start, end in zip(edges, edges[1:])]
+    return dictionary, np.frombuffer(ends, np.int32), places[np.frombuffer(words, np.int32)], np.frombuffer(counts, np.int32)
 
 
 def term_matrix(docs: DataFrame) -> DataFrame:
@@ -75,11 +95,12 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     keys = T.StructType([f for f in docs.schema if f.name != "text"])
+    # Numbers are kept as the bytes of 32-bit integers: Spark moves them whole, not one by one.
     schema = T.StructType(
         [
             T.StructField("shard", T.LongType()),
             T.StructField("rows", T.ArrayType(keys)),
-            *[T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ends", "local", "counts")],
+            *[T.StructField(name, T.BinaryType()) for name in ("ends", "local", "counts")],
             T.StructField("dictionary", T.ArrayType(T.BinaryType())),
         ]
     )
@@ -90,49 +111,65 @@ def term_matrix(docs: DataFrame) -> DataFrame:
         task, made = TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in small_slices(whole, limit=SHARD_BYTES):
-                dictionary, ends, words, counts = count_words(batch.column("text"))
+                dictionary, *entries = count_words(batch.column("text"))
                 rows = pa.StructArray.from_arrays([batch.column(f.name) for f in keys], names=keys.names)
-                values = [rows, *(pa.array(np.frombuffer(a, np.int32)) for a in (ends, words, counts)), pa.array(dictionary, pa.binary())]
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
-                yield pa.RecordBatch.from_arrays([pa.array([(task << 32) + made]), *lists], names=schema.names)
+                rows, dictionary = (pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (rows, pa.array(dictionary, pa.binary())))
+                values = [pa.array([v.tobytes()], pa.binary()) for v in entries]
+                yield pa.RecordBatch.from_arrays([pa.array([(task << 32) + made]), rows, *values, dictionary], names=schema.names)
                 made += 1
+            whole = batch = None  # else these texts stay in memory while the next ones arrive
 
     # Stored once: a shard's name and its dictionary's order must not change when a task is repeated.
     path = scratch_dir(spark, "term-blocks")
     docs.select(*keys.names, "text").mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.schema(schema).parquet(path)
 
-    # A word has one row for each shard, so even the commonest spreads as thinly as shards do.
-    words = blocks.select("shard", F.posexplode("dictionary").alias("at", "word"))
-    # Both lists grow row by row, so their places match; pairs would take twice the space.
-    numbers = number_words(words).groupBy("shard").agg(F.collect_list("at").alias("at"), F.collect_list("number").alias("number"))
+    words = blocks.select("shard", F.posexplode("dictionary").alias("bucket", "words")).where(F.length("words") > 0)
+    numbers = number_words(words).groupBy("shard").agg(F.collect_list(F.struct("bucket", "ranks")).alias("numbers"))
 
     def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {name: batch.column(name) for name in ("shard", "rows", "ends", "local", "counts")}
-            words = []
-            for local, at, number in zip(columns["local"], batch.column("at"), batch.column("number")):
-                numbers = np.empty(len(at) if at.is_valid else 0, np.int64)
-                if at.is_valid:
-                    numbers[at.values.to_numpy()] = number.values.to_numpy()
-                words.append(numbers[local.values.to_numpy()])
-            columns["local"] = pa.array(words, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(list(columns.values()), names=matrix.names)
-
-    matrix = T.StructType([schema["shard"], schema["rows"], schema["ends"], T.StructField("words", T.ArrayType(T.LongType())), schema["counts"]])
+            for i in range(batch.num_rows):  # one shard at a time
+                ends, local, counts = (np.frombuffer(batch.column(name)[i].as_buffer(), np.int32) for name in ("ends", "local", "counts"))
+                words = corpus_numbers(batch.column("numbers")[i])[local]
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in (ends, words, counts)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(name).slice(i, 1) for name in ("shard", "rows")), *lists], names=matrix.names)
+
+    integers = T.ArrayType(T.IntegerType())
+    matrix = T.StructType([schema["shard"], schema["rows"]]).add("ends", integers).add("words", T.ArrayType(T.LongType())).add("counts", integers)
     # Shards are large rows: hashing the numbers of a few shards saves sorting them.
     return blocks.drop("dictionary").join(numbers.hint("shuffle_hash"), "shard", "left").mapInArrow(renumber, matrix)
 
 
 def number_words(words: DataFrame) -> DataFrame:
-    """The corpus dictionary: ``number`` in place of ``word``, the same for equal words and different for others.
+    """The corpus dictionary: ``ranks`` in place of ``words``, the same for equal words of a bucket and different for others.
 
-    Words are ranked within buckets, so that no task ranks them all; numbers
-    stay below the number of words in the fullest bucket times ``BUCKETS``.
+    ``words`` has a row for each shard and bucket, with the words that the
+    shard has there.  So even the commonest word spreads as thinly as shards
+    do, and a task holds the different words of one bucket at a time.
     """
-    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
-    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
-    return words.withColumn("bucket", bucket).withColumn("number", (rank - 1) * F.lit(BUCKETS) + F.col("bucket")).drop("word", "bucket")
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, numbers = None, new_numbers()
+        for batch in batches:
+            ranks = []
+            for bucket, found in zip(batch.column("bucket").to_pylist(), batch.column("words")):
+                if bucket != current:
+                    current, numbers = bucket, new_numbers()
+                ranks.append(array("i", map(numbers.__getitem__, found.as_py().split())).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("bucket"), pa.array(ranks, pa.binary())], names=["shard", "bucket", "ranks"])
+
+    # Sorted by shard too, so that a repeated task gives the same ranks.
+    return words.repartition("bucket").sortWithinPartitions("bucket", "shard").mapInArrow(rank, "shard long, bucket int, ranks binary")
+
+
+def corpus_numbers(numbers: pa.ListScalar) -> np.ndarray:
+    """The corpus-wide number of each word in a shard's dictionary, from the ranks of each of its buckets."""
+    if not numbers.is_valid:
+        return np.empty(0, np.int64)
+    buckets, ranks = (numbers.values.field(name) for name in ("bucket", "ranks"))
+    buckets = buckets.to_numpy()
+    return np.concatenate([np.frombuffer(ranks[i].as_buffer(), np.int32) * np.int64(BUCKETS) + buckets[i] for i in np.argsort(buckets).tolist()])
 
 
 def row_sizes(matrix: DataFrame) -> DataFrame:

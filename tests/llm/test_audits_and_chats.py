@@ -78,6 +78,16 @@ def test_term_matrix_counts_each_word_under_one_number(docs, monkeypatch):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, wanted.values()))
 
 
+def test_matrix_shards_stay_small(spark):
+    # Made-up texts of 1 MB in one partition: a task must not hold them all in one shard.
+    docs = spark.range(13, numPartitions=1).selectExpr("id doc_id", "repeat(concat('word', id, ' of '), 111111) text")
+    shards = filter_audit.term_matrix(docs).selectExpr("rows.doc_id ids", "aggregate(counts, 0, (total, n) -> total + n) n", "words").collect()
+    assert sorted(i for shard in shards for i in shard.ids) == list(range(13))
+    assert sum(shard.n for shard in shards) == 13 * 222_222
+    assert max(len(shard.ids) for shard in shards) <= 7
+    assert len({number for shard in shards for number in shard.words}) == 14
+
+
 def test_filter_orders_equal_a_plain_version(spark):
     rng = random.Random(4)
     rows = [(rng.choice(["en", ""]), *[rng.random() < 0.4 for _ in "ABC"], rng.choice([True, False, None]), None) for _ in range(200)]
