sync_orders_append: read the changes twice a load, not seven times

Symptom: A load in append mode scanned its change files seven times and merged them in three joins over the table.
Evidence: On 0.06 GB, sync_orders_append read 25.8 million rows, wrote 598 MB of shuffle and took 1711 CPU seconds a GB; the scans of the change log repeated for every statement of the merge.
Fix: The highest ids found for the bookmark also pick the rows to merge, and those rows are persisted for all four statements. Updates and deletes share one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1935 -> 1000 s, shuffle 6.14 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 6.67 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7206 -> 3744 s, shuffle 37.27 -> 25.38 GB, spill 0.00 -> 0.00 GB, read 61.68 -> 39.65 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1711 -> 1130 s, shuffle 5.92 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 6.54 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -58,17 +58,24 @@ def high_water_mark(log: DataFrame, seq: str = SEQ) -> DataFrame:
 
 
 def latest_rows_per_key(
-    log: DataFrame, keys: Sequence[str], columns: Sequence[str], seq: str = SEQ, op: str = OP
+    log: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    seq: str = SEQ,
+    op: str = OP,
+    top: DataFrame | None = None,
 ) -> DataFrame:
     """The staging table of a load: every row carrying its key's highest id.
 
     Rows tied on that id are all kept, identical copies included.  Rows with a
     NULL key or id take no part.  The maximum per key is a partial aggregate;
     the join back is on (key, id), so a key with many changes spreads over
-    many tasks instead of one.
+    many tasks instead of one.  Pass ``top`` (the keys and their highest id,
+    under the log's names) if it is known already; that saves a scan of the log.
     """
     clean = usable_changes(log, keys, seq)
-    top = clean.groupBy(*keys).agg(F.max(seq).alias(seq))
+    if top is None:
+        top = clean.groupBy(*keys).agg(F.max(seq).alias(seq))
     return clean.join(top, on=[*keys, seq], how="left_semi").select(op, *columns)
 
 
@@ -208,19 +215,23 @@ def merge_statements(
        ``landed`` time, when given);
     4. remove every row of a key with a staged ``D`` row.
 
-    An insert on a key already present therefore leaves two rows.
+    An insert on a key already present therefore leaves two rows.  Steps 3 and
+    4 share one join: each key's update and whether it is deleted are grouped
+    together first.
     """
     values = [c for c in columns if c not in keys]
     step1 = target.select(*columns).unionByName(staged.where(F.col(op) == INSERT).select(*columns))
-    updates = staged.where(F.col(op) == UPDATE)
-    latest = F.struct(*([F.col(landed).alias("_landed")] if landed else []), *values)
-    one_update = updates.groupBy(*keys).agg(F.max(latest).alias("_u")).withColumn("_hit", F.lit(True))
-    updates = updates.select(*columns)
+    updates = staged.where(F.col(op) == UPDATE).select(*columns)
     step2 = step1.unionByName(updates.join(step1.select(*keys), on=list(keys), how="left_anti"))
-    joined = step2.join(one_update, on=list(keys), how="left")
-    step3 = joined.select(
+    latest = F.struct(*([F.col(landed).alias("_landed")] if landed else []), *values)
+    decided = (
+        staged.where(F.col(op).isin(UPDATE, DELETE))
+        .groupBy(*keys)
+        .agg(F.max(F.when(F.col(op) == UPDATE, latest)).alias("_u"), F.bool_or(F.col(op) == DELETE).alias("_deleted"))
+    )
+    joined = step2.join(decided, on=list(keys), how="left").where(F.col("_deleted").isNull() | ~F.col("_deleted"))
+    merged = joined.select(
         *keys,
-        *[F.when(F.col("_hit"), F.col(f"_u.{c}")).otherwise(F.col(c)).alias(c) for c in values],
+        *[F.when(F.col("_u").isNotNull(), F.col(f"_u.{c}")).otherwise(F.col(c)).alias(c) for c in values],
     )
-    deleted = staged.where(F.col(op) == DELETE).select(*keys)
-    return step3.join(deleted, on=list(keys), how="left_anti").select(*columns)
+    return merged.select(*columns)

@@ -141,15 +141,26 @@ class _Batch:
 
     The summary (one row per changed key) is persisted so the change files
     are scanned once; a lost block is recomputed from the files.  In append
-    mode all rows that share a key's highest id take part, so these are
-    picked from the changes themselves.
+    mode all rows that share a key's highest id take part.  A second scan
+    picks these by the summary's ids, and they are persisted too, since the
+    merge uses them several times.
     """
 
     def __init__(self, changes: DataFrame, spec: TableSpec):
-        self.spec, self.changes = spec, changes
-        self.summary = change_summary(
-            changes, spec.keys, spec.values, seq=spec.seq, op=spec.op, landed=spec.landed
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        self.spec = spec
+        self.summary = change_summary(changes, spec.keys, spec.values, seq=spec.seq, op=spec.op, landed=spec.landed)
+        self.kept = [self.summary]
+        if spec.mode == "append":
+            # The winning rows are not needed here, so only keys and ids are read for the summary.
+            self.summary = self.summary.select(*spec.keys, "_max", "_n")
+            top = self.summary.select(*spec.keys, F.col("_max").alias(spec.seq))
+            self.also = [spec.landed] if spec.landed else []
+            self.latest = latest_rows_per_key(
+                changes, spec.keys, [*spec.columns, *self.also], seq=spec.seq, op=spec.op, top=top
+            )
+            self.kept = [self.summary, self.latest]
+        for rows in self.kept:
+            rows.persist(StorageLevel.MEMORY_AND_DISK)
         row = self.summary.agg(F.max("_max").alias("last_id"), F.sum("_n").alias("n")).first()
         self.last_id, self.rows = row["last_id"], int(row["n"] or 0)
 
@@ -157,14 +168,13 @@ class _Batch:
         """The deciding changes as rows of the target table, with their operation."""
         s = self.spec
         if s.mode == "append":
-            also = [s.landed] if s.landed else []
-            rows = latest_rows_per_key(self.changes, s.keys, [*s.columns, *also], seq=s.seq, op=s.op)
-            return _to_target(rows, s, transform, [s.op, *also])
+            return _to_target(self.latest, s, transform, [s.op, *self.also])
         winners = winners_from_summary(self.summary, s.keys, s.values, seq=s.seq, op=s.op, landed=s.landed)
         return _to_target(winners, s, transform, [s.op])
 
     def release(self) -> None:
-        self.summary.unpersist()
+        for rows in reversed(self.kept):
+            rows.unpersist()
 
 
 def _commit(store, spec, merged, phase, last_id, as_of, expected, before_commit, buckets=None) -> int:

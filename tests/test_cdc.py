@@ -1,5 +1,6 @@
 """Merge semantics: hand-made edge cases, a row-by-row replay, and sync recovery."""
 
+from collections import Counter
 from datetime import datetime, timezone
 
 from hypothesis import HealthCheck, given, settings
@@ -62,6 +63,26 @@ def test_statements_append_inserts_on_present_keys(spark):
     assert not [r for r in out if r.k in ("B", "G", "H")]
 
 
+def test_statements_on_repeated_keys_nulls_and_ties(spark):
+    target = [("a", "a0"), ("a", "a1"), ("b", "b0"), ("c", "c0"), ("c", "c1"), (None, "n0"), ("z", None)]
+    log = [
+        ("U", "01", "a", None, 0),                              # reaches both rows, NULL included
+        ("I", "02", "b", "b1", 0), ("U", "02", "b", "b2", 1),   # tied: added, then both rows set
+        ("D", "03", "c", "c1", 0), ("I", "03", "c", "c2", 0),   # tied: nothing is left
+        ("U", "04", "d", "d1", 0), ("U", "04", "d", "d2", 2),   # new key, two tied updates: two rows, the later values
+        ("I", "05", "e", "e1", 0), ("I", "05", "e", "e1", 0),
+        ("U", "06", None, "n1", 0), ("D", None, "z", None, 0), ("X", "07", "z", "z1", 0),
+    ]
+    staged = latest_rows_per_key(_log(spark, log), ["k"], ["k", "v", "landed_at"])
+    out = merge_statements(_target(spark, target), staged, ["k"], ["k", "v"], landed="landed_at")
+    assert Counter(map(tuple, out.collect())) == Counter(
+        {("a", None): 2, ("b", "b2"): 2, ("d", "d2"): 2, ("e", "e1"): 2, (None, "n0"): 1, ("z", None): 1}
+    )
+    # Only the search for new keys takes an anti join: deletes share the join of the updates.
+    assert out._jdf.queryExecution().analyzed().toString().count("Join LeftAnti") == 1
+    assert merge_statements(_target(spark, target), staged.where("false"), ["k"], ["k", "v"]).count() == len(target)
+
+
 def _replay(target, log):
     """Row-by-row model: apply changes in (id, D>U>I, landed) order, key by key."""
     state = dict(target)

@@ -78,3 +78,17 @@ def test_inserts_are_appended(spark, lake, workdir, buckets):
     for job in (lambda: replay_all(spark, store, lake, spec), lambda: catch_up(spark, store, lake, spec, [at(12)])):
         with pytest.raises(ValueError, match="appends its inserts"):
             job()
+
+
+def test_appending_merge_reads_no_change_file_again(spark, lake, workdir):
+    read = []
+
+    class Watched(TableStore):
+        def write(self, table, df, *args):
+            read.append([f for f in df.inputFiles() if "/2027/01/01/" in f])
+            return super().write(table, df, *args)
+
+    store = Watched(spark, f"{workdir}/store")
+    initial_load(spark, store, lake, replace(SPEC, mode="append"), at(11))
+    incremental_load(spark, store, lake, replace(SPEC, mode="append"), at(11, 30))
+    assert read == [[], []]
