@@ -26,7 +26,7 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,6 +166,12 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_counted(self, table: str, df: DataFrame) -> tuple[str, int]:
+        """``write``, and the number of rows written, counted on the way."""
+        written = Observation()
+        path = self.write(table, df.observe(written, F.count(F.lit(1)).alias("rows")))
+        return path, written.get["rows"]
+
     def write_buckets(self, table: str, df: DataFrame, keys, buckets: int) -> list[str]:
         """Write ``df`` split by key hash into ``bucket=<n>`` folders; returns the folders written.
 
@@ -198,6 +204,7 @@ class TableStore:
     ) -> int:
         """Append one commit record; the new version becomes the table's state.
 
+        Without ``row_count`` the rows are counted from the files' footers.
         ``schema`` is recorded so an empty table (no files) can still be read;
         ``buckets`` marks a table split by key hash.
         """

@@ -179,14 +179,17 @@ class _Batch:
 
 def _commit(store, spec, merged, phase, last_id, as_of, expected, before_commit, buckets=None) -> int:
     """Write a whole new version (split by key hash when ``buckets``) and commit it."""
+    rows = None
     if buckets:
         paths = store.write_buckets(spec.name, merged, spec.target_keys, buckets)
     else:
-        paths = [store.write(spec.name, merged)]
+        path, rows = store.write_counted(spec.name, merged)
+        paths = [path]
     if before_commit is not None:
         before_commit(paths)
     return store.commit(
-        spec.name, paths, phase, last_id, as_of, expected_version=expected, schema=merged.schema, buckets=buckets
+        spec.name, paths, phase, last_id, as_of, row_count=rows,
+        expected_version=expected, schema=merged.schema, buckets=buckets,
     )
 
 
@@ -247,11 +250,12 @@ def initial_load(
     and the changes with their operation column, which it must keep.
     """
     head = store.head(spec.name)
-    snapshot = _to_target(read_snapshot(spark, lake, spec), spec, snapshot_transform or transform)
+    lake_rows = read_snapshot(spark, lake, spec)
+    snapshot = _to_target(lake_rows, spec, snapshot_transform or transform)
     if not replay:
         version = _commit(store, spec, snapshot, "snapshot", "0", as_of, head and head["version"], before_commit, buckets)
         return LoadResult(spec.name, version, "0", 0, "snapshot")
-    batch = _Batch(read_changes(spark, lake, spec, None, as_of), spec)
+    batch = _Batch(read_changes(spark, lake, spec, None, as_of, lake_rows.schema), spec)
     try:
         merged = _merge(snapshot, batch.staged(transform), spec)
         last = batch.last_id if batch.last_id is not None else "0"

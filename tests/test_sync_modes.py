@@ -92,3 +92,28 @@ def test_appending_merge_reads_no_change_file_again(spark, lake, workdir):
     initial_load(spark, store, lake, replace(SPEC, mode="append"), at(11))
     incremental_load(spark, store, lake, replace(SPEC, mode="append"), at(11, 30))
     assert read == [[], []]
+
+
+@pytest.mark.parametrize("mode", ["replace", "append"])
+def test_loads_commit_the_rows_that_they_wrote(spark, lake, workdir, mode):
+    counted = []
+
+    class Watched(TableStore):
+        def commit(self, *args, row_count=None, **kwargs):
+            counted.append(row_count)
+            return super().commit(*args, row_count=row_count, **kwargs)
+
+    store, spec = Watched(spark, f"{workdir}/store"), replace(SPEC, mode=mode)
+    initial_load(spark, store, lake, spec, at(11))
+    assert counted == [store.read("thing").count()] == ([4] if mode == "replace" else [6])
+
+
+def test_a_load_may_leave_no_rows(spark, workdir):
+    root = f"{workdir}/lake/thing"
+    spark.createDataFrame([("a", "a0")], "k string, v string").write.parquet(f"{root}/LOAD.parquet")
+    gone = spark.createDataFrame([("D", "001", "a", "a0", at(10))], LATER)
+    gone.write.option("mapreduce.output.basename", "2").parquet(f"{root}/2027/01/01/10")
+    store = TableStore(spark, f"{workdir}/store")
+    for as_of, rows in ((at(10), 1), (at(11), 0)):
+        initial_load(spark, store, Lake(f"{workdir}/lake"), SPEC, as_of)
+        assert store.head("thing")["row_count"] == store.read("thing").count() == rows
