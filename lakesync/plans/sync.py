@@ -203,11 +203,11 @@ def _commit_changes(store, spec, head, staged, last_id, as_of, before_commit, ru
     buckets = head.get("buckets")
     if not buckets:
         merged = _merge(store.read(spec.name, head), staged, spec)
-        paths = [store.write(spec.name, merged)]
+        path, rows = store.write_counted(spec.name, merged)
         if before_commit is not None:
-            before_commit(paths)
+            before_commit([path])
         return store.commit(
-            spec.name, paths, "changes", last_id, as_of, expected_version=head["version"],
+            spec.name, [path], "changes", last_id, as_of, row_count=rows, expected_version=head["version"],
             schema=merged.schema, run_log=run_log,
         )
     # At most ``buckets`` numbers come back to the driver.

@@ -105,7 +105,10 @@ def test_loads_commit_the_rows_that_they_wrote(spark, lake, workdir, mode):
 
     store, spec = Watched(spark, f"{workdir}/store"), replace(SPEC, mode=mode)
     initial_load(spark, store, lake, spec, at(11))
-    assert counted == [store.read("thing").count()] == ([4] if mode == "replace" else [6])
+    found = [store.read("thing").count()]
+    incremental_load(spark, store, lake, spec, at(11, 30))
+    found.append(store.read("thing").count())
+    assert counted == found == ([4, 3] if mode == "replace" else [6, 5])
 
 
 def test_a_load_may_leave_no_rows(spark, workdir):
